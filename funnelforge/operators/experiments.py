@@ -11,6 +11,7 @@ the same answer for a visitor without coordination.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,7 +193,10 @@ def enrol_sample(visitors: DataFrame, key: str = "visitor_id", fraction: float =
         "_bucket",
         "_n",
         (F.sum("_n").over(whole) - F.col("_n")).alias("_before"),
-        F.floor(F.sum("_n").over(everything) * F.lit(float(fraction))).cast("bigint").alias("_k"),
+        # Exact decimal product, so floor(fraction x N) never suffers binary rounding.
+        F.floor(F.sum("_n").over(everything).cast("decimal(38,0)") * F.lit(Decimal(repr(fraction))))
+        .cast("bigint")
+        .alias("_k"),
     ).where(F.col("_before") < F.col("_k"))
     # ``cut`` has at most 2^bucket_bits rows: a bounded broadcast.
     marked = hashed.join(F.broadcast(cut), "_bucket")
