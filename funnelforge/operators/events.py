@@ -17,17 +17,19 @@ from funnelforge.functions.exprs import seconds_between, utc_day
 from funnelforge.spec import WEB_EVENT_COLUMNS
 
 
-def dedup_web_events(events: DataFrame) -> DataFrame:
-    """One row per event id: its earliest delivery, every column as stored.
-
-    Deliveries of one event differ only in ``received_ts``, so the minimum of
-    a struct led by ``received_ts`` is the first delivery.  The aggregation
-    is partial on the map side; only redelivered ids meet in the exchange.
+def dedup_web_events(events: DataFrame, columns: tuple[str, ...] = WEB_EVENT_COLUMNS) -> DataFrame:
+    """One row per event id: its earliest delivery, with ``columns`` as stored.
+
+    The minimum of a struct led by ``received_ts`` is the first delivery
+    (deliveries with equal ``received_ts`` are copies).  Passing only the
+    columns a consumer needs keeps long text such as ``page_path`` out of
+    the shuffle; the aggregation is partial on the map side, so repeated
+    deliveries meet only as per-task winners.
     """
-    others = [c for c in WEB_EVENT_COLUMNS if c not in ("event_id", "received_ts")]
+    others = [c for c in columns if c not in ("event_id", "received_ts")]
     first = events.groupBy("event_id").agg(F.min(F.struct("received_ts", *others)).alias("d"))
-    kept = [F.col(f"d.{c}").alias(c) for c in WEB_EVENT_COLUMNS if c != "event_id"]
-    return first.select("event_id", *kept).select(*WEB_EVENT_COLUMNS)
+    kept = [F.col(f"d.{c}").alias(c) for c in columns if c != "event_id"]
+    return first.select("event_id", *kept).select(*columns)
 
 
 def event_kind(c: str = "event_type") -> Column:
@@ -53,11 +55,13 @@ def funnel_from_events(
     Each later step is the earliest day of its event type within its delay
     after the previous step, NULL if none or if the previous step is NULL.
 
-    Plan: events are first reduced to one row per (visitor, type, day), with
-    a partial aggregation before the shuffle; the step dates are then
-    chained window minima over each visitor's few distinct days, all on the
-    same visitor partitioning, so the whole build costs two exchanges.
-    Redelivered events change nothing here, so no separate dedup pass runs.
+    ``events`` must hold one row per event (see :func:`dedup_web_events`).
+
+    Plan: events are reduced to one row per (visitor, type, day), with a
+    partial aggregation before the shuffle; the step dates are then chained
+    window minima over each visitor's few distinct days, all on the same
+    visitor partitioning, so a hot visitor adds at most one row per day and
+    type to its task.
     """
     if len(delays) != len(step_events) - 1:
         raise ValueError("need one delay range per step after the first")
@@ -130,12 +134,10 @@ def approx_daily_visitors(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 def late_arrival_profile(events: DataFrame) -> DataFrame:
     """Per event day: events, those over 1 h and 2 days late, and the largest delay in hours.
 
-    Only the columns the profile needs are carried into the per-event
-    aggregation that finds each event's first delivery.
+    Only the two timestamps are carried into the per-event aggregation that
+    finds each event's first delivery.
     """
-    first = events.groupBy("event_id").agg(
-        F.min("event_ts").alias("event_ts"), F.min("received_ts").alias("received_ts")
-    )
+    first = dedup_web_events(events, ("event_id", "event_ts", "received_ts"))
     delay = seconds_between("received_ts", "event_ts")
     return (
         first.select(utc_day("event_ts").alias("event_day"), delay.alias("delay"))
@@ -147,3 +149,12 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
             (F.max("delay") / F.lit(3600.0)).alias("max_delay_hours"),
         )
     )
+
+
+# Columns the visitor funnel build reads from each event.
+FUNNEL_EVENT_COLUMNS = ("event_id", "visitor_id", "event_type", "event_ts", "received_ts", "partner_id", "channel", "country", "device")
+
+
+def visitor_funnels(raw_events: DataFrame) -> DataFrame:
+    """Funnel records from raw deliveries: first deliveries only, then :func:`funnel_from_events`."""
+    return funnel_from_events(dedup_web_events(raw_events, FUNNEL_EVENT_COLUMNS))

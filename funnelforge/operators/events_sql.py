@@ -21,10 +21,11 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_ts) = 1
 _UTC_DAY = "CAST(timezone('UTC', event_ts) AS DATE)"
 
 FUNNEL_FROM_EVENTS_CTE = f"""
+dedup AS ({WEB_EVENTS_DEDUP_SQL}),
 ev AS (
     SELECT visitor_id, lower(event_type) AS kind, {_UTC_DAY} AS day, event_ts, event_id,
            partner_id, channel, country, device
-    FROM web_events WHERE visitor_id IS NOT NULL AND event_type IS NOT NULL),
+    FROM dedup WHERE visitor_id IS NOT NULL AND event_type IS NOT NULL),
 landing AS (
     SELECT visitor_id, day AS landing_date, partner_id, channel, country, device
     FROM ev WHERE kind = 'landing'

@@ -312,15 +312,15 @@ def web_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.funnel_from_events(raw_web_events(spark, data_dir))
+    return ev.visitor_funnels(raw_web_events(spark, data_dir))
 
 
 def event_funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.funnel_overview(ev.funnel_from_events(raw_web_events(spark, data_dir)))
+    return funnel.funnel_overview(ev.visitor_funnels(raw_web_events(spark, data_dir)))
 
 
 def experiment_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    visitors = ev.funnel_from_events(raw_web_events(spark, data_dir))
+    visitors = ev.visitor_funnels(raw_web_events(spark, data_dir))
     arms = ab.assign_arms(ab.enrol_sample(visitors.select("visitor_id")))
     outcomes = arms.join(visitors.select("visitor_id", "converted_paid"), "visitor_id")
     return ab.ab_test_results(outcomes, outcome=F.col("converted_paid"))
