@@ -43,28 +43,14 @@ STEP_EVENTS = ("landing", "signup", "trial_start", "payment")
 STEP_DELAYS = ((0, 3), (1, 7), (7, 30))
 
 
-def funnel_from_events(
-    events: DataFrame,
-    step_events: tuple[str, ...] = STEP_EVENTS,
-    delays: tuple[tuple[int, int], ...] = STEP_DELAYS,
+def visitor_step_days(
+    events: DataFrame, step_events: tuple[str, ...] = STEP_EVENTS
 ) -> DataFrame:
-    """Wide one-row-per-visitor funnel record from an event log.
+    """One row per (visitor, step event type, UTC day), with the earliest landing event of that day.
 
-    landing_date is the visitor's earliest landing day, and the landing
-    attributes come from the earliest landing event (ties: smallest id).
-    Each later step is the earliest day of its event type within its delay
-    after the previous step, NULL if none or if the previous step is NULL.
-
-    ``events`` must hold one row per event (see :func:`dedup_web_events`).
-
-    Plan: events are reduced to one row per (visitor, type, day), with a
-    partial aggregation before the shuffle; the step dates are then chained
-    window minima over each visitor's few distinct days, all on the same
-    visitor partitioning, so a hot visitor adds at most one row per day and
-    type to its task.
+    A grouped aggregation with map-side partial aggregation: a visitor with
+    millions of events contributes at most one row per day and type.
     """
-    if len(delays) != len(step_events) - 1:
-        raise ValueError("need one delay range per step after the first")
     first = step_events[0]
     typed = (
         events.where(F.col("visitor_id").isNotNull())
@@ -82,9 +68,23 @@ def funnel_from_events(
         .where(F.col("kind").isin(*step_events))
     )
     landing_event = F.struct("event_ts", "event_id", "partner_id", "channel", "country", "device")
-    daily = typed.groupBy("visitor_id", "kind", "day").agg(
+    return typed.groupBy("visitor_id", "kind", "day").agg(
         F.min(F.when(F.col("kind") == F.lit(first), landing_event)).alias("first_event")
     )
+
+
+def funnel_from_step_days(
+    daily: DataFrame,
+    step_events: tuple[str, ...] = STEP_EVENTS,
+    delays: tuple[tuple[int, int], ...] = STEP_DELAYS,
+) -> DataFrame:
+    """Funnel records from :func:`visitor_step_days` rows: chained window minima per visitor.
+
+    Every window shares the visitor partitioning, so this adds one exchange.
+    """
+    if len(delays) != len(step_events) - 1:
+        raise ValueError("need one delay range per step after the first")
+    first = step_events[0]
     w = Window.partitionBy("visitor_id")
     dates = ["landing_date", "signup_date", "trial_date", "paid_date"]
     staged = daily.withColumn(dates[0], F.min(F.when(F.col("kind") == F.lit(first), F.col("day"))).over(w))
@@ -110,6 +110,28 @@ def funnel_from_events(
     )
 
 
+def funnel_from_events(
+    events: DataFrame,
+    step_events: tuple[str, ...] = STEP_EVENTS,
+    delays: tuple[tuple[int, int], ...] = STEP_DELAYS,
+) -> DataFrame:
+    """Wide one-row-per-visitor funnel record from an event log.
+
+    ``events`` must hold one row per event (see :func:`dedup_web_events`).
+    landing_date is the visitor's earliest landing day, and the landing
+    attributes come from the earliest landing event (ties: smallest id).
+    Each later step is the earliest day of its event type within its delay
+    after the previous step, NULL if none or if the previous step is NULL.
+
+    Plan: events are reduced to one row per (visitor, type, day), with a
+    partial aggregation before the shuffle; the step dates are then chained
+    window minima over each visitor's few distinct days, all on the same
+    visitor partitioning, so a hot visitor adds at most one row per day and
+    type to its task.
+    """
+    return funnel_from_step_days(visitor_step_days(events, step_events), step_events, delays)
+
+
 def daily_active_visitors(events: DataFrame) -> DataFrame:
     """Exact distinct visitors and events per UTC day and partner (redeliveries do not matter)."""
     return (
