@@ -20,16 +20,21 @@ from funnelforge.spec import WEB_EVENT_COLUMNS
 def dedup_web_events(events: DataFrame, columns: tuple[str, ...] = WEB_EVENT_COLUMNS) -> DataFrame:
     """One row per event id: its earliest delivery, with ``columns`` as stored.
 
-    The minimum of a struct led by ``received_ts`` is the first delivery
-    (deliveries with equal ``received_ts`` are copies).  Passing only the
-    columns a consumer needs keeps long text such as ``page_path`` out of
-    the shuffle; the aggregation is partial on the map side, so repeated
-    deliveries meet only as per-task winners.
+    A ``row_number() = 1`` filter over (event_id ordered by received_ts):
+    Spark plans it with a partial WindowGroupLimit before the shuffle, so
+    each task forwards only its earliest delivery of every id, and the
+    whole row stays in Tungsten's binary format (no struct aggregation
+    buffer).  Deliveries with equal ``received_ts`` are copies, so the tie
+    does not matter.  Passing only the columns a consumer needs keeps long
+    text such as ``page_path`` out of the shuffle.
     """
-    others = [c for c in columns if c not in ("event_id", "received_ts")]
-    first = events.groupBy("event_id").agg(F.min(F.struct("received_ts", *others)).alias("d"))
-    kept = [F.col(f"d.{c}").alias(c) for c in columns if c != "event_id"]
-    return first.select("event_id", *kept).select(*columns)
+    first = Window.partitionBy("event_id").orderBy("received_ts")
+    return (
+        events.select(*columns)
+        .withColumn("_delivery", F.row_number().over(first))
+        .where(F.col("_delivery") == 1)
+        .drop("_delivery")
+    )
 
 
 def event_kind(c: str = "event_type") -> Column:

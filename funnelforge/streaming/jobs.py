@@ -10,8 +10,9 @@ Click-stream jobs first reduce each batch to first deliveries: duplicates
 inside the batch keep their earliest ``received_ts``, and ids already
 stored by an earlier batch are dropped.  A redelivery reaches the
 collector within two hours of the first delivery, so the lookup only reads
-stored ids received in the two hours before the batch's earliest arrival,
-a range the ``received_day`` partitions prune.
+stored ids received in the two hours before the batch's earliest arrival;
+batches arrive in time order, so Parquet min/max statistics on
+``received_ts`` skip the files of older batches.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ class FirstDeliveries:
 
     def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = WEB_EVENT_COLUMNS):
         self.columns = columns
-        self.seen = BatchTable(spark, f"{root}/_seen_event_ids", ("received_day",))
+        self.seen = BatchTable(spark, f"{root}/_seen_event_ids")
 
     def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """The batch's first deliveries of events not stored by an earlier batch; None if empty."""
@@ -59,17 +60,14 @@ class FirstDeliveries:
         prior = self.seen.read(before_batch=batch_id)
         if prior is not None:
             lo = int(earliest) - int(REDELIVERY_WINDOW.total_seconds() * 1_000_000)
-            lo_day = F.date_from_unix_date(F.lit(lo // 86_400_000_000).cast("int"))
-            recent = prior.where(
-                (F.col("received_day") >= lo_day) & (F.unix_micros("received_ts") >= F.lit(lo))
-            ).select("event_id")
+            recent = prior.where(F.col("received_ts") >= F.timestamp_micros(F.lit(lo))).select("event_id")
             firsts = firsts.join(recent, "event_id", "left_anti")
         return firsts
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         """Store the ids of every event in the batch (read from the batch alone, never from this table)."""
         ids = ev.dedup_web_events(batch, ("event_id", "received_ts"))
-        self.seen.write(ids.withColumn("received_day", utc_day("received_ts")), batch_id)
+        self.seen.write(ids.sortWithinPartitions("received_ts"), batch_id)
 
 
 def late_or_bad_clock(received: str = "received_ts", happened: str = "event_ts"):
@@ -88,13 +86,13 @@ def stream_events_to_bronze(
 ) -> DataFrame:
     """Append first deliveries to an append-only bronze event table; return the stored table."""
     firsts = FirstDeliveries(spark, out)
-    bronze = BatchTable(spark, f"{out}/bronze_web_events", ("received_day",))
+    bronze = BatchTable(spark, f"{out}/bronze_web_events")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = firsts.reduce(batch, batch_id)
         if new is None:
             return
-        bronze.write(new.withColumn("received_day", utc_day("received_ts")), batch_id)
+        bronze.write(new, batch_id)
         firsts.remember(batch, batch_id)
 
     stream = read_stream(spark, events_path, WEB_EVENT_SCHEMA, max_files_per_trigger)
@@ -129,9 +127,11 @@ def _counted_rows_job(
     latest version, so distinct counts stay exact across batches.
     """
     firsts = FirstDeliveries(spark, out)
-    side = BatchTable(spark, f"{out}/late_or_bad_clock", ("event_day",))
+    # Only the counted rows are read back by day; the side table and the
+    # per-batch window versions are small and stay unpartitioned.
+    side = BatchTable(spark, f"{out}/late_or_bad_clock")
     counted_store = BatchTable(spark, f"{out}/counted_rows", ("day",))
-    results = BatchTable(spark, f"{out}/results", ("day",))
+    results = BatchTable(spark, f"{out}/results")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = firsts.reduce(batch, batch_id)
@@ -144,7 +144,6 @@ def _counted_rows_job(
             flagged.where(F.col("_late") | F.col("_bad")).select(
                 *WEB_EVENT_COLUMNS,
                 F.when(F.col("_bad"), F.lit("bad_clock")).otherwise(F.lit("late")).alias("reason"),
-                utc_day("event_ts").alias("event_day"),
             ),
             batch_id,
         )
@@ -244,7 +243,7 @@ def stream_visitor_funnel_state(
     """
     firsts = FirstDeliveries(spark, out)
     steps = BatchTable(spark, f"{out}/visitor_step_days", ("bucket",))
-    records = BatchTable(spark, f"{out}/visitor_funnels", ("bucket",))
+    records = BatchTable(spark, f"{out}/visitor_funnels")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = firsts.reduce(batch, batch_id)
@@ -268,7 +267,7 @@ def stream_visitor_funnel_state(
             .agg(F.min("first_event").alias("first_event"))
         )
         rebuilt = ev.funnel_from_step_days(history)
-        records.write(rebuilt.withColumn("bucket", _bucket()), batch_id)
+        records.write(rebuilt, batch_id)
 
     stream = read_stream(spark, events_path, WEB_EVENT_SCHEMA, max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{out}/_checkpoint", max_batches)
@@ -335,7 +334,7 @@ def stream_funnel_updates_merge(
     """
     base = read_funnel_records(spark, funnel_path)
     versions = BatchTable(spark, f"{out}/record_versions", ("bucket",))
-    merged = BatchTable(spark, f"{out}/silver_current", ("bucket",))
+    merged = BatchTable(spark, f"{out}/silver_current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions.write(batch.select(*FUNNEL_RECORD_COLUMNS, "extracted_at").withColumn("bucket", _bucket()), batch_id)
@@ -347,7 +346,7 @@ def stream_funnel_updates_merge(
         stored = versions.read().where(F.col("bucket").isin(touched_buckets)).join(touched, "visitor_id", "left_semi")
         initial = base.join(touched, "visitor_id", "left_semi")
         upserted = sv.silver_upsert(initial, stored.select(*FUNNEL_RECORD_COLUMNS, "extracted_at"))
-        merged.write(upserted.withColumn("bucket", _bucket()), batch_id)
+        merged.write(upserted, batch_id)
 
     stream = read_stream(spark, updates_path, FUNNEL_UPDATE_SCHEMA, max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{out}/_checkpoint", max_batches)

@@ -41,7 +41,14 @@ def run_until_caught_up(
     seen = {"n": 0}
 
     def guarded(df: DataFrame, batch_id: int) -> None:
-        handler(df, batch_id)
+        # The handler reads its batch several times (dedup, side table,
+        # counted rows); keep it on the executors for the batch's duration.
+        # A lost executor only means re-reading the batch's input files.
+        df.persist()
+        try:
+            handler(df, batch_id)
+        finally:
+            df.unpersist()
         seen["n"] += 1
 
     query = (
@@ -69,9 +76,13 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write this batch's rows; a replay of the same batch replaces only its own partitions."""
+        out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        if self.partition_by:
+            # One writer task per partition value of this batch: one file per
+            # folder instead of one per task and folder.
+            out = out.repartition(*self.partition_by)
         (
-            df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            .write.mode("overwrite")
+            out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by, "batch_id")
             .parquet(self.path)
