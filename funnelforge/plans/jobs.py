@@ -19,6 +19,8 @@ from funnelforge.operators import funnel, insights
 from funnelforge.operators import silver as sv
 from funnelforge.operators.star import star_schema
 from funnelforge.plans.medallion import MedallionBuild
+import logging
+
 from funnelforge.sources.io import (
     input_path,
     new_run_dir,
@@ -29,6 +31,8 @@ from funnelforge.sources.io import (
     replace_table,
 )
 
+log = logging.getLogger("funnelforge")
+
 # ---------------------------------------------------------------------------
 # Inputs
 # ---------------------------------------------------------------------------
@@ -336,3 +340,51 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.late_arrival_profile(raw_web_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------
+
+
+def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on visitors landing before the cut-off, store the model, score later visitors."""
+    from funnelforge.operators import models
+
+    out = new_run_dir(spark, "conversion_propensity_model")
+    frame = replace_table(models.propensity_frame(sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))), f"{out}/features")
+    model = models.train_propensity(frame)
+    scored = replace_table(models.score_propensity(model, frame), f"{out}/scores")
+    metrics = models.evaluate_propensity(scored)
+    models.save_propensity(model, metrics, out)
+    log.info("propensity model: %s", metrics)
+    return scored
+
+
+def paid_conversion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from funnelforge.operators import models
+
+    visitors = sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))
+    return models.paid_conversion_forecast(funnel.normalise_dimensions(visitors, lower=("channel",), trim=()))
+
+
+def segment_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift by visitor segment over cleaned enrolments, segments from each visitor's kept record."""
+    from funnelforge.operators import models
+
+    cleaned = ab.clean_enrolments(raw_enrolments(spark, data_dir))
+    segments = funnel.normalise_dimensions(
+        sv.latest_record_per_visitor(raw_funnel(spark, data_dir)).select("visitor_id", "channel", "device", "partner_id", "country"),
+        lower=("channel", "device"),
+        trim=("partner_id", "country"),
+    ).withColumn("country", F.upper("country"))
+    enrolled = cleaned.join(segments, "visitor_id", "left").select(
+        "test_name",
+        "variant",
+        (F.col("converted") == F.lit("true")).alias("converted"),
+        "channel",
+        "device",
+        "partner_id",
+        "country",
+    )
+    return models.segment_uplift(enrolled)
