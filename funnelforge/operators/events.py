@@ -48,15 +48,14 @@ STEP_EVENTS = ("landing", "signup", "trial_start", "payment")
 STEP_DELAYS = ((0, 3), (1, 7), (7, 30))
 
 
-def visitor_step_days(
-    events: DataFrame, step_events: tuple[str, ...] = STEP_EVENTS
-) -> DataFrame:
-    """One row per (visitor, step event type, UTC day), with the earliest landing event of that day.
+def visitor_steps(events: DataFrame, step_events: tuple[str, ...] = STEP_EVENTS) -> DataFrame:
+    """One row per visitor with a funnel event: the set of distinct (type, day) steps and the earliest landing event.
 
-    A grouped aggregation with map-side partial aggregation: a visitor with
-    millions of events contributes at most one row per day and type.
+    One grouped aggregation by visitor, partial on the map side (the set
+    drops repeats before the shuffle), so a visitor sending millions of
+    events ships at most one entry per type and day from each task.  The
+    set is bounded by the calendar: four event types times the days covered.
     """
-    first = step_events[0]
     typed = (
         events.where(F.col("visitor_id").isNotNull())
         .select(
@@ -72,37 +71,45 @@ def visitor_step_days(
         )
         .where(F.col("kind").isin(*step_events))
     )
-    landing_event = F.struct("event_ts", "event_id", "partner_id", "channel", "country", "device")
-    return typed.groupBy("visitor_id", "kind", "day").agg(
-        F.min(F.when(F.col("kind") == F.lit(first), landing_event)).alias("first_event")
+    landing_event = F.when(
+        F.col("kind") == F.lit(step_events[0]),
+        F.struct("event_ts", "event_id", "partner_id", "channel", "country", "device"),
+    )
+    return typed.groupBy("visitor_id").agg(
+        F.collect_set(F.struct("kind", "day")).alias("steps"), F.min(landing_event).alias("first_event")
+    )
+
+
+def merge_visitor_steps(parts: DataFrame) -> DataFrame:
+    """Combine several :func:`visitor_steps` rows of the same visitor (e.g. from successive batches)."""
+    return parts.groupBy("visitor_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("steps"))).alias("steps"), F.min("first_event").alias("first_event")
     )
 
 
-def funnel_from_step_days(
-    daily: DataFrame,
+def funnel_from_visitor_steps(
+    per_visitor: DataFrame,
     step_events: tuple[str, ...] = STEP_EVENTS,
     delays: tuple[tuple[int, int], ...] = STEP_DELAYS,
 ) -> DataFrame:
-    """Funnel records from :func:`visitor_step_days` rows: chained window minima per visitor.
-
-    Every window shares the visitor partitioning, so this adds one exchange.
-    """
+    """Funnel records from :func:`visitor_steps` rows; a narrow projection with array functions."""
     if len(delays) != len(step_events) - 1:
         raise ValueError("need one delay range per step after the first")
-    first = step_events[0]
-    w = Window.partitionBy("visitor_id")
+
+    def earliest(kind: str, prev: Column | None = None, lo: int = 0, hi: int = 0) -> Column:
+        def hit(s: Column) -> Column:
+            cond = s["kind"] == F.lit(kind)
+            if prev is not None:
+                cond = cond & (s["day"] >= F.date_add(prev, lo)) & (s["day"] <= F.date_add(prev, hi))
+            return cond
+
+        return F.array_min(F.transform(F.filter("steps", hit), lambda s: s["day"]))
+
     dates = ["landing_date", "signup_date", "trial_date", "paid_date"]
-    staged = daily.withColumn(dates[0], F.min(F.when(F.col("kind") == F.lit(first), F.col("day"))).over(w))
+    out = per_visitor.where(F.col("first_event").isNotNull()).withColumn(dates[0], earliest(step_events[0]))
     for i, (lo, hi) in enumerate(delays):
-        prev = F.col(dates[i])
-        hit = (
-            (F.col("kind") == F.lit(step_events[i + 1]))
-            & (F.col("day") >= F.date_add(prev, lo))
-            & (F.col("day") <= F.date_add(prev, hi))
-        )
-        staged = staged.withColumn(dates[i + 1], F.min(F.when(hit, F.col("day"))).over(w))
-    visitors = staged.where((F.col("kind") == F.lit(first)) & (F.col("day") == F.col(dates[0])))
-    return visitors.select(
+        out = out.withColumn(dates[i + 1], earliest(step_events[i + 1], F.col(dates[i]), lo, hi))
+    return out.select(
         "visitor_id",
         F.col("first_event.partner_id").alias("partner_id"),
         F.col("first_event.channel").alias("channel"),
@@ -128,13 +135,11 @@ def funnel_from_events(
     Each later step is the earliest day of its event type within its delay
     after the previous step, NULL if none or if the previous step is NULL.
 
-    Plan: events are reduced to one row per (visitor, type, day), with a
-    partial aggregation before the shuffle; the step dates are then chained
-    window minima over each visitor's few distinct days, all on the same
-    visitor partitioning, so a hot visitor adds at most one row per day and
-    type to its task.
+    Plan: one aggregation by visitor (partial on the map side) collects the
+    visitor's distinct (type, day) steps; the step dates are then array
+    minima over those few entries, with no further shuffle or sort.
     """
-    return funnel_from_step_days(visitor_step_days(events, step_events), step_events, delays)
+    return funnel_from_visitor_steps(visitor_steps(events, step_events), step_events, delays)
 
 
 def daily_active_visitors(events: DataFrame) -> DataFrame:

@@ -24,18 +24,23 @@ Keys = Sequence[str]
 DEFAULT_TESTS = ("annual_plan_nudge", "checkout_copy", "onboarding_tour")
 
 
-def variant_stats(enrolments: DataFrame, outcome: str | Column = "converted", by: Keys = ("test_name",)) -> DataFrame:
+def variant_stats(
+    enrolments: DataFrame, outcome: str | Column = "converted", by: Keys = ("test_name",), weight: str | None = None
+) -> DataFrame:
     """Per group and arm: n_visitors, n_converted (NULL if every outcome is NULL) and the rate (2 dp).
 
     ``outcome`` is a text flag column name or an already boolean column.
+    ``weight`` names a column of row multiplicities, for enrolments that
+    were pre-aggregated before a join.
     """
     flag = parse_flag(outcome) if isinstance(outcome, str) else outcome
+    w = F.col(weight) if weight else F.lit(1)
     return (
         enrolments.withColumn("_outcome", flag)
         .groupBy(*by, "variant")
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_visitors"),
-            count_true("_outcome").alias("n_converted"),
+            F.sum(w).cast("bigint").alias("n_visitors"),
+            F.sum(F.when(F.col("_outcome"), w).when(~F.col("_outcome"), F.lit(0))).cast("bigint").alias("n_converted"),
         )
         .withColumn("conversion_rate", pct("n_converted", "n_visitors", 2))
     )
@@ -72,10 +77,14 @@ def ab_lift(pivoted: DataFrame, by: Keys = ("test_name",), min_n: int = 100) ->
 
 
 def ab_test_results(
-    enrolments: DataFrame, outcome: str | Column = "converted", by: Keys = ("test_name",), min_n: int = 100
+    enrolments: DataFrame,
+    outcome: str | Column = "converted",
+    by: Keys = ("test_name",),
+    min_n: int = 100,
+    weight: str | None = None,
 ) -> DataFrame:
     """Experiment report: arm sizes and rates, lifts and the sample-size flag per test."""
-    return ab_lift(pivot_arms(variant_stats(enrolments, outcome, by), by), by, min_n)
+    return ab_lift(pivot_arms(variant_stats(enrolments, outcome, by, weight), by), by, min_n)
 
 
 def order_ab_results(results: DataFrame, by: Keys = ("test_name",)) -> DataFrame:
@@ -132,6 +141,20 @@ def attach_outcome(
     )
 
 
+def enrolment_counts(enrolments: DataFrame, keys: Keys = ("visitor_id", "test_name", "variant", "converted")) -> DataFrame:
+    """Repeated enrolment rows collapsed to one row per distinct key with their count ``n_rows``.
+
+    Joining these instead of raw rows keeps a visitor enrolled many times
+    from skewing the join: the aggregation is partial on the map side.
+    """
+    return enrolments.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+
+
+def outcome_counts_per_visitor(funnel_typed: DataFrame, key: str = "visitor_id", flag: str = "converted_paid") -> DataFrame:
+    """One row per visitor: whether any of the visitor's records shows the outcome."""
+    return funnel_typed.groupBy(key).agg(F.bool_or(flag).alias("_paid"))
+
+
 def significance_test(enrolments: DataFrame, outcome: str = "converted", z_crit: float = 1.96) -> DataFrame:
     """Two-proportion z-test per experiment on the raw arm counts (two-sided)."""
     flag = parse_flag(outcome)

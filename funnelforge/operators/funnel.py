@@ -52,6 +52,11 @@ def funnel_overview(silver: DataFrame, by: Keys = ("channel", "partner_id"), spe
     return counts.select(*by, *[s.count_name for s in spec.steps], *step_rate_columns(spec))
 
 
+def select_segments(df: DataFrame, dim: str, values: Sequence[str]) -> DataFrame:
+    """Rows whose ``dim`` is one of ``values``, ordered by it (the filter reaches the Parquet scan)."""
+    return df.where(F.col(dim).isin(*values)).orderBy(F.col(dim).asc_nulls_last())
+
+
 def order_overview(overview: DataFrame, by: Keys = ("channel", "partner_id"), spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
     """Stored order of a waterfall: best overall rate first, then the keys."""
     return overview.orderBy(F.col(spec.overall_rate).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in by])

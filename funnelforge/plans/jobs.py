@@ -283,8 +283,10 @@ def ab_outcome_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_results_funnel_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    attached = ab.attach_outcome(raw_enrolments(spark, data_dir), silver_view(spark, data_dir))
-    return ab.ab_test_results(attached, outcome=F.col("funnel_converted"))
+    """Lift with the funnel's paid outcome: enrolments are counted per (visitor, test, arm) before the join."""
+    counts = ab.enrolment_counts(raw_enrolments(spark, data_dir), ("visitor_id", "test_name", "variant"))
+    attached = counts.join(ab.outcome_counts_per_visitor(silver_view(spark, data_dir)), "visitor_id", "left")
+    return ab.ab_test_results(attached, outcome=F.coalesce(F.col("_paid"), F.lit(False)), weight="n_rows")
 
 
 def ab_significance_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,9 +294,11 @@ def ab_significance_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_results_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift per test and device: enrolments are counted per distinct row before the device join."""
     kept = sv.latest_record_per_visitor(raw_funnel(spark, data_dir)).select("visitor_id", "device")
-    enrol = raw_enrolments(spark, data_dir).join(kept, "visitor_id", "left")
-    return ab.ab_test_results(enrol, by=("test_name", "device"))
+    counts = ab.enrolment_counts(raw_enrolments(spark, data_dir))
+    enrol = counts.join(kept, "visitor_id", "left")
+    return ab.ab_test_results(enrol, by=("test_name", "device"), weight="n_rows")
 
 
 def enrol_sample(spark: SparkSession, data_dir: str) -> DataFrame:

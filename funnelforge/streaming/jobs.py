@@ -235,14 +235,14 @@ def stream_visitor_funnel_state(
 ) -> DataFrame:
     """Keep every visitor's funnel record current as events arrive.
 
-    State is each visitor's distinct (step type, day) rows, stored by
-    visitor bucket.  A batch appends its new step days, then rebuilds the
-    records of just the visitors it touched from their stored step days,
-    with the same window plan as the batch build, and appends them as their
-    newest version.
+    State is each visitor's set of distinct (step type, day) entries and
+    earliest landing event, appended per batch and stored by visitor bucket.
+    A batch appends its visitors' new entries, merges them with the stored
+    entries of just those visitors, rebuilds their records with the batch
+    build's rules, and appends them as their newest version.
     """
     firsts = FirstDeliveries(spark, out)
-    steps = BatchTable(spark, f"{out}/visitor_step_days", ("bucket",))
+    steps = BatchTable(spark, f"{out}/visitor_steps", ("bucket",))
     records = BatchTable(spark, f"{out}/visitor_funnels")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -251,23 +251,19 @@ def stream_visitor_funnel_state(
             return
         late, bad = late_or_bad_clock()
         counted = new.where(F.col("event_type").isNotNull() & ~late & ~bad)
-        days = ev.visitor_step_days(counted).withColumn("bucket", _bucket())
-        steps.write(days, batch_id)
+        steps.write(ev.visitor_steps(counted).withColumn("bucket", _bucket()), batch_id)
         firsts.remember(batch, batch_id)
         this_batch = steps.read().where(F.col("batch_id") == batch_id)
         touched_buckets = [r[0] for r in this_batch.select("bucket").distinct().collect()]
         if not touched_buckets:
             return
-        touched = this_batch.select("visitor_id").distinct()
+        touched = this_batch.select("visitor_id")
         history = (
             steps.read()
             .where(F.col("bucket").isin(touched_buckets))
             .join(touched, "visitor_id", "left_semi")
-            .groupBy("visitor_id", "kind", "day")
-            .agg(F.min("first_event").alias("first_event"))
         )
-        rebuilt = ev.funnel_from_step_days(history)
-        records.write(rebuilt, batch_id)
+        records.write(ev.funnel_from_visitor_steps(ev.merge_visitor_steps(history)), batch_id)
 
     stream = read_stream(spark, events_path, WEB_EVENT_SCHEMA, max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{out}/_checkpoint", max_batches)
@@ -283,7 +279,7 @@ def stream_visitor_funnel_state(
             "landing_date date, signup_date date, trial_date date, paid_date date, signed_up boolean, "
             "started_trial boolean, converted_paid boolean",
         )
-    return current.where(F.col("landing_date").isNotNull()).select(*columns)
+    return current.select(*columns)
 
 
 # ---------------------------------------------------------------------------
