@@ -154,12 +154,26 @@ def daily_active_visitors(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_visitors(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per UTC day and partner: one pass, fixed-size state."""
+def daily_visitor_sketches(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One mergeable HyperLogLog sketch of visitors per UTC day and partner.
+
+    The DataSketches HLL keeps small sets as exact coupon lists and large
+    ones in 2^lg_config_k registers (relative error about 1.04 / 2^(k/2),
+    0.8 % at k = 14).  Sketches are fixed-size and merge across tasks and
+    across days, so weekly or monthly dashboards union stored daily
+    sketches instead of rescanning events.
+    """
     return (
         events.where(F.col("visitor_id").isNotNull())
         .groupBy(utc_day("event_ts").alias("day"), "partner_id")
-        .agg(F.approx_count_distinct("visitor_id", rsd).cast("bigint").alias("approx_visitors"))
+        .agg(F.hll_sketch_agg("visitor_id", lg_config_k).alias("visitor_sketch"))
+    )
+
+
+def approx_daily_visitors(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct visitors per UTC day and partner from :func:`daily_visitor_sketches`."""
+    return daily_visitor_sketches(events, lg_config_k).select(
+        "day", "partner_id", F.hll_sketch_estimate("visitor_sketch").cast("bigint").alias("approx_visitors")
     )
 
 

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,12 +187,15 @@ class LayerStore:
         marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/{self.run_id}")
 
     def latest_run(self) -> str | None:
-        commits = f"{self.root}/commits"
+        """Newest committed run id, or None before the first commit."""
+        markers = (
+            self.spark.read.option("recursiveFileLookup", "true")
+            .schema("run_id string, committed_at string")
+            .json(f"{self.root}/commits/*")
+        )
         try:
-            row = self.spark.read.schema("run_id string, committed_at string").json(commits).agg(
-                F.max("run_id")
-            ).first()
-        except Exception:  # no commit folder yet
+            row = markers.agg(F.max("run_id")).first()
+        except AnalysisException:  # no commit folder yet
             return None
         return row[0] if row else None
 
