@@ -185,11 +185,19 @@ def funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dimension table per attribute and a fact table keyed on them; returns all dimension rows."""
+    from funnelforge.operators.star import STAR_DIMENSIONS
+
     out = new_run_dir(spark, "star_schema_build")
     dims, fact = star_schema(silver_view(spark, data_dir))
-    stored_dims = replace_table(dims, f"{out}/dimensions")
+    stored = replace_table(dims, f"{out}/dimension_rows")
+    for name, _ in STAR_DIMENSIONS:
+        replace_table(
+            stored.where(F.col("dimension") == name).select(F.col("dim_key").alias(f"{name}_key"), "value", "n_visitors"),
+            f"{out}/dim_{name}",
+        )
     replace_table(fact, f"{out}/fact_visitor_funnel")
-    return stored_dims
+    return stored
 
 
 # ---------------------------------------------------------------------------
@@ -236,9 +244,20 @@ def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    from funnelforge.operators.quality import quarantine_reasons
-
-    return quarantine_reasons(raw_funnel(spark, data_dir)).select("event_id", "visitor_id", "reason")
+    """Validate every raw record: bad rows stored with their reason, valid rows passed on to silver.
+
+    Returns every record's (event_id, visitor_id, reason), NULL for valid ones.
+    """
+    from funnelforge.operators import quality
+
+    out = new_run_dir(spark, "funnel_record_quarantine")
+    checked = replace_table(quality.quarantine_reasons(raw_funnel(spark, data_dir)), f"{out}/checked_records")
+    bad = checked.where(F.col("reason").isNotNull())
+    replace_table(bad, f"{out}/quarantine")
+    replace_table(sv.silver_funnel(checked.where(F.col("reason").isNull()).drop("reason")), f"{out}/silver_funnel_valid")
+    for row in quality.reason_counts(bad).collect():
+        log.info("quarantined %d rows: %s", row["n_rows"], row["reason"])
+    return checked.select("event_id", "visitor_id", "reason")
 
 
 def funnel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
