@@ -59,8 +59,8 @@ def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return sv.silver_funnel(raw_funnel(spark, data_dir))
 
 
-def build(spark: SparkSession, data_dir: str, job: str) -> MedallionBuild:
-    return MedallionBuild(spark, data_dir, new_run_dir(spark, job))
+def build(spark: SparkSession, data_dir: str, job: str, store_inputs: bool = True) -> MedallionBuild:
+    return MedallionBuild(spark, data_dir, new_run_dir(spark, job), store_inputs=store_inputs)
 
 
 # ---------------------------------------------------------------------------
@@ -81,19 +81,19 @@ def silver_funnel_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.order_overview(build(spark, data_dir, "gold_funnel_overview").gold_funnel_overview())
+    return funnel.order_overview(build(spark, data_dir, "gold_funnel_overview", store_inputs=False).gold_funnel_overview())
 
 
 def gold_dropoff_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.order_dropoff(build(spark, data_dir, "gold_dropoff_analysis").gold_dropoff_analysis())
+    return funnel.order_dropoff(build(spark, data_dir, "gold_dropoff_analysis", store_inputs=False).gold_dropoff_analysis())
 
 
 def gold_time_to_convert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.order_time_to_convert(build(spark, data_dir, "gold_time_to_convert").gold_time_to_convert())
+    return funnel.order_time_to_convert(build(spark, data_dir, "gold_time_to_convert", store_inputs=False).gold_time_to_convert())
 
 
 def gold_ab_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ab.order_ab_results(build(spark, data_dir, "gold_ab_test_results").gold_ab_test_results())
+    return ab.order_ab_results(build(spark, data_dir, "gold_ab_test_results", store_inputs=False).gold_ab_test_results())
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
