@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelforge.functions.exprs import count_true, parse_flag, pct, rnd, salted_hash
+from funnelforge.sources.io import shared_dir
 
 Keys = Sequence[str]
 
@@ -209,6 +210,11 @@ def enrol_sample(visitors: DataFrame, key: str = "visitor_id", fraction: float =
         .select(key, salted_hash(salt, key).alias("enrol_hash"))
         .withColumn("_bucket", F.shiftright("enrol_hash", shift))
     )
+    # The histogram and both halves of the result read the distinct visitors:
+    # store them once (two narrow columns) in the shared checkpoint folder
+    # instead of scanning and deduplicating the input three times.
+    shared_dir(visitors.sparkSession)
+    hashed = hashed.checkpoint(eager=True)
     hist = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     whole = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy(F.lit(0))

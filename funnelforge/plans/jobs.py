@@ -347,7 +347,14 @@ def event_funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    visitors = ev.visitor_funnels(raw_web_events(spark, data_dir))
+    """Funnels from events, enrolment, arms, outcomes and lift.
+
+    The visitor funnels feed both the enrolment and the outcome lookup, so
+    they are stored once in the run folder rather than rebuilt from the
+    event log twice.
+    """
+    out = new_run_dir(spark, "experiment_from_events")
+    visitors = replace_table(ev.visitor_funnels(raw_web_events(spark, data_dir)), f"{out}/visitor_funnels")
     arms = ab.assign_arms(ab.enrol_sample(visitors.select("visitor_id")))
     outcomes = arms.join(visitors.select("visitor_id", "converted_paid"), "visitor_id")
     return ab.ab_test_results(outcomes, outcome=F.col("converted_paid"))
