@@ -87,7 +87,7 @@ def dropoff_analysis(
     """Visitors lost per exit and slice, their share of the exit, and a slice conversion rate.
 
     ``slice_rate='after_filter'`` computes the rate over the dropped rows
-    only, as the original report did (0.0 unless the flags are NULL).
+    only, the stored report's definition (0.0 unless the flags are NULL).
     ``slice_rate='whole_slice'`` computes the slice's real visit-to-paid rate
     over all of its rows, in the same single aggregation: every row of the
     slice is scanned once and the drop-off counts are conditional counts.

@@ -29,6 +29,7 @@ def record(eid, channel, partner, device, landing, su, sd, tr, td, pa, pd):
     return tuple(values[c] for c in FUNNEL_RECORD_COLUMNS)
 
 
+# Made-up visitor records for the edge cases (not real traffic).
 EDGE_ROWS = [
     record(1, "referral", "P1", "desktop", "01", "T", "01", "T", "03", "T", "13"),
     record(2, "referral", "P1", "mobile", "01", "T", "04", "T", "05", "F", None),
