@@ -48,13 +48,16 @@ STEP_EVENTS = ("landing", "signup", "trial_start", "payment")
 STEP_DELAYS = ((0, 3), (1, 7), (7, 30))
 
 
-def visitor_steps(events: DataFrame, step_events: tuple[str, ...] = STEP_EVENTS) -> DataFrame:
+def visitor_steps(
+    events: DataFrame, step_events: tuple[str, ...] = STEP_EVENTS, landing_extra: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per visitor with a funnel event: the set of distinct (type, day) steps and the earliest landing event.
 
     One grouped aggregation by visitor, partial on the map side (the set
     drops repeats before the shuffle), so a visitor sending millions of
     events ships at most one entry per type and day from each task.  The
     set is bounded by the calendar: four event types times the days covered.
+    ``landing_extra`` carries more columns of the earliest landing event.
     """
     typed = (
         events.where(F.col("visitor_id").isNotNull())
@@ -68,12 +71,13 @@ def visitor_steps(events: DataFrame, step_events: tuple[str, ...] = STEP_EVENTS)
             "channel",
             "country",
             "device",
+            *landing_extra,
         )
         .where(F.col("kind").isin(*step_events))
     )
     landing_event = F.when(
         F.col("kind") == F.lit(step_events[0]),
-        F.struct("event_ts", "event_id", "partner_id", "channel", "country", "device"),
+        F.struct("event_ts", "event_id", "partner_id", "channel", "country", "device", *landing_extra),
     )
     return typed.groupBy("visitor_id").agg(
         F.collect_set(F.struct("kind", "day")).alias("steps"), F.min(landing_event).alias("first_event")
@@ -91,6 +95,7 @@ def funnel_from_visitor_steps(
     per_visitor: DataFrame,
     step_events: tuple[str, ...] = STEP_EVENTS,
     delays: tuple[tuple[int, int], ...] = STEP_DELAYS,
+    landing_extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Funnel records from :func:`visitor_steps` rows; a narrow projection with array functions."""
     if len(delays) != len(step_events) - 1:
@@ -119,9 +124,24 @@ def funnel_from_visitor_steps(
         F.col("signup_date").isNotNull().alias("signed_up"),
         F.col("trial_date").isNotNull().alias("started_trial"),
         F.col("paid_date").isNotNull().alias("converted_paid"),
+        *[F.col(f"first_event.{c}").alias(f"landing_{c}") for c in landing_extra],
     )
 
 
+def campaign_funnels(raw_events: DataFrame) -> DataFrame:
+    """Visitor funnels with the campaign of the visitor's first landing.
+
+    ``utm_campaign`` is read from the landing event's JSON ``props``; text
+    that is cut off or not JSON gives NULL.
+    """
+    firsts = dedup_web_events(raw_events, (*FUNNEL_EVENT_COLUMNS, "props"))
+    per_visitor = visitor_steps(firsts, landing_extra=("props",))
+    funnels = funnel_from_visitor_steps(per_visitor, landing_extra=("props",))
+    return funnels.withColumn(
+        "utm_campaign", F.get_json_object("landing_props", "$.utm_campaign")
+    ).drop("landing_props")
+
+
 def funnel_from_events(
     events: DataFrame,
     step_events: tuple[str, ...] = STEP_EVENTS,

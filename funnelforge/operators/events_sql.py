@@ -24,10 +24,10 @@ FUNNEL_FROM_EVENTS_CTE = f"""
 dedup AS ({WEB_EVENTS_DEDUP_SQL}),
 ev AS (
     SELECT visitor_id, lower(event_type) AS kind, {_UTC_DAY} AS day, event_ts, event_id,
-           partner_id, channel, country, device
+           partner_id, channel, country, device, props
     FROM dedup WHERE visitor_id IS NOT NULL AND event_type IS NOT NULL),
 landing AS (
-    SELECT visitor_id, day AS landing_date, partner_id, channel, country, device
+    SELECT visitor_id, day AS landing_date, partner_id, channel, country, device, props
     FROM ev WHERE kind = 'landing'
     QUALIFY row_number() OVER (PARTITION BY visitor_id ORDER BY event_ts, event_id) = 1),
 signup AS (
@@ -50,13 +50,16 @@ visitors AS (
            s.signup_date, t.trial_date, p.paid_date,
            s.signup_date IS NOT NULL AS signed_up,
            t.trial_date IS NOT NULL AS started_trial,
-           p.paid_date IS NOT NULL AS converted_paid
+           p.paid_date IS NOT NULL AS converted_paid,
+           CASE WHEN json_valid(l.props) THEN json_extract_string(l.props, '$.utm_campaign') END AS utm_campaign
     FROM landing l
     LEFT JOIN signup s USING (visitor_id)
     LEFT JOIN trial t USING (visitor_id)
     LEFT JOIN paid p USING (visitor_id))"""
 
-FUNNEL_FROM_EVENTS_SQL = f"WITH {FUNNEL_FROM_EVENTS_CTE} SELECT * FROM visitors"
+FUNNEL_FROM_EVENTS_SQL = f"WITH {FUNNEL_FROM_EVENTS_CTE} SELECT * EXCLUDE (utm_campaign) FROM visitors"
+
+CAMPAIGN_FUNNEL_OVERVIEW_SQL = f"WITH {FUNNEL_FROM_EVENTS_CTE} {waterfall_select('channel, utm_campaign', 'visitors')}"
 
 EVENT_FUNNEL_OVERVIEW_SQL = f"WITH {FUNNEL_FROM_EVENTS_CTE} {waterfall_select('channel, partner_id', 'visitors')}"
 

@@ -251,3 +251,46 @@ def assign_arms(
     idx = F.pmod(salted_hash(test_salt, key), F.lit(len(tests))).cast("int")
     arm = F.when(F.pmod(salted_hash(variant_salt, key), F.lit(2)) == 0, F.lit("control")).otherwise(F.lit("treatment"))
     return enrolled.select(key, F.get(names, idx).alias("test_name"), arm.alias("variant"))
+
+
+# Normal quantiles for a two-sided 5 % test with 80 % power.
+Z_ALPHA_TWO_SIDED_5PCT = 1.959963984540054
+Z_POWER_80PCT = 0.8416212335729143
+
+
+def power_analysis(enrolments: DataFrame, outcome: str = "converted") -> DataFrame:
+    """Minimum detectable lift per experiment for the arm sizes reached.
+
+    mde_pp = (z_alpha + z_power) x sqrt(p (1 - p) (1/nc + 1/nt)) x 100, with
+    p the control rate, for a two-sided 5 % test at 80 % power.  A test whose
+    observed lift is smaller than its MDE cannot tell that lift from noise.
+    Arms 'control' and 'treatment' by exact text; repeats counted.
+    """
+    flag = parse_flag(outcome)
+    stats = enrolments.withColumn("_o", flag).groupBy("test_name", "variant").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.count_if("_o").cast("bigint").alias("k")
+    )
+
+    def arm(v: str, c: str) -> Column:
+        return F.max(F.when(F.col("variant") == F.lit(v), F.col(c)))
+
+    p = stats.groupBy("test_name").agg(
+        arm("control", "n").alias("control_n"),
+        arm("control", "k").alias("control_k"),
+        arm("treatment", "n").alias("treatment_n"),
+        arm("treatment", "k").alias("treatment_k"),
+    )
+    pc = F.col("control_k").cast("double") / F.col("control_n")
+    pt = F.col("treatment_k").cast("double") / F.col("treatment_n")
+    se = F.sqrt(pc * (F.lit(1.0) - pc) * (F.lit(1.0) / F.col("control_n") + F.lit(1.0) / F.col("treatment_n")))
+    mde = F.lit(100.0 * (Z_ALPHA_TWO_SIDED_5PCT + Z_POWER_80PCT)) * se
+    lift = F.lit(100.0) * (pt - pc)
+    return p.select(
+        "test_name",
+        "control_n",
+        "treatment_n",
+        rnd(F.lit(100.0) * pc, 2).alias("control_rate"),
+        rnd(lift, 2).alias("observed_lift_pp"),
+        rnd(mde, 2).alias("mde_pp"),
+        F.when(mde.isNotNull(), F.abs(lift) >= mde).alias("lift_detectable"),
+    )

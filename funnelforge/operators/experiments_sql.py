@@ -132,3 +132,22 @@ def arms_select(enrolled: str) -> str:
 ENROL_SAMPLE_SQL = enrol_select("funnel_events")
 
 ASSIGN_ARMS_SQL = f"WITH enrolled AS ({enrol_select('funnel_events')}) {arms_select('enrolled')}"
+
+AB_POWER_ANALYSIS_SQL = f"""
+WITH s AS (
+    SELECT test_name,
+           MAX(CASE WHEN variant = 'control' THEN n END) AS control_n,
+           MAX(CASE WHEN variant = 'control' THEN k END) AS control_k,
+           MAX(CASE WHEN variant = 'treatment' THEN n END) AS treatment_n,
+           MAX(CASE WHEN variant = 'treatment' THEN k END) AS treatment_k
+    FROM (SELECT test_name, variant, CAST(COUNT(*) AS BIGINT) AS n,
+                 CAST(COUNT(*) FILTER (WHERE {flag_sql('converted')}) AS BIGINT) AS k
+          FROM ab_tests GROUP BY test_name, variant)
+    GROUP BY test_name),
+r AS (SELECT *, CAST(control_k AS DOUBLE) / control_n AS pc, CAST(treatment_k AS DOUBLE) / treatment_n AS pt FROM s),
+m AS (SELECT *, (CAST(100.0 AS DOUBLE) * (CAST(1.959963984540054 AS DOUBLE) + CAST(0.8416212335729143 AS DOUBLE))) * sqrt(pc * (1 - pc) * (1.0 / control_n + 1.0 / treatment_n)) AS mde,
+             100.0 * (pt - pc) AS lift FROM r)
+SELECT test_name, control_n, treatment_n, ROUND(100.0 * pc, 2) AS control_rate, ROUND(lift, 2) AS observed_lift_pp,
+       ROUND(mde, 2) AS mde_pp, CASE WHEN mde IS NOT NULL THEN abs(lift) >= mde END AS lift_detectable
+FROM m
+"""

@@ -320,6 +320,10 @@ def ab_results_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab.ab_test_results(enrol, by=("test_name", "device"), weight="n_rows")
 
 
+def ab_power_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ab.power_analysis(raw_enrolments(spark, data_dir))
+
+
 def enrol_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab.enrol_sample(raw_funnel(spark, data_dir).select("visitor_id"))
 
@@ -360,6 +364,11 @@ def experiment_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab.ab_test_results(outcomes, outcome=F.col("converted_paid"))
 
 
+def campaign_funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel waterfall per channel and landing campaign, from the event log."""
+    return funnel.funnel_overview(ev.campaign_funnels(raw_web_events(spark, data_dir)), by=("channel", "utm_campaign"))
+
+
 def daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.daily_active_visitors(raw_web_events(spark, data_dir))
 

@@ -38,7 +38,7 @@ GROUP BY 1, 2
 
 STREAM_VISITOR_FUNNEL_STATE_SQL = "WITH " + FUNNEL_FROM_EVENTS_CTE.replace(
     f"dedup AS ({WEB_EVENTS_DEDUP_SQL})", COUNTED_EVENTS_CTE.replace("counted AS", "dedup AS", 1), 1
-) + " SELECT * FROM visitors"
+) + " SELECT * EXCLUDE (utm_campaign) FROM visitors"
 
 STREAM_AB_RUNNING_STATS_SQL = f"""
 SELECT test_name, variant, CAST(COUNT(*) AS BIGINT) AS n_visitors,

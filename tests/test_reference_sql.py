@@ -55,6 +55,8 @@ CASES = {
     "experiment_from_events": (jobs.experiment_from_events, events_sql.EXPERIMENT_FROM_EVENTS_SQL),
     "daily_active_visitors": (jobs.daily_active_visitors, events_sql.DAILY_ACTIVE_VISITORS_SQL),
     "late_arrival_profile": (jobs.late_arrival_profile, events_sql.LATE_ARRIVAL_PROFILE_SQL),
+    "campaign_funnel_overview": (jobs.campaign_funnel_overview, events_sql.CAMPAIGN_FUNNEL_OVERVIEW_SQL),
+    "ab_power_analysis": (jobs.ab_power_analysis, experiments_sql.AB_POWER_ANALYSIS_SQL),
 }
 
 
