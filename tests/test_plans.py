@@ -42,3 +42,13 @@ def test_overview_scan_reads_only_needed_columns(spark, sf0001):
     assert "partner_id" in read_schema and "country" in read_schema and "converted_paid" in read_schema
     assert "event_id" not in read_schema and "landing_date" not in read_schema
     assert "partial_sum" in plan or "partial_count" in plan
+
+
+def test_large_input_settings():
+    from funnelforge.session import large_input_conf
+
+    conf = large_input_conf(100 * 1024**4, cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 819200
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    small = large_input_conf(10 * 1024**2, cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
