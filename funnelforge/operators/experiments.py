@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelforge.functions.exprs import count_true, parse_flag, pct, rnd, salted_hash
+from funnelforge.functions.exprs import parse_flag, pct, rnd, salted_hash
 from funnelforge.sources.io import shared_dir
 
 Keys = Sequence[str]

@@ -16,7 +16,6 @@
 from __future__ import annotations
 
 import json
-import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,7 +28,6 @@ from pyspark.sql import functions as F
 
 from funnelforge.functions.exprs import rnd, trimmed_or_null
 
-log = logging.getLogger("funnelforge")
 
 PROPENSITY_FEATURES = ("channel", "partner_id", "device", "country", "landing_month")
 PROPENSITY_CUTOFF = date(2025, 10, 1)

@@ -10,6 +10,8 @@ prunes the scan to the few columns each aggregate needs.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ from funnelforge.operators import funnel, insights
 from funnelforge.operators import silver as sv
 from funnelforge.operators.star import star_schema
 from funnelforge.plans.medallion import MedallionBuild
-import logging
-
 from funnelforge.sources.io import (
     input_path,
     new_run_dir,

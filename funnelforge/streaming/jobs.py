@@ -17,7 +17,6 @@ batches arrive in time order, so Parquet min/max statistics on
 
 from __future__ import annotations
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,6 @@ from funnelforge.sources.io import input_path, new_run_dir, read_funnel_records
 from funnelforge.spec import AB_TEXT_SCHEMA, FUNNEL_RECORD_COLUMNS, FUNNEL_TEXT_SCHEMA, FUNNEL_UPDATE_SCHEMA, WEB_EVENT_COLUMNS, WEB_EVENT_SCHEMA
 from funnelforge.streaming.tables import BatchTable, read_stream, run_until_caught_up
 
-log = logging.getLogger("funnelforge")
 
 REDELIVERY_WINDOW = timedelta(hours=2)
 LATE_AFTER_SECONDS = 48 * 3600  # received more than two days after it happened

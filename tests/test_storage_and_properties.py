@@ -8,8 +8,6 @@ import glob
 import os
 import tempfile
 
-import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
