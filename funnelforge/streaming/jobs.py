@@ -43,29 +43,45 @@ VISITOR_BUCKETS = 64
 
 
 class FirstDeliveries:
-    """Per-batch removal of redelivered events, with the seen ids kept in a table."""
+    """Per-batch removal of redelivered events, with the seen ids kept in a table.
+
+    Per batch: :meth:`reduce` finds the batch's first deliveries (kept on the
+    executors for the batch) and drops ids stored by earlier batches;
+    :meth:`remember` stores the batch's ids and releases the batch's copy.
+    """
 
     def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = WEB_EVENT_COLUMNS):
         self.columns = columns
         self.seen = BatchTable(spark, f"{root}/_seen_event_ids")
+        self._batch_firsts: DataFrame | None = None
 
     def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """The batch's first deliveries of events not stored by an earlier batch; None if empty."""
-        firsts = ev.dedup_web_events(batch, self.columns)
+        firsts = ev.dedup_web_events(batch, self.columns).persist()
+        self._batch_firsts = firsts
         earliest = firsts.agg(F.min(F.unix_micros("received_ts"))).first()[0]
         if earliest is None:
+            self.release()
             return None
         prior = self.seen.read(before_batch=batch_id)
-        if prior is not None:
-            lo = int(earliest) - int(REDELIVERY_WINDOW.total_seconds() * 1_000_000)
-            recent = prior.where(F.col("received_ts") >= F.timestamp_micros(F.lit(lo))).select("event_id")
-            firsts = firsts.join(recent, "event_id", "left_anti")
-        return firsts
+        if prior is None:
+            return firsts
+        lo = int(earliest) - int(REDELIVERY_WINDOW.total_seconds() * 1_000_000)
+        recent = prior.where(F.col("received_ts") >= F.timestamp_micros(F.lit(lo))).select("event_id")
+        return firsts.join(recent, "event_id", "left_anti")
+
+    def remember(self, batch_id: int) -> None:
+        """Store the ids of every event in the batch (from the batch alone, never from this table)."""
+        if self._batch_firsts is None:
+            return
+        ids = self._batch_firsts.select("event_id", "received_ts").sortWithinPartitions("received_ts")
+        self.seen.write(ids, batch_id)
+        self.release()
 
-    def remember(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the ids of every event in the batch (read from the batch alone, never from this table)."""
-        ids = ev.dedup_web_events(batch, ("event_id", "received_ts"))
-        self.seen.write(ids.sortWithinPartitions("received_ts"), batch_id)
+    def release(self) -> None:
+        if self._batch_firsts is not None:
+            self._batch_firsts.unpersist()
+            self._batch_firsts = None
 
 
 def late_or_bad_clock(received: str = "received_ts", happened: str = "event_ts"):
@@ -91,7 +107,7 @@ def stream_events_to_bronze(
         if new is None:
             return
         bronze.write(new, batch_id)
-        firsts.remember(batch, batch_id)
+        firsts.remember(batch_id)
 
     stream = read_stream(spark, events_path, WEB_EVENT_SCHEMA, max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{out}/_checkpoint", max_batches)
@@ -146,7 +162,7 @@ def _counted_rows_job(
             batch_id,
         )
         counted_store.write(counted(flagged.where(~F.col("_late") & ~F.col("_bad"))), batch_id)
-        firsts.remember(batch, batch_id)
+        firsts.remember(batch_id)
         this_batch = counted_store.read().where(F.col("batch_id") == batch_id)
         touched = [r[0] for r in this_batch.select("day").distinct().collect()]
         if not touched:
@@ -292,7 +308,7 @@ def stream_visitor_funnel_state(
             return
         late, bad = late_or_bad_clock()
         step_rows.write(visitor_step_rows(new.where(F.col("event_type").isNotNull() & ~late & ~bad)), batch_id)
-        firsts.remember(batch, batch_id)
+        firsts.remember(batch_id)
 
     stream = read_stream(spark, events_path, WEB_EVENT_SCHEMA, max_files_per_trigger)
     run_until_caught_up(stream, reduce_batch, f"{out}/_checkpoint_steps", max_batches)
