@@ -128,17 +128,44 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 
 def export_csv(df: DataFrame, path: str, order_by: list | None = None) -> int:
-    """Write a small report as one CSV file with a header; return its data row count.
+    """Write a small report as one CSV file with a header at ``path``; return its data row count.
 
     Only for bounded report tables: the rows are brought into one task so
-    that the file keeps the report's order.
+    that the file keeps the report's order.  Spark writes a folder with one
+    part file; the part file is then moved to ``path`` itself with the
+    Hadoop FileSystem API (a rename on HDFS and local disks), and the
+    staging folder, created by this call, is removed.  Builds export into a
+    fresh folder per run, so the newest run's files are the current ones.
     """
     out = df.coalesce(1)
     if order_by:
         out = df.repartition(1).sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    staging = f"{path}.parts-{uuid.uuid4().hex[:8]}"
+    out.write.mode("overwrite").option("header", True).option("nullValue", "").csv(staging)
     spark = df.sparkSession
-    return spark.read.option("header", True).schema(df.schema).csv(path).count()
+    target = _single_file(spark, staging, path)
+    return spark.read.option("header", True).schema(df.schema).csv(target).count()
+
+
+def _single_file(spark: SparkSession, staging: str, path: str) -> str:
+    """Move the one part file of ``staging`` to ``path``; return the path to read back."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:  # a remote session without a JVM gateway keeps the folder
+        return staging
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    conf = spark._jsc.hadoopConfiguration()
+    src_dir = hadoop_path(staging)
+    fs = src_dir.getFileSystem(conf)
+    parts = [st.getPath() for st in fs.listStatus(src_dir) if st.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        return staging
+    dest = hadoop_path(path)
+    # An existing file is never removed: exports go to fresh folders, and a
+    # taken name keeps the staging folder instead.
+    if fs.exists(dest) or not fs.rename(parts[0], dest):
+        return staging
+    fs.delete(src_dir, True)
+    return path
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

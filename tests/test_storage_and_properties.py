@@ -39,13 +39,14 @@ def test_gold_csv_files_have_header_order_and_counts(spark, sf001):
     build = MedallionBuild(spark, sf001, tempfile.mkdtemp(prefix="export-"))
     counts = {r["table_name"]: r["n_rows"] for r in build.export_gold_csv().collect()}
     for name, n in counts.items():
-        files = glob.glob(os.path.join(build.csv_dir, f"{name}.csv", "part-*.csv"))
-        assert len(files) == 1
+        files = glob.glob(os.path.join(build.csv_dir, f"{name}*"))
+        assert files == [os.path.join(build.csv_dir, f"{name}.csv")]
+        assert os.path.isfile(files[0])
         with open(files[0], newline="") as fh:
             rows = list(csv.reader(fh))
         assert rows[0] == build.gold()[name].columns
         assert len(rows) - 1 == n == build.gold()[name].count()
-    with open(glob.glob(os.path.join(build.csv_dir, "gold_dropoff_analysis.csv", "part-*.csv"))[0]) as fh:
+    with open(os.path.join(build.csv_dir, "gold_dropoff_analysis.csv")) as fh:
         dropped = [int(r["visitors_dropped"]) for r in csv.DictReader(fh)]
     assert dropped == sorted(dropped, reverse=True)
 
