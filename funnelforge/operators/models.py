@@ -97,13 +97,13 @@ def evaluate_propensity(scored: DataFrame) -> dict[str, float]:
 
 
 def save_propensity(model: PipelineModel, metrics: dict, path: str, features=PROPENSITY_FEATURES) -> None:
-    """Store the fitted pipeline and a one-row table with its feature list and metrics."""
-    model.write().overwrite().save(f"{path}/model")
+    """Store the fitted pipeline and a one-row table with its feature list and metrics in a new ``path``."""
+    model.write().save(f"{path}/model")
     info = SparkSession.getActiveSession().createDataFrame(
         [(json.dumps(list(features)), json.dumps(metrics), PROPENSITY_CUTOFF.isoformat())],
         "features string, metrics string, train_before string",
     )
-    info.coalesce(1).write.mode("overwrite").json(f"{path}/model_info")
+    info.coalesce(1).write.mode("errorifexists").json(f"{path}/model_info")
 
 
 # ---------------------------------------------------------------------------

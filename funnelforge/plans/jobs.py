@@ -28,7 +28,7 @@ from funnelforge.sources.io import (
     read_funnel_records,
     read_funnel_updates,
     read_web_events,
-    replace_table,
+    write_table,
 )
 
 log = logging.getLogger("funnelforge")
@@ -190,13 +190,13 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = new_run_dir(spark, "star_schema_build")
     dims, fact = star_schema(silver_view(spark, data_dir))
-    stored = replace_table(dims, f"{out}/dimension_rows")
+    stored = write_table(dims, f"{out}/dimension_rows")
     for name, _ in STAR_DIMENSIONS:
-        replace_table(
+        write_table(
             stored.where(F.col("dimension") == name).select(F.col("dim_key").alias(f"{name}_key"), "value", "n_visitors"),
             f"{out}/dim_{name}",
         )
-    replace_table(fact, f"{out}/fact_visitor_funnel")
+    write_table(fact, f"{out}/fact_visitor_funnel")
     return stored
 
 
@@ -251,10 +251,10 @@ def funnel_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     from funnelforge.operators import quality
 
     out = new_run_dir(spark, "funnel_record_quarantine")
-    checked = replace_table(quality.quarantine_reasons(raw_funnel(spark, data_dir)), f"{out}/checked_records")
+    checked = write_table(quality.quarantine_reasons(raw_funnel(spark, data_dir)), f"{out}/checked_records")
     bad = checked.where(F.col("reason").isNotNull())
-    replace_table(bad, f"{out}/quarantine")
-    replace_table(sv.silver_funnel(checked.where(F.col("reason").isNull()).drop("reason")), f"{out}/silver_funnel_valid")
+    write_table(bad, f"{out}/quarantine")
+    write_table(sv.silver_funnel(checked.where(F.col("reason").isNull()).drop("reason")), f"{out}/silver_funnel_valid")
     for row in quality.reason_counts(bad).collect():
         log.info("quarantined %d rows: %s", row["n_rows"], row["reason"])
     return checked.select("event_id", "visitor_id", "reason")
@@ -269,19 +269,19 @@ def funnel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_visitor_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "funnel_visitor_dedup")
     kept = sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))
-    stored = replace_table(kept, f"{out}/silver_funnel_dedup")
+    stored = write_table(kept, f"{out}/silver_funnel_dedup")
     return stored.select("visitor_id", "event_id", "n_records", "funnel_stage", "dropped_at")
 
 
 def silver_upsert_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "silver_upsert_from_updates")
     merged = sv.silver_upsert(raw_funnel(spark, data_dir), raw_updates(spark, data_dir))
-    return replace_table(merged, f"{out}/silver_funnel_current")
+    return write_table(merged, f"{out}/silver_funnel_current")
 
 
 def visitor_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "visitor_history_scd2")
-    return replace_table(sv.visitor_history(raw_updates(spark, data_dir)), f"{out}/visitor_history")
+    return write_table(sv.visitor_history(raw_updates(spark, data_dir)), f"{out}/visitor_history")
 
 
 # ---------------------------------------------------------------------------
@@ -339,7 +339,7 @@ def assign_arms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "web_events_dedup")
-    return replace_table(ev.dedup_web_events(raw_web_events(spark, data_dir)), f"{out}/web_events_dedup")
+    return write_table(ev.dedup_web_events(raw_web_events(spark, data_dir)), f"{out}/web_events_dedup")
 
 
 def funnel_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +358,7 @@ def experiment_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     event log twice.
     """
     out = new_run_dir(spark, "experiment_from_events")
-    visitors = replace_table(ev.visitor_funnels(raw_web_events(spark, data_dir)), f"{out}/visitor_funnels")
+    visitors = write_table(ev.visitor_funnels(raw_web_events(spark, data_dir)), f"{out}/visitor_funnels")
     arms = ab.assign_arms(ab.enrol_sample(visitors.select("visitor_id")))
     outcomes = arms.join(visitors.select("visitor_id", "converted_paid"), "visitor_id")
     return ab.ab_test_results(outcomes, outcome=F.col("converted_paid"))
@@ -391,9 +391,9 @@ def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame
     from funnelforge.operators import models
 
     out = new_run_dir(spark, "conversion_propensity_model")
-    frame = replace_table(models.propensity_frame(sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))), f"{out}/features")
+    frame = write_table(models.propensity_frame(sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))), f"{out}/features")
     model = models.train_propensity(frame)
-    scored = replace_table(models.score_propensity(model, frame), f"{out}/scores")
+    scored = write_table(models.score_propensity(model, frame), f"{out}/scores")
     metrics = models.evaluate_propensity(scored)
     models.save_propensity(model, metrics, out)
     log.info("propensity model: %s", metrics)

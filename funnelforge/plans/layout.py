@@ -16,7 +16,7 @@ def with_landing_partitions(silver: DataFrame) -> DataFrame:
 
 
 def write_partitioned_silver(silver: DataFrame, path: str, num_partitions: int | None = None) -> None:
-    """Write silver partitioned by partner, landing year and landing month, replacing earlier data.
+    """Write silver to a new ``path``, partitioned by partner, landing year and landing month.
 
     Rows are range-partitioned on the partition columns plus the visitor id
     first: a partner with half the traffic is split over many tasks by the
@@ -26,7 +26,7 @@ def write_partitioned_silver(silver: DataFrame, path: str, num_partitions: int |
     spark = silver.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = with_landing_partitions(silver).repartitionByRange(n, *PARTITION_COLUMNS, "visitor_id")
-    laid_out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    laid_out.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def read_partitioned_silver(spark: SparkSession, path: str, silver_schema: T.StructType) -> DataFrame:

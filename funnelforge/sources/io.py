@@ -118,9 +118,13 @@ def input_path(data_dir: str, table: str) -> str:
 # ---------------------------------------------------------------------------
 
 
-def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing what was there; return the stored table."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path``; return the stored table.
+
+    The path must not exist: tables are replaced by publishing a new run
+    folder (see :class:`LayerStore`), never by deleting earlier files.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -141,7 +145,7 @@ def export_csv(df: DataFrame, path: str, order_by: list | None = None) -> int:
     if order_by:
         out = df.repartition(1).sortWithinPartitions(*order_by)
     staging = f"{path}.parts-{uuid.uuid4().hex[:8]}"
-    out.write.mode("overwrite").option("header", True).option("nullValue", "").csv(staging)
+    out.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(staging)
     spark = df.sparkSession
     target = _single_file(spark, staging, path)
     return spark.read.option("header", True).schema(df.schema).csv(target).count()
@@ -202,7 +206,7 @@ class LayerStore:
         return f"{self.root}/runs/{run_id or self.run_id}/{name}"
 
     def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        stored = replace_table(df, self.path(name), partition_by)
+        stored = write_table(df, self.path(name), partition_by)
         log.info("stored %s for run %s", name, self.run_id)
         return stored
 
@@ -211,7 +215,7 @@ class LayerStore:
 
     def commit(self) -> None:
         marker = self.spark.createDataFrame([(self.run_id, utc_stamp())], "run_id string, committed_at string")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/{self.run_id}")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{self.run_id}")
 
     def latest_run(self) -> str | None:
         """Newest committed run id, or None before the first commit."""

@@ -365,10 +365,11 @@ def stream_ab_running_stats(
     """Running arm sizes and conversion per (test, arm), refreshed after every batch.
 
     The streaming aggregation keeps one state row per (test, arm), a key
-    space bounded by the experiments run, so complete output mode is cheap;
-    each batch replaces the stored result table.
+    space bounded by the experiments run, so complete output mode is cheap.
+    Each batch appends the full table as its own version; the result is the
+    latest version.
     """
-    result_path = f"{out}/ab_running_stats"
+    results = BatchTable(spark, f"{out}/ab_running_stats")
     stream = read_stream(spark, enrolments_path, AB_TEXT_SCHEMA, max_files_per_trigger)
     stats = stream.groupBy("test_name", "variant").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_visitors"),
@@ -376,12 +377,16 @@ def stream_ab_running_stats(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("conversion_rate", pct("n_converted", "n_visitors", 2)).write.mode("overwrite").parquet(
-            result_path
-        )
+        results.write(batch.withColumn("conversion_rate", pct("n_converted", "n_visitors", 2)), batch_id)
 
     run_until_caught_up(stats, handle, f"{out}/_checkpoint", max_batches, output_mode="complete")
-    return spark.read.parquet(result_path)
+    stored = results.read()
+    if stored is None:
+        return spark.createDataFrame(
+            [], "test_name string, variant string, n_visitors bigint, n_converted bigint, conversion_rate double"
+        )
+    latest = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
 
 def stream_funnel_updates_merge(
