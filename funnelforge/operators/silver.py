@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelforge.functions.exprs import days_between, parse_date, parse_flag
+from funnelforge.functions.exprs import days_between, parse_date, parse_flag, utc_day
 from funnelforge.spec import DEFAULT_FUNNEL, FUNNEL_RECORD_COLUMNS, FunnelSpec
 
 
@@ -195,25 +195,43 @@ def silver_upsert(current: DataFrame, updates: DataFrame, spec: FunnelSpec = DEF
 def visitor_history(updates: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
     """Validity-dated history (type 2) of every visitor's extracted versions.
 
-    Per (visitor, extracted_at) the greatest version by text values survives;
-    ``valid_to`` is the visitor's next later extract.  The window runs over
-    one row per distinct extract time, already reduced by a partial
-    aggregation, so a visitor's raw repeats never reach it.
+    Per (visitor, extracted_at) the greatest version by text values survives
+    (a partial aggregation, so repeats never meet); ``valid_to`` is the
+    visitor's next later extract.  The next extract is found in two levels
+    so that a visitor with a huge number of extracts is not sorted in one
+    task: a window within each (visitor, extract day) gives the next extract
+    of the same day, and a window over one row per (visitor, day), bounded
+    by the calendar, gives the first extract of the visitor's next day for
+    each day's last version.
     """
     rec = F.struct(*[F.col(c) for c in FUNNEL_RECORD_COLUMNS])
-    versions = updates.groupBy("visitor_id", "extracted_at").agg(F.max(rec).alias("r"))
-    w = Window.partitionBy("visitor_id").orderBy("extracted_at")
-    flags = versions.select(
+    versions = (
+        updates.groupBy("visitor_id", "extracted_at")
+        .agg(F.max(rec).alias("r"))
+        .withColumn("_day", utc_day("extracted_at"))
+    )
+    same_day = Window.partitionBy("visitor_id", "_day").orderBy("extracted_at")
+    within = versions.withColumn("_next_same_day", F.lead("extracted_at").over(same_day))
+    days = versions.groupBy("visitor_id", "_day").agg(F.min("extracted_at").alias("_first"))
+    following = days.select(
         "visitor_id",
-        "extracted_at",
+        "_day",
+        F.lead("_first").over(Window.partitionBy("visitor_id").orderBy("_day")).alias("_next_day_first"),
+    )
+    linked = within.join(following, ["visitor_id", "_day"])
+    valid_to = F.coalesce("_next_same_day", "_next_day_first")
+    flags = linked.select(
+        "visitor_id",
+        F.col("extracted_at").alias("valid_from"),
+        valid_to.alias("valid_to"),
         F.col("r.event_id").alias("event_id"),
         *[parse_flag(F.col(f"r.{s.flag}")).alias(s.flag) for s in spec.steps],
     )
     return flags.select(
         "visitor_id",
-        F.col("extracted_at").alias("valid_from"),
-        F.lead("extracted_at").over(w).alias("valid_to"),
-        F.lead("extracted_at").over(w).isNull().alias("is_current"),
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         "event_id",
         funnel_stage(spec).alias("funnel_stage"),
     )

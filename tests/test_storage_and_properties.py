@@ -166,3 +166,29 @@ def test_dropoff_shares_sum_to_one_hundred(spark, odd):
     d = funnel.dropoff_analysis(jobs.silver_view(spark, odd))
     for r in d.groupBy("dropped_at").agg(F.sum("pct_of_stage_dropoffs").alias("s")).collect():
         assert abs(r["s"] - 100.0) < 0.01 * 50
+
+
+def test_scd2_links_versions_of_a_hot_visitor_across_days(spark):
+    import datetime as dt
+
+    from funnelforge.spec import FUNNEL_UPDATE_SCHEMA
+
+    # Made-up extracts: one visitor with 300 versions over 25 days (several a
+    # day, one repeated), and a quiet visitor with two.
+    base = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    stamps = sorted({base + dt.timedelta(hours=2 * i + (i % 3)) for i in range(300)})
+
+    def row(visitor, n, ts):
+        return (f"EVT{n:07d}", visitor, "P", "web", "US", "mobile", "2025-03-01", "True", "True", "2025-03-02",
+                "False", None, "False", None, "True", "False", "False", ts)
+
+    rows = [row("VISHOT", i, ts) for i, ts in enumerate(stamps)] + [row("VISHOT", 0, stamps[0])]
+    rows += [row("VISQUIET", 9000, base), row("VISQUIET", 9001, base + dt.timedelta(days=40))]
+    history = sv.visitor_history(spark.createDataFrame(rows, FUNNEL_UPDATE_SCHEMA))
+    got = {(r["visitor_id"], r["valid_from"].replace(tzinfo=None)): r["valid_to"] for r in history.collect()}
+    assert len(got) == len(stamps) + 2
+    naive = [s.replace(tzinfo=None) for s in stamps]
+    for a, b in zip(naive, naive[1:] + [None]):
+        to = got[("VISHOT", a)]
+        assert (to.replace(tzinfo=None) if to else None) == b
+    assert got[("VISQUIET", base.replace(tzinfo=None))].replace(tzinfo=None) == (base + dt.timedelta(days=40)).replace(tzinfo=None)
