@@ -106,6 +106,7 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every layer, then count the stored tables."""
     b = build(spark, data_dir, "layer_row_counts")
     b.full_refresh(export=False)
     return b.row_counts()
