@@ -255,3 +255,41 @@ UNION ALL SELECT 'bronze_ab_tests', CAST(COUNT(*) AS BIGINT) FROM ab_tests
 UNION ALL SELECT 'silver_funnel', CAST(COUNT(*) AS BIGINT) FROM funnel_events
 UNION ALL SELECT * FROM ({GOLD_TABLE_ROW_COUNTS_SQL})
 """
+
+
+INSIGHT_SUMMARY_SQL = f"""
+WITH {SILVER_CTE},
+overview AS ({waterfall_select('channel, partner_id')}),
+times AS ({timing_select('channel')}),
+enrolments AS (SELECT *, {flag_sql('converted')} AS converted_flag FROM ab_tests),
+ab AS (
+    SELECT test_name, ROUND(treatment_conv_rate - control_conv_rate, 2) AS lift_pp FROM (
+        SELECT test_name,
+               MAX(CASE WHEN variant = 'control' THEN conversion_rate END) AS control_conv_rate,
+               MAX(CASE WHEN variant = 'treatment' THEN conversion_rate END) AS treatment_conv_rate
+        FROM (SELECT test_name, variant, ROUND(100.0 * SUM(CAST(converted_flag AS INT)) / COUNT(*), 2) AS conversion_rate
+              FROM enrolments GROUP BY test_name, variant)
+        GROUP BY test_name)),
+speed AS (
+    SELECT max(avg_days_full_journey) FILTER (WHERE channel = 'referral') AS days_a,
+           max(avg_days_full_journey) FILTER (WHERE channel = 'paid_social') AS days_b FROM times),
+findings AS (
+    (SELECT 'best_channel' AS insight, channel AS subject, ROUND(AVG(pct_overall_conversion), 2) AS value
+     FROM overview GROUP BY channel ORDER BY value DESC NULLS LAST, channel ASC NULLS LAST LIMIT 1)
+    UNION ALL
+    (SELECT 'biggest_dropoff', dropped_at, CAST(COUNT(*) AS DOUBLE) AS n FROM silver WHERE dropped_at IS NOT NULL
+     GROUP BY dropped_at ORDER BY n DESC, dropped_at ASC LIMIT 1)
+    UNION ALL
+    (SELECT 'best_ab_test', test_name, lift_pp FROM ab ORDER BY lift_pp DESC NULLS LAST, test_name ASC LIMIT 1)
+    UNION ALL
+    (SELECT 'best_device', device, {_pct('SUM(CAST(converted_paid AS INT))', 'COUNT(*)')} AS r FROM silver
+     GROUP BY device ORDER BY r DESC NULLS LAST, device ASC NULLS LAST LIMIT 1)
+    UNION ALL
+    (SELECT 'best_channel_device', channel || ' x ' || device, {_pct('SUM(CAST(converted_paid AS INT))', 'COUNT(*)')} AS r
+     FROM silver GROUP BY channel, device ORDER BY r DESC NULLS LAST, channel ASC NULLS LAST, device ASC NULLS LAST LIMIT 1)
+    UNION ALL
+    (SELECT 'faster_channel', CASE WHEN days_a < days_b THEN 'referral' ELSE 'paid_social' END,
+            CASE WHEN days_a < days_b THEN days_a ELSE days_b END
+     FROM speed WHERE days_a IS NOT NULL AND days_b IS NOT NULL))
+SELECT insight, subject, CAST(value AS DOUBLE) AS value FROM findings
+"""

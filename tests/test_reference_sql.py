@@ -36,6 +36,7 @@ CASES = {
     "best_device": (jobs.best_device, funnel_sql.BEST_DEVICE_SQL),
     "best_channel_device": (jobs.best_channel_device, funnel_sql.BEST_CHANNEL_DEVICE_SQL),
     "compare_journey_speed": (jobs.compare_journey_speed, funnel_sql.COMPARE_JOURNEY_SPEED_SQL),
+    "insight_summary": (jobs.insight_summary, funnel_sql.INSIGHT_SUMMARY_SQL),
     "funnel_record_quarantine": (jobs.funnel_record_quarantine, silver_sql.FUNNEL_RECORD_QUARANTINE_SQL),
     "funnel_quality_report": (jobs.funnel_quality_report, silver_sql.FUNNEL_QUALITY_REPORT_SQL),
     "funnel_visitor_dedup": (jobs.funnel_visitor_dedup, silver_sql.FUNNEL_VISITOR_DEDUP_SQL),

@@ -73,6 +73,13 @@ def test_bronze_keeps_rows_and_values(spark, odd):
     assert {r[0] for r in bronze.select("_ingested_at").distinct().collect()} == {"2025-03-01T12:00:00"}
 
 
+def test_bronze_enrolments_keep_rows_and_values(spark, odd):
+    bronze = jobs.bronze_ab_ingest(spark, odd)
+    assert_same_rows(bronze.drop("_ingested_at"), duck(odd).execute("SELECT * FROM ab_tests").fetchall())
+    stamps = [r[0] for r in bronze.select("_ingested_at").distinct().collect()]
+    assert len(stamps) == 1 and len(stamps[0]) == 19 and stamps[0][10] == "T"
+
+
 def test_silver_build_matches_reference_rows(spark, odd):
     from funnelforge.operators.silver_sql import SILVER_FUNNEL_ROWS_SQL
 
