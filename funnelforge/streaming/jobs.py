@@ -26,15 +26,14 @@ from pyspark.sql import types as T
 from funnelforge.functions.exprs import parse_flag, pct, seconds_between, utc_day, utc_hour_start
 from funnelforge.operators import events as ev
 from funnelforge.operators import silver as sv
-from funnelforge.sources.io import input_path, new_run_dir, read_funnel_records
-from funnelforge.spec import AB_TEXT_SCHEMA, FUNNEL_RECORD_COLUMNS, FUNNEL_TEXT_SCHEMA, FUNNEL_UPDATE_SCHEMA, WEB_EVENT_COLUMNS, WEB_EVENT_SCHEMA
+from funnelforge.sources.io import input_path, new_run_dir
+from funnelforge.spec import AB_TEXT_SCHEMA, FUNNEL_TEXT_SCHEMA, FUNNEL_UPDATE_SCHEMA, WEB_EVENT_COLUMNS, WEB_EVENT_SCHEMA
 from funnelforge.streaming.tables import BatchTable, read_stream, run_until_caught_up
 
 
 REDELIVERY_WINDOW = timedelta(hours=2)
 LATE_AFTER_SECONDS = 48 * 3600  # received more than two days after it happened
 CLOCK_AHEAD_SECONDS = 5 * 60  # happened "after" it was received: a wrong device clock
-VISITOR_BUCKETS = 64
 
 
 # ---------------------------------------------------------------------------
@@ -240,10 +239,6 @@ def stream_step_counts_daily(
 # ---------------------------------------------------------------------------
 
 
-def _bucket(col: str = "visitor_id"):
-    return F.pmod(F.xxhash64(col), F.lit(VISITOR_BUCKETS)).cast("int")
-
-
 VISITOR_STEP_ROW_SCHEMA = T.StructType(
     [
         T.StructField("visitor_id", T.StringType()),
@@ -399,37 +394,29 @@ def stream_funnel_updates_merge(
 ) -> DataFrame:
     """Merge arriving partner extracts into silver by visitor, batch by batch.
 
-    Versions of each batch are stored by visitor bucket; the visitors a
-    batch touches are re-derived from all their versions (the initial
-    records plus every stored extract) with the same ordering as the batch
-    upsert, so an older extract arriving late can never win, and a replayed
-    or reordered batch changes nothing.
+    The initial records and the extracts are two file streams feeding the
+    batch upsert's own plan: a grouped maximum per visitor over (extract
+    time, record text).  Spark's state store keeps each visitor's newest
+    version, so a batch reads and updates only the visitors it carries; the
+    maximum does not depend on arrival order, so an older extract arriving
+    late never wins and a replayed batch changes nothing.  Each batch
+    appends the changed visitors' silver rows as their newest version.
     """
-    base = read_funnel_records(spark, funnel_path)
-    versions = BatchTable(spark, f"{out}/record_versions", ("bucket",))
+    base = read_stream(spark, funnel_path, FUNNEL_TEXT_SCHEMA, max_files_per_trigger)
+    updates = read_stream(spark, updates_path, FUNNEL_UPDATE_SCHEMA, max_files_per_trigger)
+    merged_stream = sv.silver_upsert(base, updates)
     merged = BatchTable(spark, f"{out}/silver_current")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        versions.write(batch.select(*FUNNEL_RECORD_COLUMNS, "extracted_at").withColumn("bucket", _bucket()), batch_id)
-        this_batch = versions.read().where(F.col("batch_id") == batch_id)
-        touched_buckets = [r[0] for r in this_batch.select("bucket").distinct().collect()]
-        if not touched_buckets:
-            return
-        touched = this_batch.select("visitor_id").distinct()
-        stored = versions.read().where(F.col("bucket").isin(touched_buckets)).join(touched, "visitor_id", "left_semi")
-        initial = base.join(touched, "visitor_id", "left_semi")
-        upserted = sv.silver_upsert(initial, stored.select(*FUNNEL_RECORD_COLUMNS, "extracted_at"))
-        merged.write(upserted, batch_id)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        merged.write(changed, batch_id)
 
-    stream = read_stream(spark, updates_path, FUNNEL_UPDATE_SCHEMA, max_files_per_trigger)
-    run_until_caught_up(stream, handle, f"{out}/_checkpoint", max_batches)
-    untouched = sv.silver_upsert(base, spark.createDataFrame([], FUNNEL_UPDATE_SCHEMA))
+    run_until_caught_up(merged_stream, handle, f"{out}/_checkpoint", max_batches, output_mode="update")
     current = merged.current(["visitor_id"])
     if current is None:
-        return untouched
-    columns = untouched.columns
-    current = current.select(*columns)
-    return untouched.join(current.select("visitor_id"), "visitor_id", "left_anti").unionByName(current)
+        return spark.createDataFrame([], sv.silver_upsert(
+            spark.createDataFrame([], FUNNEL_TEXT_SCHEMA), spark.createDataFrame([], FUNNEL_UPDATE_SCHEMA)
+        ).schema)
+    return current.select(*[c for c in current.columns if c != "batch_id"])
 
 
 def bronze_incremental_append(
