@@ -121,30 +121,55 @@ def stream_events_to_bronze(
 # ---------------------------------------------------------------------------
 
 
-def _counted_rows_job(
+# Watermark delay of the counting streams: the 48-hour lateness allowance,
+# one day because a daily key carries the start of its day, and a margin.
+# Counted rows arrive in collector order and are never over 48 hours late,
+# so no counted row ever falls behind this watermark.
+COUNT_WATERMARK = "4 days"
+
+
+def _count_deltas(rows: DataFrame, keys: list[str], time_col: str, unique: str, table: BatchTable, checkpoint: str) -> None:
+    """Per window key, count distinct ``unique`` values incrementally.
+
+    A watermarked ``dropDuplicates`` keeps each (window, key, value) once in
+    Spark's state store, evicted once the watermark passes its window; each
+    batch appends how many new values every key gained.  Rows read twice
+    (a replayed upstream batch) are dropped as duplicates.
+    """
+    firsts = rows.withWatermark(time_col, COUNT_WATERMARK).dropDuplicates([time_col, *keys, unique])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n")), batch_id)
+
+    run_until_caught_up(firsts, handle, checkpoint)
+
+
+def _windowed_counts_job(
     spark: SparkSession,
     events_path: str,
     out: str,
     select_counted,
     keys: list[str],
-    aggregate,
+    time_col: str,
+    n_rows: str,
+    n_visitors: str,
     max_files_per_trigger: int | None,
     max_batches: int | None,
 ) -> DataFrame:
     """Shared plan of the windowed count jobs.
 
-    Per batch: first deliveries -> late and bad-clock rows to a side table ->
-    counted rows appended, partitioned by day -> the days this batch touched
-    are re-aggregated from all their counted rows and appended as the new
-    version of those windows.  The current result takes each window's
-    latest version, so distinct counts stay exact across batches.
+    Stage 1 (per batch of deliveries): first deliveries -> late and
+    bad-clock rows to a side table -> counted rows appended.  Stage 2: two
+    streams over the counted rows count distinct events and distinct
+    visitors per window key as deltas (see :func:`_count_deltas`).  The
+    result sums the deltas; every batch touches only its own rows and the
+    state of the keys they carry.
     """
     firsts = FirstDeliveries(spark, out)
-    # Only the counted rows are read back by day; the side table and the
-    # per-batch window versions are small and stay unpartitioned.
     side = BatchTable(spark, f"{out}/late_or_bad_clock")
-    counted_store = BatchTable(spark, f"{out}/counted_rows", ("day",))
-    results = BatchTable(spark, f"{out}/results")
+    counted_store = BatchTable(spark, f"{out}/counted_rows")
+    event_deltas = BatchTable(spark, f"{out}/event_count_deltas")
+    visitor_deltas = BatchTable(spark, f"{out}/visitor_count_deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = firsts.reduce(batch, batch_id)
@@ -162,16 +187,27 @@ def _counted_rows_job(
         )
         counted_store.write(counted(flagged.where(~F.col("_late") & ~F.col("_bad"))), batch_id)
         firsts.remember(batch_id)
-        this_batch = counted_store.read().where(F.col("batch_id") == batch_id)
-        touched = [r[0] for r in this_batch.select("day").distinct().collect()]
-        if not touched:
-            return
-        rows = counted_store.read().where(F.col("day").isin(touched))
-        results.write(aggregate(rows), batch_id)
 
     stream = read_stream(spark, events_path, WEB_EVENT_SCHEMA, max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{out}/_checkpoint", max_batches)
-    return results.current(keys)
+    if not counted_store.exists():
+        return None
+    schema = spark.read.parquet(counted_store.path).schema
+    rows = spark.readStream.schema(schema).parquet(counted_store.path)
+    _count_deltas(rows, keys, time_col, "event_id", event_deltas, f"{out}/_checkpoint_events")
+    _count_deltas(
+        rows.where(F.col("visitor_id").isNotNull()), keys, time_col, "visitor_id", visitor_deltas,
+        f"{out}/_checkpoint_visitors",
+    )
+    events = event_deltas.read().groupBy(*keys).agg(F.sum("n").cast("bigint").alias(n_rows))
+    stored_visitors = visitor_deltas.read()
+    if stored_visitors is None:
+        return events.withColumn(n_visitors, F.lit(0).cast("bigint"))
+    visitors = stored_visitors.groupBy(*keys).agg(F.sum("n").cast("bigint").alias(n_visitors))
+    joined = events.join(visitors, [events[k].eqNullSafe(visitors[k]) for k in keys], "left")
+    return joined.select(
+        *[events[k] for k in keys], n_rows, F.coalesce(visitors[n_visitors], F.lit(0)).cast("bigint").alias(n_visitors)
+    )
 
 
 def stream_landing_counts_hourly(
@@ -183,22 +219,13 @@ def stream_landing_counts_hourly(
         landings = firsts.where(ev.event_kind() == F.lit("landing"))
 
         def counted(rows: DataFrame) -> DataFrame:
-            start = utc_hour_start("event_ts")
-            return rows.select(
-                start.alias("window_start"), "channel", "visitor_id", "event_id", utc_day("event_ts").alias("day")
-            )
+            return rows.select(utc_hour_start("event_ts").alias("window_start"), "channel", "visitor_id", "event_id")
 
         return landings, counted
 
-    def aggregate(rows: DataFrame) -> DataFrame:
-        # ``day`` is a function of window_start, so grouping by it adds no groups.
-        return rows.groupBy("window_start", "channel", "day").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_landings"),
-            F.count_distinct("visitor_id").cast("bigint").alias("n_visitors"),
-        )
-
-    current = _counted_rows_job(
-        spark, events_path, out, select_counted, ["window_start", "channel"], aggregate, max_files_per_trigger, max_batches
+    current = _windowed_counts_job(
+        spark, events_path, out, select_counted, ["window_start", "channel"], "window_start",
+        "n_landings", "n_visitors", max_files_per_trigger, max_batches,
     )
     if current is None:
         return spark.createDataFrame([], "window_start timestamp, channel string, n_landings bigint, n_visitors bigint")
@@ -214,20 +241,20 @@ def stream_step_counts_daily(
         typed = firsts.where(F.col("event_type").isNotNull())
 
         def counted(rows: DataFrame) -> DataFrame:
+            day = utc_day("event_ts")
             return rows.select(
-                utc_day("event_ts").alias("day"), ev.event_kind().alias("event_type"), "visitor_id", "event_id"
+                day.alias("day"),
+                F.timestamp_seconds(F.unix_date(day).cast("long") * F.lit(86_400)).alias("day_start"),
+                ev.event_kind().alias("event_type"),
+                "visitor_id",
+                "event_id",
             )
 
         return typed, counted
 
-    def aggregate(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "event_type").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_events"),
-            F.count_distinct("visitor_id").cast("bigint").alias("n_visitors"),
-        )
-
-    current = _counted_rows_job(
-        spark, events_path, out, select_counted, ["day", "event_type"], aggregate, max_files_per_trigger, max_batches
+    current = _windowed_counts_job(
+        spark, events_path, out, select_counted, ["day", "event_type"], "day_start",
+        "n_events", "n_visitors", max_files_per_trigger, max_batches,
     )
     if current is None:
         return spark.createDataFrame([], "day date, event_type string, n_events bigint, n_visitors bigint")
