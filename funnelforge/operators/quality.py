@@ -71,7 +71,7 @@ def column_profile(raw: DataFrame, columns=FUNNEL_RECORD_COLUMNS) -> DataFrame:
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
     long = raw.select(pairs.alias("p")).select("p.column_name", "p.value")
     distinct = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    blank = F.col("value").isNotNull() & (F.trim("value") == "")
+    blank = F.col("value").isNotNull() & F.col("value").rlike(r"^\s*$")
     filled = F.col("value").isNotNull() & ~blank
     date_bad = F.col("column_name").isin(*FUNNEL_DATE_COLUMNS) & filled & parse_date("value").isNull()
     flag_bad = F.col("column_name").isin(*FUNNEL_FLAG_COLUMNS) & filled & ~is_valid_flag_text("value")

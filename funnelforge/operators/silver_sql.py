@@ -172,10 +172,10 @@ FROM t
 
 def _profile_part(c: str, kind: str) -> str:
     if kind == "date":
-        invalid = f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}) <> '' AND ({date_sql(c)}) IS NULL)"
+        invalid = f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '\\s*') AND ({date_sql(c)}) IS NULL)"
     elif kind == "flag":
         invalid = (
-            f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}) <> '' AND "
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '\\s*') AND "
             f"lower({c}) NOT IN ('true','t','1','yes','false','f','0','no'))"
         )
     else:
@@ -183,7 +183,7 @@ def _profile_part(c: str, kind: str) -> str:
     return (
         f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, "
         f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_null, "
-        f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}) = '') AS BIGINT) AS n_empty, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_full_match({c}, '\\s*')) AS BIGINT) AS n_empty, "
         f"CAST({invalid} AS BIGINT) AS n_invalid, CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct "
         f"FROM funnel_events"
     )
