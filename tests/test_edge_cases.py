@@ -207,3 +207,45 @@ def test_published_overview_and_best_channel(spark):
     best = insights.best_channel(overview).first()
     assert (best.channel, best.avg_conv) == ("referral", 21.25)
     assert overview.count() == 15
+
+
+# ---------------------------------------------------------------------------
+# Ranking rules of the findings
+# ---------------------------------------------------------------------------
+
+
+def test_best_channel_ties_go_to_smallest_text_and_null_channel_last(spark):
+    # Made-up overview rows: three channels with the same mean rate.
+    overview = spark.createDataFrame(
+        [(None, "P", 30.0), ("b_channel", "P", 30.0), ("a_channel", "P", 20.0), ("a_channel", "Q", 40.0), ("c", "P", None)],
+        "channel string, partner_id string, pct_overall_conversion double",
+    )
+    best = insights.best_channel(overview).collect()
+    assert [(r.channel, r.avg_conv) for r in best] == [("a_channel", 30.0)]
+
+
+def test_null_metric_ranks_last_and_empty_gives_no_row(spark):
+    results = spark.createDataFrame(
+        [("t1", None, 1.0, 1.0), ("t2", -3.0, 1.0, 4.0)],
+        "test_name string, lift_pp double, treatment_conv_rate double, control_conv_rate double",
+    )
+    assert insights.best_ab_test(results).first().test_name == "t2"
+    assert insights.best_ab_test(results.limit(0)).count() == 0
+
+
+def test_pair_ties_break_on_channel_then_device(spark):
+    # Made-up silver rows: three pairs convert at 100 %; "app" sorts first.
+    silver = spark.createDataFrame(
+        [("web", "mobile", True), ("web", "desktop", True), ("app", None, True), ("app", "tablet", False)],
+        "channel string, device string, converted_paid boolean",
+    )
+    best = insights.best_channel_device(silver).first()
+    assert (best.channel, best.device, best.conv_rate) == ("app", None, 100.0)
+
+
+def test_speed_comparison_tie_names_the_second_channel(spark):
+    times = spark.createDataFrame([("referral", 23.8), ("paid_social", 23.8)], "channel string, avg_days_full_journey double")
+    row = insights.compare_speed(times).first()
+    assert (row.faster, row.is_tie) == ("paid_social", True)
+    missing = insights.compare_speed(times.where("channel = 'referral'")).first()
+    assert (missing.days_b, missing.faster, missing.is_tie) == (None, None, None)
