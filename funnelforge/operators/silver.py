@@ -109,8 +109,9 @@ def record_number(event_id: str | Column = "event_id") -> Column:
 def latest_record_per_visitor(raw: DataFrame) -> DataFrame:
     """Per visitor: the record with the highest record number, and the visitor's row count.
 
-    A grouped ``max_by`` aggregates partially on the map side, so a visitor
-    with very many records never concentrates raw rows in one task.
+    A grouped maximum over a struct led by the record number aggregates
+    partially on the map side, so a visitor with very many records never
+    concentrates raw rows in one task.
     """
     rec = F.struct(*[F.col(c) for c in FUNNEL_RECORD_COLUMNS])
     order = F.struct(record_number("event_id").alias("n"), F.col("event_id"), rec.alias("r"))
@@ -158,13 +159,10 @@ def upsert_latest(current: DataFrame, updates: DataFrame, spec: FunnelSpec = DEF
     independent of arrival order and of repeats, so reapplying updates
     changes nothing.
     """
-    base = current.select(*FUNNEL_RECORD_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"))
-    if "extracted_at" not in current.columns:
-        versions = base.unionByName(updates.select(*FUNNEL_RECORD_COLUMNS, "extracted_at"))
-    else:
-        versions = current.select(*FUNNEL_RECORD_COLUMNS, "extracted_at").unionByName(
-            updates.select(*FUNNEL_RECORD_COLUMNS, "extracted_at")
-        )
+    stamp = F.col("extracted_at") if "extracted_at" in current.columns else F.lit(None).cast("timestamp")
+    versions = current.select(*FUNNEL_RECORD_COLUMNS, stamp.alias("extracted_at")).unionByName(
+        updates.select(*FUNNEL_RECORD_COLUMNS, "extracted_at")
+    )
     best = versions.groupBy("visitor_id").agg(
         F.max(F.struct(_version_order("extracted_at").alias("o"), F.col("extracted_at"))).alias("w")
     )
