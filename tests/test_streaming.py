@@ -95,3 +95,22 @@ def test_bronze_append_keeps_every_row_once(spark, odd, odd_inputs):
     assert 1 <= len(stamps) <= 3
     assert all(len(r[0]) == 19 and r[0][10] == "T" for r in stamps)
     assert got.where(F.col("_ingested_at").isNull()).count() == 0
+
+
+def test_late_and_bad_clock_landings_go_to_the_side_table(spark, odd, odd_inputs):
+    scratch = tempfile.mkdtemp(prefix="side-table-")
+    sj.stream_landing_counts_hourly(spark, odd_inputs["web_events"], scratch, max_files_per_trigger=2)
+    side = spark.read.parquet(f"{scratch}/late_or_bad_clock")
+    got = side.select("event_id", "reason")
+    want = duck(odd).execute(
+        f"""
+        WITH d AS ({ssql.STREAM_EVENTS_TO_BRONZE_SQL})
+        SELECT event_id,
+               CASE WHEN epoch_us(event_ts) - epoch_us(received_ts) > 300000000 THEN 'bad_clock' ELSE 'late' END
+        FROM d
+        WHERE lower(event_type) = 'landing'
+          AND (epoch_us(received_ts) - epoch_us(event_ts) > 172800000000
+               OR epoch_us(event_ts) - epoch_us(received_ts) > 300000000)
+        """
+    ).fetchall()
+    assert_same_rows(got, want)
