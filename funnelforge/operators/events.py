@@ -197,6 +197,20 @@ def approx_daily_visitors(events: DataFrame, lg_config_k: int = 14) -> DataFrame
     )
 
 
+def visitors_per_period(daily_sketches: DataFrame, unit: str = "week") -> DataFrame:
+    """Estimated distinct visitors per period and partner, by merging stored daily sketches.
+
+    ``unit`` is a ``date_trunc`` unit ('week', 'month', ...).  Only the small
+    sketches are read and unioned; the events are not scanned again.
+    """
+    period = F.to_date(F.date_trunc(unit, F.col("day").cast("timestamp")))
+    return (
+        daily_sketches.groupBy(period.alias("period_start"), "partner_id")
+        .agg(F.hll_union_agg("visitor_sketch").alias("visitor_sketch"))
+        .select("period_start", "partner_id", F.hll_sketch_estimate("visitor_sketch").cast("bigint").alias("approx_visitors"))
+    )
+
+
 def late_arrival_profile(events: DataFrame) -> DataFrame:
     """Per event day: events, those over 1 h and 2 days late, and the largest delay in hours.
 

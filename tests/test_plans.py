@@ -52,3 +52,11 @@ def test_large_input_settings():
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     small = large_input_conf(10 * 1024**2, cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_command_line_lists_every_job():
+    from funnelforge.__main__ import available_jobs
+
+    registry = available_jobs()
+    assert {"gold_funnel_overview", "medallion_full_refresh", "events_to_bronze_job", "ab_power_analysis"} <= set(registry)
+    assert len(registry) == 65

@@ -199,3 +199,20 @@ def test_scd2_links_versions_of_a_hot_visitor_across_days(spark):
         to = got[("VISHOT", a)]
         assert (to.replace(tzinfo=None) if to else None) == b
     assert got[("VISQUIET", base.replace(tzinfo=None))].replace(tzinfo=None) == (base + dt.timedelta(days=40)).replace(tzinfo=None)
+
+
+def test_weekly_visitors_from_daily_sketches(spark, sf001):
+    from funnelforge.operators.events import daily_visitor_sketches, visitors_per_period
+    from funnelforge.functions.exprs import utc_day
+
+    events = jobs.raw_web_events(spark, sf001)
+    weekly = {(r[0], r[1]): r[2] for r in visitors_per_period(daily_visitor_sketches(events)).collect()}
+    exact = (
+        events.where(F.col("visitor_id").isNotNull())
+        .groupBy(F.to_date(F.date_trunc("week", utc_day("event_ts").cast("timestamp"))).alias("w"), "partner_id")
+        .agg(F.count_distinct("visitor_id").alias("n"))
+        .collect()
+    )
+    assert len(weekly) == len(exact)
+    for r in exact:
+        assert abs(weekly[(r["w"], r["partner_id"])] - r["n"]) <= 0.05 * r["n"]
