@@ -231,8 +231,13 @@ def compare_journey_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six findings from one build: gold tables are stored once and read by the findings."""
-    b = build(spark, data_dir, "insight_summary")
+    """The six findings from one build.
+
+    The gold tables are stored once and read by the findings; silver stays a
+    lazy view of the raw records, so each silver-based finding scans only
+    the few raw columns it needs instead of the build writing all of silver.
+    """
+    b = build(spark, data_dir, "insight_summary", store_inputs=False)
     gold = b.gold()
     return insights.insight_summary(
         gold["gold_funnel_overview"], b.silver(), gold["gold_ab_test_results"], gold["gold_time_to_convert"]
