@@ -39,18 +39,22 @@ log = logging.getLogger("funnelforge")
 
 
 def raw_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw visitor records of a data folder (text columns)."""
     return read_funnel_records(spark, input_path(data_dir, "funnel_events"))
 
 
 def raw_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw experiment enrolments of a data folder (text columns)."""
     return read_enrolments(spark, input_path(data_dir, "ab_tests"))
 
 
 def raw_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later partner extracts of visitor records, with their extract time."""
     return read_funnel_updates(spark, input_path(data_dir, "funnel_updates"))
 
 
 def raw_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw click-stream deliveries of a data folder."""
     return read_web_events(spark, input_path(data_dir, "web_events"))
 
 
@@ -60,6 +64,7 @@ def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build(spark: SparkSession, data_dir: str, job: str, store_inputs: bool = True) -> MedallionBuild:
+    """A medallion build writing into a fresh run folder for ``job``."""
     return MedallionBuild(spark, data_dir, new_run_dir(spark, job), store_inputs=store_inputs)
 
 
@@ -69,39 +74,48 @@ def build(spark: SparkSession, data_dir: str, job: str, store_inputs: bool = Tru
 
 
 def bronze_funnel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stamp and store the raw visitor records as bronze; report the row count."""
     return build(spark, data_dir, "bronze_funnel_ingest").bronze_funnel()
 
 
 def bronze_ab_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stamp and store the raw enrolments as bronze; report the row count."""
     return build(spark, data_dir, "bronze_ab_ingest").bronze_ab()
 
 
 def silver_funnel_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store typed, enriched silver rows; report the row count and the nesting check."""
     return build(spark, data_dir, "silver_funnel_build").silver()
 
 
 def gold_funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the channel x partner funnel waterfall, best overall rate first."""
     return funnel.order_overview(build(spark, data_dir, "gold_funnel_overview", store_inputs=False).gold_funnel_overview())
 
 
 def gold_dropoff_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store visitors lost per exit, channel and device with their share of the exit."""
     return funnel.order_dropoff(build(spark, data_dir, "gold_dropoff_analysis", store_inputs=False).gold_dropoff_analysis())
 
 
 def gold_time_to_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store mean and exact median days between steps per channel, fastest first."""
     return funnel.order_time_to_convert(build(spark, data_dir, "gold_time_to_convert", store_inputs=False).gold_time_to_convert())
 
 
 def gold_ab_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store arm sizes, rates, lifts and the sample-size flag per experiment."""
     return ab.order_ab_results(build(spark, data_dir, "gold_ab_test_results", store_inputs=False).gold_ab_test_results())
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the four gold tables and export each as one CSV file; return row counts."""
     b = build(spark, data_dir, "gold_csv_export")
     return b.export_gold_csv()
 
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild bronze, silver and gold, export gold as CSV, publish; return row counts."""
     return build(spark, data_dir, "medallion_full_refresh").full_refresh(export=True)
 
 
@@ -113,6 +127,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver partitioned by partner and landing year and month; return rows per partition."""
     from funnelforge.plans.layout import read_partitioned_silver, write_partitioned_silver
 
     path = new_run_dir(spark, "silver_partitioned_write") + "/silver_funnel"
@@ -130,58 +145,72 @@ def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integrity_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that started a trial without signing up."""
     return sv.integrity_violation_rows(silver_view(spark, data_dir))
 
 
 def funnel_stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each partner's visitors per deepest stage reached."""
     return funnel.funnel_stage_distribution(silver_view(spark, data_dir))
 
 
 def funnel_overview_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel waterfall by country and device."""
     return funnel.funnel_overview(silver_view(spark, data_dir), by=("country", "device"))
 
 
 def normalised_funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel waterfall after folding spelling variants of channel and partner."""
     return funnel.funnel_overview(funnel.normalise_dimensions(silver_view(spark, data_dir)))
 
 
 def dropoff_with_slice_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-off with the whole channel x device slice's conversion rate."""
     return funnel.dropoff_analysis(silver_view(spark, data_dir), slice_rate="whole_slice")
 
 
 def monthly_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts and conversion per landing-month cohort and channel."""
     return funnel.monthly_cohort_funnel(silver_view(spark, data_dir))
 
 
 def daily_funnel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily landings and payers with a trailing seven-day conversion rate."""
     return funnel.daily_funnel_trend(silver_view(spark, data_dir))
 
 
 def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, payers, conversion, median journey and conversion rank per partner."""
     return funnel.partner_scorecard(silver_view(spark, data_dir))
 
 
 def time_to_convert_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between steps by partner and device."""
     return funnel.time_to_convert(silver_view(spark, data_dir), by=("partner_id", "device"))
 
 
 def signup_uplift_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra signups and payers per channel if visit-to-signup rose by 5 points."""
     return funnel.signup_uplift_what_if(funnel.funnel_overview(silver_view(spark, data_dir)))
 
 
 def approx_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of trial-to-paid days per channel."""
     return funnel.approx_gap_percentiles(silver_view(spark, data_dir))
 
 
 def segment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled visit-to-paid rate per partner and country."""
     return funnel.segment_conversion(silver_view(spark, data_dir))
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-channel counts and rates with half-to-even rounding, a cross-check of the overview."""
     return funnel.channel_summary(silver_view(spark, data_dir))
 
 
 def funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-input funnel counts and rates with half-to-even rounding."""
     return funnel.funnel_totals(silver_view(spark, data_dir))
 
 
@@ -207,26 +236,32 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel with the highest mean of its partners' overall rates."""
     return insights.best_channel(funnel.funnel_overview(silver_view(spark, data_dir)))
 
 
 def biggest_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exit that loses the most visitors."""
     return insights.biggest_dropoff(silver_view(spark, data_dir))
 
 
 def best_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Experiment with the largest absolute lift."""
     return insights.best_ab_test(ab.ab_test_results(raw_enrolments(spark, data_dir)))
 
 
 def best_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device with the highest pooled visit-to-paid rate."""
     return insights.best_device(silver_view(spark, data_dir))
 
 
 def best_channel_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel x device pair with the highest pooled visit-to-paid rate."""
     return insights.best_channel_device(silver_view(spark, data_dir))
 
 
 def compare_journey_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean full journey of referral and paid social, and the faster one."""
     return insights.compare_speed(funnel.time_to_convert(silver_view(spark, data_dir)))
 
 
@@ -267,12 +302,14 @@ def funnel_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks, unparseable and distinct values per raw column."""
     from funnelforge.operators.quality import column_profile
 
     return column_profile(raw_funnel(spark, data_dir))
 
 
 def funnel_visitor_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one silver row per visitor, from the most recently issued record."""
     out = new_run_dir(spark, "funnel_visitor_dedup")
     kept = sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))
     stored = write_table(kept, f"{out}/silver_funnel_dedup")
@@ -280,12 +317,14 @@ def funnel_visitor_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_upsert_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver with every visitor's newest version after merging later extracts."""
     out = new_run_dir(spark, "silver_upsert_from_updates")
     merged = sv.silver_upsert(raw_funnel(spark, data_dir), raw_updates(spark, data_dir))
     return write_table(merged, f"{out}/silver_funnel_current")
 
 
 def visitor_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the validity-dated history of every visitor's extracted versions."""
     out = new_run_dir(spark, "visitor_history_scd2")
     return write_table(sv.visitor_history(raw_updates(spark, data_dir)), f"{out}/visitor_history")
 
@@ -296,14 +335,17 @@ def visitor_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_results_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Experiment results after folding spellings, counting repeats once and dropping two-arm visitors."""
     return ab.ab_test_results(ab.clean_enrolments(raw_enrolments(spark, data_dir)))
 
 
 def ab_assignment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors recorded in more than one arm of the same experiment."""
     return ab.assignment_conflicts(raw_enrolments(spark, data_dir))
 
 
 def ab_outcome_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enrolment with the visitor's paid outcome from the funnel records."""
     return ab.attach_outcome(raw_enrolments(spark, data_dir), silver_view(spark, data_dir))
 
 
@@ -315,6 +357,7 @@ def ab_results_funnel_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_significance_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-proportion z-test per experiment."""
     return ab.significance_test(raw_enrolments(spark, data_dir))
 
 
@@ -327,14 +370,17 @@ def ab_results_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_power_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum detectable lift per experiment for the arm sizes reached."""
     return ab.power_analysis(raw_enrolments(spark, data_dir))
 
 
 def enrol_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly floor(0.3 x N) visitors chosen by a salted hash."""
     return ab.enrol_sample(raw_funnel(spark, data_dir).select("visitor_id"))
 
 
 def assign_arms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One experiment and one arm per enrolled visitor by salted hashes."""
     return ab.assign_arms(ab.enrol_sample(raw_funnel(spark, data_dir).select("visitor_id")))
 
 
@@ -344,15 +390,18 @@ def assign_arms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the click-stream with each event's first delivery only."""
     out = new_run_dir(spark, "web_events_dedup")
     return write_table(ev.dedup_web_events(raw_web_events(spark, data_dir)), f"{out}/web_events_dedup")
 
 
 def funnel_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One funnel record per landed visitor, built from the click-stream."""
     return ev.visitor_funnels(raw_web_events(spark, data_dir))
 
 
 def event_funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel x partner funnel waterfall built from the click-stream."""
     return funnel.funnel_overview(ev.visitor_funnels(raw_web_events(spark, data_dir)))
 
 
@@ -376,14 +425,17 @@ def campaign_funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct visitors and events per UTC day and partner."""
     return ev.daily_active_visitors(raw_web_events(spark, data_dir))
 
 
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct visitors per UTC day and partner."""
     return ev.approx_daily_visitors(raw_web_events(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late events reach the collector, per event day."""
     return ev.late_arrival_profile(raw_web_events(spark, data_dir))
 
 
@@ -407,6 +459,7 @@ def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def paid_conversion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected new payers per channel and day for the four weeks after the last landing."""
     from funnelforge.operators import models
 
     visitors = sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))
