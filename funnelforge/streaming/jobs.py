@@ -485,34 +485,41 @@ def bronze_incremental_append(
 
 
 def _job_out(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run of a streaming job."""
     return new_run_dir(spark, name)
 
 
 def events_to_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the click-stream as first deliveries in an append-only bronze table."""
     return stream_events_to_bronze(spark, input_path(data_dir, "web_events"), _job_out(spark, "stream_events_to_bronze"))
 
 
 def landing_counts_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly landings and visitors per channel from the click-stream stream."""
     return stream_landing_counts_hourly(
         spark, input_path(data_dir, "web_events"), _job_out(spark, "stream_landing_counts_hourly")
     )
 
 
 def step_counts_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events and visitors per event type from the click-stream stream."""
     return stream_step_counts_daily(spark, input_path(data_dir, "web_events"), _job_out(spark, "stream_step_counts_daily"))
 
 
 def visitor_funnel_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor funnel records kept current from the click-stream stream."""
     return stream_visitor_funnel_state(
         spark, input_path(data_dir, "web_events"), _job_out(spark, "stream_visitor_funnel_state")
     )
 
 
 def ab_running_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running arm sizes and conversion from the enrolment stream."""
     return stream_ab_running_stats(spark, input_path(data_dir, "ab_tests"), _job_out(spark, "stream_ab_running_stats"))
 
 
 def funnel_updates_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver kept current from streamed partner extracts."""
     return stream_funnel_updates_merge(
         spark,
         input_path(data_dir, "funnel_events"),
@@ -522,6 +529,7 @@ def funnel_updates_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_incremental_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append arriving visitor record files to bronze, each exactly once."""
     return bronze_incremental_append(
         spark, input_path(data_dir, "funnel_events"), _job_out(spark, "bronze_incremental_append")
     )
