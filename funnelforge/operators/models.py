@@ -96,10 +96,19 @@ def evaluate_propensity(scored: DataFrame) -> dict[str, float]:
     return {"auc": float(auc), "mean_p_paid": float(row["mean_p"] or 0.0), "paid_share": float(row["share"] or 0.0), "n_scored": int(row["n"])}
 
 
-def save_propensity(model: PipelineModel, metrics: dict, path: str, features=PROPENSITY_FEATURES) -> None:
-    """Store the fitted pipeline and a one-row table with its feature list and metrics in a new ``path``."""
+def store_propensity_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Store the fitted pipeline at a new ``path`` and return the stored copy.
+
+    Scoring uses the stored copy: it is what later scoring jobs load, and
+    it carries no training summary (which holds a reference to the session).
+    """
     model.write().save(f"{path}/model")
-    info = SparkSession.getActiveSession().createDataFrame(
+    return PipelineModel.load(f"{path}/model")
+
+
+def store_model_info(spark: SparkSession, metrics: dict, path: str, features=PROPENSITY_FEATURES) -> None:
+    """Store a one-row table with the model's feature list, cut-off and evaluation metrics."""
+    info = spark.createDataFrame(
         [(json.dumps(list(features)), json.dumps(metrics), PROPENSITY_CUTOFF.isoformat())],
         "features string, metrics string, train_before string",
     )

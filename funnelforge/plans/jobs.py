@@ -450,10 +450,10 @@ def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame
 
     out = new_run_dir(spark, "conversion_propensity_model")
     frame = write_table(models.propensity_frame(sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))), f"{out}/features")
-    model = models.train_propensity(frame)
+    model = models.store_propensity_model(models.train_propensity(frame), out)
     scored = write_table(models.score_propensity(model, frame), f"{out}/scores")
     metrics = models.evaluate_propensity(scored)
-    models.save_propensity(model, metrics, out)
+    models.store_model_info(spark, metrics, out)
     log.info("propensity model: %s", metrics)
     return scored
 
