@@ -10,6 +10,8 @@ window closest to capacity, and the plan repeats them as often as they last.
 
 from __future__ import annotations
 
+import functools
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,10 +25,15 @@ from pyspark.sql import functions as F
 from funnelforge.llm.tables import store
 
 #: Words a worker remembers with their token ids; the memory starts anew beyond this.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 #: Remainders are numbered in groups of about this many.
 GROUP_PIECES = 100_000
 
+#: A full stop or comma between a letter and a space, which tokenizers split off.
+CLOSING = re.compile(rb"(?<=[a-z])([.,])(?= )")
+#: Makes all bytes but ASCII letters, digits and spaces a full stop, to find texts where more than a letter precedes one.
+ALIKE = bytes(c if c == 32 or c < 128 and chr(c).isalnum() else 46 for c in range(256))
+
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -90,44 +97,102 @@ def plan_windows(histogram: dict[int, int], window: int) -> list[Slots]:
     return slots
 
 
+class WordEncoder:
+    """Token ids of texts, as 4-byte little-endian strings, from remembered ids of their words.
+
+    For tokenizers that lower-case their input, treat text between white
+    space on its own, split letters from other characters, and mark the last
+    token of each run by a suffix.
+    """
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer
+
+        self.encoder = Tokenizer.from_str(tokenizer)
+        suffix = self.encoder.model.end_of_word_suffix
+        vocabulary = self.encoder.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
+        self.known: dict[bytes, bytes] = {}
+
+    @staticmethod
+    def split(text: str) -> list[bytes]:
+        """Parts of the text that the tokenizer treats alike wherever they stand."""
+        data = text.encode("utf-8", "replace").replace(b"\n", b" ")
+        if b"<|" in data:  # special tokens count only as they are written
+            return data.split(b" ")
+        data = data.lower()
+        if b".. " in data.translate(ALIKE):
+            data = CLOSING.sub(rb" \1", data)
+        else:
+            data = data.replace(b". ", b" . ").replace(b", ", b" , ")
+        return data.split(b" ")
+
+    def learn(self, parts: set[bytes]) -> None:
+        words, others = [], []
+        for part in parts:
+            word = part.decode()
+            (words if word.isalpha() else others).append(word)
+        for i in range(0, len(words), 20_000):
+            # Letters make one run each, so many words can be encoded in one go and told apart by their last tokens.
+            some = words[i : i + 20_000]
+            ids = np.array(self.encoder.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(some):
+                others += some
+                continue
+            data, start = ids.tobytes(), 0
+            for word, end in zip(some, (4 * ends).tolist(), strict=True):
+                self.known[word.encode()] = data[start:end]
+                start = end
+        for i in range(0, len(others), 10_000):
+            some = others[i : i + 10_000]
+            for word, found in zip(some, self.encoder.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[word.encode()] = np.array(found.ids, "<u4").tobytes()
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        split = [self.split(t) for t in texts]
+        found = [list(map(self.known.get, parts)) for parts in split]
+        new = {part for parts, ids in zip(split, found, strict=True) if None in ids for part, i in zip(parts, ids, strict=True) if i is None}
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+        self.learn(new)
+        for parts, ids in zip(split, found, strict=True):
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                ids[at] = self.known[parts[at]]
+        return [b"".join(ids) for ids in found]
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that it goes on with the words it knows."""
+    return WordEncoder(tokenizer)
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFrame:
     """``doc_id, start, length, ids_crc32, doc_tokens`` for every piece of every document.
 
-    ``tokenizer`` is the JSON text of a tokenizer that treats text between
-    white space on its own, so each distinct word is encoded once and
-    remembered.  ``end_id`` closes each document.
+    ``tokenizer`` is the JSON text of a tokenizer that :class:`WordEncoder`
+    can follow.  ``end_id`` closes each document.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(tokenizer)
-        known: dict[str, bytes] = {}
+        encode, end = _encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [(t.as_py() or "").replace("\n", " ").split(" ") for t in part.column("text")]
-                new = list({w for words in texts for w in words if w not in known})
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known.clear()
-                    new = list({w for words in texts for w in words})
-                for i in range(0, len(new), 10_000):
-                    some = new[i : i + 10_000]
-                    for w, e in zip(some, encoder.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                        known[w] = np.array(e.ids, dtype="<u4").tobytes()
                 rows: list[tuple] = []
-                source: list[int] = []
-                end = np.array([end_id], dtype="<u4").tobytes()
-                for row, words in enumerate(texts):
-                    ids = b"".join([*map(known.__getitem__, words), end])
+                for row, ids in enumerate(encode([t or "" for t in part.column("text").to_pylist()])):
+                    ids += end
                     n = len(ids) // 4
                     for start in range(0, n, window):
                         piece = ids[4 * start : 4 * (start + window)]
-                        rows.append((start, len(piece) // 4, zlib.crc32(piece), n))
-                        source.append(row)
-                columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.int64())] * 4
+                        rows.append((row, start, len(piece) // 4, zlib.crc32(piece), n))
+                source, *columns = (pa.array([r[i] for r in rows], pa.int64()) for i in range(5))
                 names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(source, pa.int64())), *columns], names)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(source), *columns], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, {PIECES}")

@@ -81,7 +81,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     starts = F.transform(F.filter(windows_col, has_twin), lambda x: x["i"])
     covered = F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2)))))
-    stop_words = F.array(*[F.lit(w) for w in dict.fromkeys(STOP_WORDS.split())])
+    stop_words = sorted(set(STOP_WORDS.split()))
     measures = {
         "n_words": n,
         "word_chars": F.length(F.translate(t, SEPARATORS, "")),
@@ -89,7 +89,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": F.size(lines_col),
         "n_dup_lines": F.size(lines_col) - F.size(F.array_distinct(lines_col)),
         "n_repeat_words": F.when(n >= 3, covered).otherwise(0),
-        "n_stop_words": F.size(F.filter(words_col, lambda w: F.array_contains(stop_words, F.lower(w)))),
+        "n_stop_words": F.size(F.filter(words_col, lambda w: F.lower(w).isin(stop_words))),
         "n_ellipsis_lines": F.size(F.filter(lines_col, lambda x: F.rtrim(x).endswith("...") | F.rtrim(x).endswith("…"))),
     }
     struct = F.struct(*[v.cast("long").alias(k) for k, v in measures.items()])
