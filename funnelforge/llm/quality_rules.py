@@ -132,4 +132,6 @@ def apply_rules(
         failed.alias("failed_rules"),
         (~base_failed & (F.size(failed) == 0)).alias("kept"),
     )
+    # Always true, but not to the optimizer: else it would copy all of the above into a filter on the verdict, again and again.
+    verdict = F.when(F.spark_partition_id() >= 0, verdict)
     return text_measures(docs, text).withColumn(into, verdict).drop(_PREFIX + "measures")
