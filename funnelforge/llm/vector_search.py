@@ -9,8 +9,6 @@ times query length) and left out when that bound is below the bar.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
