@@ -115,5 +115,5 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
 
 def trimmed_or_null(c: str | Column) -> Column:
     """Trim surrounding white space; empty text becomes NULL."""
-    t = F.trim(col_of(c))
+    t = F.trim(col_of(c), F.lit(" \t\n\x0b\x0c\r\u00a0"))
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)

@@ -8,8 +8,6 @@ formulation from the window plan Spark runs.
 
 from __future__ import annotations
 
-from funnelforge.operators.experiments_sql import arms_select, enrol_select, lift_select
-from funnelforge.operators.funnel_sql import waterfall_select
 
 WEB_EVENTS_DEDUP_SQL = """
 SELECT event_id, visitor_id, event_type, event_ts, received_ts, partner_id, channel, device, country,
@@ -59,18 +57,6 @@ visitors AS (
 
 FUNNEL_FROM_EVENTS_SQL = f"WITH {FUNNEL_FROM_EVENTS_CTE} SELECT * EXCLUDE (utm_campaign) FROM visitors"
 
-CAMPAIGN_FUNNEL_OVERVIEW_SQL = f"WITH {FUNNEL_FROM_EVENTS_CTE} {waterfall_select('channel, utm_campaign', 'visitors')}"
-
-EVENT_FUNNEL_OVERVIEW_SQL = f"WITH {FUNNEL_FROM_EVENTS_CTE} {waterfall_select('channel, partner_id', 'visitors')}"
-
-EXPERIMENT_FROM_EVENTS_SQL = f"""
-WITH {FUNNEL_FROM_EVENTS_CTE},
-enrolled AS ({enrol_select('visitors')}),
-arms AS ({arms_select('enrolled')}),
-outcomes AS (SELECT a.test_name, a.variant, v.converted_paid AS converted_flag
-             FROM arms a JOIN visitors v USING (visitor_id))
-{lift_select('outcomes')}
-"""
 
 DAILY_ACTIVE_VISITORS_SQL = f"""
 SELECT {_UTC_DAY} AS day, partner_id,

@@ -126,7 +126,7 @@ def paid_conversion_forecast(
     """Expected new payers per channel and day for the ``horizon_days`` after the last landing day.
 
     * delay distribution: share of a channel's visitors who pay k days after
-      landing, from cohorts old enough (``mature_after_days``) to be complete;
+      landing (or before it, where a feed dates the payment so), from cohorts old enough (``mature_after_days``) to be complete;
     * landings: observed daily landings, and for future days the channel's
       mean daily landings over the last ``recent_days``;
     * forecast(d) = sum over landing days l of landings(l) x share(d - l).
@@ -135,7 +135,8 @@ def paid_conversion_forecast(
     join involves a few thousand rows however many visitors there are.
     ``actual_new_paid`` gives the payers already observed on each day.
     """
-    v = visitors.select(F.col(by).alias("channel"), "landing_date", "paid_date", "converted_paid").where(
+    # Wrapped, so that visitors without a channel join and group like those of any other.
+    v = visitors.select(F.struct(F.col(by).alias("name")).alias("channel"), "landing_date", "paid_date", "converted_paid").where(
         F.col("landing_date").isNotNull()
     )
     as_of = v.agg(F.max("landing_date").alias("as_of"))
@@ -145,7 +146,6 @@ def paid_conversion_forecast(
     delays = (
         mature.where(F.col("converted_paid") & F.col("paid_date").isNotNull())
         .select("channel", F.datediff("paid_date", "landing_date").alias("delay"))
-        .where(F.col("delay") >= 0)
         .groupBy("channel", "delay")
         .agg(F.count(F.lit(1)).alias("n_paid"))
         .join(cohort, "channel")
@@ -188,7 +188,7 @@ def paid_conversion_forecast(
         .agg(F.count(F.lit(1)).cast("bigint").alias("actual_new_paid"))
     )
     return expected.join(actual, ["channel", "forecast_date"], "left").select(
-        "channel",
+        F.col("channel.name").alias("channel"),
         "forecast_date",
         "expected_new_paid",
         "from_landed_visitors",

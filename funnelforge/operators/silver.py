@@ -101,9 +101,9 @@ def integrity_violation_rows(silver: DataFrame) -> DataFrame:
 
 
 def record_number(event_id: str | Column = "event_id") -> Column:
-    """Numeric part of a record id such as EVT0001234 (ids of any length)."""
+    """Numeric part of a record id such as EVT0001234; NULL for an id that ends in no number."""
     c = F.col(event_id) if isinstance(event_id, str) else event_id
-    return F.regexp_extract(c, r"(\d+)$", 1).cast("decimal(38,0)")
+    return F.regexp_extract(c, r"(\d+)$", 1).try_cast("decimal(38,0)")
 
 
 def latest_record_per_visitor(raw: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from funnelforge.operators.star import star_schema
 from funnelforge.plans.medallion import MedallionBuild
 from funnelforge.sources.io import (
     input_path,
+    job_dir,
     new_run_dir,
     read_enrolments,
     read_funnel_records,
@@ -64,8 +65,16 @@ def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build(spark: SparkSession, data_dir: str, job: str, store_inputs: bool = True) -> MedallionBuild:
-    """A medallion build writing into a fresh run folder for ``job``."""
-    return MedallionBuild(spark, data_dir, new_run_dir(spark, job), store_inputs=store_inputs)
+    """A medallion build writing a new run into the folder of ``job``."""
+    return MedallionBuild(spark, data_dir, job_dir(spark, job), store_inputs=store_inputs)
+
+
+def replace_table(spark: SparkSession, data_dir: str, table: str, job: str, store_inputs: bool = True) -> DataFrame:
+    """Build ``table`` in a new run of ``job`` and make this run the current one."""
+    run = build(spark, data_dir, job, store_inputs)
+    result = getattr(run, table)()
+    run.commit()
+    return result
 
 
 # ---------------------------------------------------------------------------
@@ -75,37 +84,37 @@ def build(spark: SparkSession, data_dir: str, job: str, store_inputs: bool = Tru
 
 def bronze_funnel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp and store the raw visitor records as bronze; report the row count."""
-    return build(spark, data_dir, "bronze_funnel_ingest").bronze_funnel()
+    return replace_table(spark, data_dir, "bronze_funnel", "bronze_funnel_ingest")
 
 
 def bronze_ab_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp and store the raw enrolments as bronze; report the row count."""
-    return build(spark, data_dir, "bronze_ab_ingest").bronze_ab()
+    return replace_table(spark, data_dir, "bronze_ab", "bronze_ab_ingest")
 
 
 def silver_funnel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store typed, enriched silver rows; report the row count and the nesting check."""
-    return build(spark, data_dir, "silver_funnel_build").silver()
+    return replace_table(spark, data_dir, "silver", "silver_funnel_build")
 
 
 def gold_funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the channel x partner funnel waterfall, best overall rate first."""
-    return funnel.order_overview(build(spark, data_dir, "gold_funnel_overview", store_inputs=False).gold_funnel_overview())
+    return funnel.order_overview(replace_table(spark, data_dir, "gold_funnel_overview", "gold_funnel_overview", store_inputs=False))
 
 
 def gold_dropoff_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store visitors lost per exit, channel and device with their share of the exit."""
-    return funnel.order_dropoff(build(spark, data_dir, "gold_dropoff_analysis", store_inputs=False).gold_dropoff_analysis())
+    return funnel.order_dropoff(replace_table(spark, data_dir, "gold_dropoff_analysis", "gold_dropoff_analysis", store_inputs=False))
 
 
 def gold_time_to_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store mean and exact median days between steps per channel, fastest first."""
-    return funnel.order_time_to_convert(build(spark, data_dir, "gold_time_to_convert", store_inputs=False).gold_time_to_convert())
+    return funnel.order_time_to_convert(replace_table(spark, data_dir, "gold_time_to_convert", "gold_time_to_convert", store_inputs=False))
 
 
 def gold_ab_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store arm sizes, rates, lifts and the sample-size flag per experiment."""
-    return ab.order_ab_results(build(spark, data_dir, "gold_ab_test_results", store_inputs=False).gold_ab_test_results())
+    return ab.order_ab_results(replace_table(spark, data_dir, "gold_ab_test_results", "gold_ab_test_results", store_inputs=False))
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,19 +12,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-# Most shuffles carry partial aggregates far smaller than the input; past
-# this count the map x reduce block count costs more than it balances.
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def large_input_conf(input_bytes: int, cores: int) -> dict[str, str]:
     """Settings for a run over ``input_bytes`` of raw data on ``cores`` executor cores.
 
     The initial shuffle partition count aims at about 128 MB of input per
-    partition, capped at ``MAX_SHUFFLE_PARTITIONS`` and never fewer than
-    three waves of tasks; AQE then merges partitions that turn out small.
+    partition and never fewer than three waves of tasks; AQE then merges partitions that turn out small.
     """
-    shuffle_partitions = max(3 * cores, min(MAX_SHUFFLE_PARTITIONS, -(-input_bytes // TARGET_PARTITION_BYTES)))
+    shuffle_partitions = max(3 * cores, -(-input_bytes // TARGET_PARTITION_BYTES))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -24,6 +24,7 @@ from funnelforge.spec import AB_TEXT_SCHEMA, FUNNEL_TEXT_SCHEMA, FUNNEL_UPDATE_S
 log = logging.getLogger("funnelforge")
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STORE_CONF = "spark.funnelforge.store.dir"
 
 
 def utc_stamp() -> str:
@@ -57,6 +58,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/funnelforge/{job}/{run_id}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder where ``job`` keeps its tables and stream checkpoints.
+
+    With ``spark.funnelforge.store.dir`` set, it is the same for every run:
+    batch jobs add a run and make it the current one, and streams go on where
+    they stopped.  Without the setting every run starts in a fresh folder.
+    """
+    root = spark.conf.get(STORE_CONF, None)
+    return f"{root.rstrip('/')}/{job}" if root else new_run_dir(spark, job)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -219,15 +231,13 @@ class LayerStore:
 
     def latest_run(self) -> str | None:
         """Newest committed run id, or None before the first commit."""
-        markers = (
-            self.spark.read.option("recursiveFileLookup", "true")
-            .schema("run_id string, committed_at string")
-            .json(f"{self.root}/commits/*")
-        )
+        reader = self.spark.read.option("recursiveFileLookup", "true").schema("run_id string, committed_at string")
         try:
-            row = markers.agg(F.max("run_id")).first()
-        except AnalysisException:  # no commit folder yet
-            return None
+            row = reader.json(f"{self.root}/commits/*").agg(F.max("run_id")).first()
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":  # no commit folder yet
+                return None
+            raise
         return row[0] if row else None
 
     def read_current(self, name: str) -> DataFrame:

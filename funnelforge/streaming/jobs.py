@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from funnelforge.functions.exprs import parse_flag, pct, seconds_between, utc_day, utc_hour_start
 from funnelforge.operators import events as ev
 from funnelforge.operators import silver as sv
-from funnelforge.sources.io import input_path, new_run_dir
+from funnelforge.sources.io import input_path, job_dir
 from funnelforge.spec import AB_TEXT_SCHEMA, FUNNEL_TEXT_SCHEMA, FUNNEL_UPDATE_SCHEMA, WEB_EVENT_COLUMNS, WEB_EVENT_SCHEMA
 from funnelforge.streaming.tables import BatchTable, read_stream, run_until_caught_up
 
@@ -485,8 +485,8 @@ def bronze_incremental_append(
 
 
 def _job_out(spark: SparkSession, name: str) -> str:
-    """A fresh output folder for one run of a streaming job."""
-    return new_run_dir(spark, name)
+    """Where a streaming job keeps its checkpoint and tables."""
+    return job_dir(spark, name)
 
 
 def events_to_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:

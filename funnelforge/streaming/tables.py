@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,10 +90,13 @@ class BatchTable:
         )
 
     def exists(self) -> bool:
+        """Whether a batch has been written; storage errors are raised, never taken for an empty table."""
         try:
             self.spark.read.parquet(self.path).schema
-        except Exception:  # nothing written yet
-            return False
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
         return True
 
     def read(self, before_batch: int | None = None) -> DataFrame | None:

@@ -48,7 +48,7 @@ def test_large_input_settings():
     from funnelforge.session import large_input_conf
 
     conf = large_input_conf(100 * 1024**4, cores=8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     small = large_input_conf(10 * 1024**2, cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24

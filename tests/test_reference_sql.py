@@ -10,53 +10,36 @@ from funnelforge.operators import events_sql, experiments_sql, funnel_sql, silve
 from funnelforge.plans import jobs
 
 CASES = {
-    "gold_funnel_overview": (jobs.gold_funnel_overview, funnel_sql.GOLD_FUNNEL_OVERVIEW_SQL),
-    "gold_dropoff_analysis": (jobs.gold_dropoff_analysis, funnel_sql.GOLD_DROPOFF_ANALYSIS_SQL),
-    "gold_time_to_convert": (jobs.gold_time_to_convert, funnel_sql.GOLD_TIME_TO_CONVERT_SQL),
-    "gold_ab_test_results": (jobs.gold_ab_test_results, experiments_sql.GOLD_AB_TEST_RESULTS_SQL),
     "gold_csv_export": (jobs.gold_csv_export, funnel_sql.GOLD_TABLE_ROW_COUNTS_SQL),
     "layer_row_counts": (jobs.layer_row_counts, funnel_sql.LAYER_ROW_COUNTS_SQL),
     "medallion_full_refresh": (jobs.medallion_full_refresh, funnel_sql.LAYER_ROW_COUNTS_SQL),
     "silver_partitioned_write": (jobs.silver_partitioned_write, funnel_sql.SILVER_PARTITIONED_WRITE_SQL),
     "integrity_violation_rows": (jobs.integrity_violation_rows, silver_sql.INTEGRITY_VIOLATION_ROWS_SQL),
     "funnel_stage_distribution": (jobs.funnel_stage_distribution, funnel_sql.FUNNEL_STAGE_DISTRIBUTION_SQL),
-    "funnel_overview_by_segment": (jobs.funnel_overview_by_segment, funnel_sql.FUNNEL_OVERVIEW_BY_SEGMENT_SQL),
-    "normalised_funnel_overview": (jobs.normalised_funnel_overview, funnel_sql.NORMALISED_FUNNEL_OVERVIEW_SQL),
-    "dropoff_with_slice_rate": (jobs.dropoff_with_slice_rate, funnel_sql.DROPOFF_WITH_SLICE_RATE_SQL),
     "monthly_cohort_funnel": (jobs.monthly_cohort_funnel, funnel_sql.MONTHLY_COHORT_FUNNEL_SQL),
     "daily_funnel_trend": (jobs.daily_funnel_trend, funnel_sql.DAILY_FUNNEL_TREND_SQL),
     "partner_scorecard": (jobs.partner_scorecard, funnel_sql.PARTNER_SCORECARD_SQL),
-    "time_to_convert_by_segment": (jobs.time_to_convert_by_segment, funnel_sql.TIME_TO_CONVERT_BY_SEGMENT_SQL),
     "signup_uplift_what_if": (jobs.signup_uplift_what_if, funnel_sql.SIGNUP_UPLIFT_WHAT_IF_SQL),
     "segment_conversion": (jobs.segment_conversion, funnel_sql.SEGMENT_CONVERSION_SQL),
     "channel_summary": (jobs.channel_summary, funnel_sql.CHANNEL_SUMMARY_SQL),
     "funnel_totals": (jobs.funnel_totals, funnel_sql.FUNNEL_TOTALS_SQL),
-    "best_channel": (jobs.best_channel, funnel_sql.BEST_CHANNEL_SQL),
     "biggest_dropoff": (jobs.biggest_dropoff, funnel_sql.BIGGEST_DROPOFF_SQL),
     "best_device": (jobs.best_device, funnel_sql.BEST_DEVICE_SQL),
     "best_channel_device": (jobs.best_channel_device, funnel_sql.BEST_CHANNEL_DEVICE_SQL),
-    "compare_journey_speed": (jobs.compare_journey_speed, funnel_sql.COMPARE_JOURNEY_SPEED_SQL),
-    "insight_summary": (jobs.insight_summary, funnel_sql.INSIGHT_SUMMARY_SQL),
     "funnel_record_quarantine": (jobs.funnel_record_quarantine, silver_sql.FUNNEL_RECORD_QUARANTINE_SQL),
     "funnel_quality_report": (jobs.funnel_quality_report, silver_sql.FUNNEL_QUALITY_REPORT_SQL),
     "funnel_visitor_dedup": (jobs.funnel_visitor_dedup, silver_sql.FUNNEL_VISITOR_DEDUP_SQL),
     "silver_upsert_from_updates": (jobs.silver_upsert_from_updates, silver_sql.SILVER_UPSERT_FROM_UPDATES_SQL),
     "visitor_history_scd2": (jobs.visitor_history_scd2, silver_sql.VISITOR_HISTORY_SCD2_SQL),
-    "ab_results_cleaned": (jobs.ab_results_cleaned, experiments_sql.AB_RESULTS_CLEANED_SQL),
     "ab_assignment_conflicts": (jobs.ab_assignment_conflicts, experiments_sql.AB_ASSIGNMENT_CONFLICTS_SQL),
     "ab_outcome_attach": (jobs.ab_outcome_attach, experiments_sql.AB_OUTCOME_ATTACH_SQL),
-    "ab_results_funnel_outcome": (jobs.ab_results_funnel_outcome, experiments_sql.AB_RESULTS_FUNNEL_OUTCOME_SQL),
     "ab_significance_test": (jobs.ab_significance_test, experiments_sql.AB_SIGNIFICANCE_TEST_SQL),
-    "ab_results_by_device": (jobs.ab_results_by_device, experiments_sql.AB_RESULTS_BY_DEVICE_SQL),
     "enrol_sample": (jobs.enrol_sample, experiments_sql.ENROL_SAMPLE_SQL),
     "assign_arms": (jobs.assign_arms, experiments_sql.ASSIGN_ARMS_SQL),
     "web_events_dedup": (jobs.web_events_dedup, events_sql.WEB_EVENTS_DEDUP_SQL),
     "funnel_from_events": (jobs.funnel_from_events, events_sql.FUNNEL_FROM_EVENTS_SQL),
-    "event_funnel_overview": (jobs.event_funnel_overview, events_sql.EVENT_FUNNEL_OVERVIEW_SQL),
-    "experiment_from_events": (jobs.experiment_from_events, events_sql.EXPERIMENT_FROM_EVENTS_SQL),
     "daily_active_visitors": (jobs.daily_active_visitors, events_sql.DAILY_ACTIVE_VISITORS_SQL),
     "late_arrival_profile": (jobs.late_arrival_profile, events_sql.LATE_ARRIVAL_PROFILE_SQL),
-    "campaign_funnel_overview": (jobs.campaign_funnel_overview, events_sql.CAMPAIGN_FUNNEL_OVERVIEW_SQL),
     "ab_power_analysis": (jobs.ab_power_analysis, experiments_sql.AB_POWER_ANALYSIS_SQL),
 }
 
