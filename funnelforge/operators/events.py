@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelforge.functions.exprs import seconds_between, utc_day
+from funnelforge.functions.exprs import pct, seconds_between, utc_day
 from funnelforge.spec import WEB_EVENT_COLUMNS
 
 
@@ -231,6 +231,36 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def paid_retention_by_cohort(events: DataFrame, after_days: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Per month of the first payment: payers, and the share that has not cancelled N days after paying.
+
+    A cancellation counts from the paid day on; a later payment does not undo
+    it.  A share is NULL while the newest delivery is less than N days after
+    the cohort's last paid day.  Each visitor's events shrink to one date and
+    a set of cancel days, which the calendar bounds, before the shuffle.
+    """
+    kept = dedup_web_events(events, ("event_id", "visitor_id", "event_type", "event_ts", "received_ts"))
+    day, kind = utc_day("event_ts"), event_kind()
+    payers = (
+        kept.where(F.col("visitor_id").isNotNull() & kind.isin("payment", "cancel"))
+        .groupBy("visitor_id")
+        .agg(F.min(F.when(kind == "payment", day)).alias("paid"), F.collect_set(F.when(kind == "cancel", day)).alias("cancels"))
+        .where(F.col("paid").isNotNull())
+        .withColumn("kept_days", F.datediff(F.array_min(F.filter("cancels", lambda d: d >= F.col("paid"))), "paid"))
+    )
+    cohorts = payers.groupBy(F.trunc("paid", "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n_payers"),
+        F.max("paid").alias("last_paid"),
+        *[F.count_if(F.col("kept_days").isNull() | (F.col("kept_days") > n)).alias(f"kept_{n}") for n in after_days],
+    )
+    seen = events.agg(utc_day(F.max("received_ts")).alias("seen"))  # one row
+    share = [
+        F.when(F.date_add("last_paid", n) <= F.col("seen"), pct(f"kept_{n}", "n_payers")).alias(f"pct_retained_{n}d")
+        for n in after_days
+    ]
+    return cohorts.crossJoin(F.broadcast(seen)).select("cohort_month", "n_payers", *share)
+
+
 # Columns the visitor funnel build reads from each event.
 FUNNEL_EVENT_COLUMNS = ("event_id", "visitor_id", "event_type", "event_ts", "received_ts", "partner_id", "channel", "country", "device")
 

@@ -448,6 +448,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.late_arrival_profile(raw_web_events(spark, data_dir))
 
 
+def paid_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new payers that has not cancelled 30, 60 and 90 days after paying."""
+    return ev.paid_retention_by_cohort(raw_web_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Models
 # ---------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from funnelforge.functions.exprs import trimmed_or_null
 from funnelforge.operators import experiments as ab
+from funnelforge.operators.events import paid_retention_by_cohort
 from funnelforge.operators.models import paid_conversion_forecast
 from funnelforge.operators.silver import record_number
 from funnelforge.plans import jobs
@@ -73,3 +74,15 @@ def test_experiment_results_by_hand(spark):
     (r,) = ab.ab_test_results(ab.clean_enrolments(raw)).collect()
     # 2 of 8 against 2 of 4; the visitor in both arms, the repeated row and the row without an arm do not count.
     assert {8, 4, 25.0, 50.0, 100.0} <= set(r.asDict().values())
+
+
+def test_retention_by_hand(spark):
+    at = lambda day: dt.datetime(2025, 1, 1, 12) + dt.timedelta(day)
+    events = [("a", "Payment", 0), ("a", "cancel", 30), ("b", "payment", 5), ("b", "cancel", 4), ("b", "cancel", 36), ("b", "payment", 40)]
+    events += [("c", "payment", 9), ("d", "cancel", 3), (None, "payment", 2), ("e", "payment", 31), ("e", "cancel", 31), ("f", "landing", 75)]
+    rows = [(i, v, kind, at(day), at(day)) for i, (v, kind, day) in enumerate(events)]
+    rows.append((*rows[0][:4], at(1)))  # delivered again
+    schema = "event_id long, visitor_id string, event_type string, event_ts timestamp, received_ts timestamp"
+    got = {r["cohort_month"].month: tuple(r)[1:] for r in paid_retention_by_cohort(spark.createDataFrame(rows, schema)).collect()}
+    # January: a cancels on day 30, b on day 31, c never; day 69 is seen, day 99 is not. February: e leaves on the paid day.
+    assert got == {1: (3, 66.67, 33.33, None), 2: (1, 0.0, None, None)}
