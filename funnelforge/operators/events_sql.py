@@ -76,3 +76,17 @@ SELECT event_day, CAST(COUNT(*) AS BIGINT) AS n_events,
        max(delay) / 3600.0 AS max_delay_hours
 FROM x GROUP BY event_day
 """
+
+VISITOR_SESSIONS_SQL = f"""
+WITH ev AS (
+    SELECT *, lower(event_type) AS kind, split_part(page_path, '?', 1) AS page,
+           coalesce(event_ts - lag(event_ts) OVER w > INTERVAL 30 MINUTE, TRUE) AS opens
+    FROM ({WEB_EVENTS_DEDUP_SQL}) WHERE visitor_id IS NOT NULL
+    WINDOW w AS (PARTITION BY visitor_id ORDER BY event_ts, event_id)),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY visitor_id ORDER BY event_ts, event_id) AS session FROM ev)
+SELECT visitor_id, min(event_ts), max(event_ts), count(*), first(page ORDER BY event_ts, event_id),
+       last(page ORDER BY event_ts, event_id), first(channel ORDER BY event_ts, event_id) FILTER (WHERE kind = 'landing'),
+       coalesce(bool_or(kind = 'signup'), FALSE)
+FROM numbered GROUP BY visitor_id, session
+"""

@@ -174,7 +174,11 @@ def upsert_latest(current: DataFrame, updates: DataFrame, spec: FunnelSpec = DEF
 
 def silver_upsert(current: DataFrame, updates: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
     """Typed silver rows, one per visitor, newest version of each record."""
-    silver = silver_funnel(upsert_latest(current, updates, spec), spec, extra=("extracted_at",))
+    return current_columns(silver_funnel(upsert_latest(current, updates, spec), spec, extra=("extracted_at",)), spec)
+
+
+def current_columns(silver: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
+    """The columns that describe a visitor's current state."""
     return silver.select(
         "visitor_id",
         "event_id",
@@ -190,6 +194,50 @@ def silver_upsert(current: DataFrame, updates: DataFrame, spec: FunnelSpec = DEF
     )
 
 
+# Sorts before the time of any extract: records of the first load carry no extract time.
+_BEFORE_ALL = -(2**62)
+
+
+def _version(extracted_at: Column, record: Column) -> Column:
+    """A record version that compares by extract time, then by its text values."""
+    time = F.coalesce(F.unix_micros(extracted_at), F.lit(_BEFORE_ALL))
+    return F.struct(time.alias("t"), record.alias("record"), extracted_at.alias("extracted_at"))
+
+
+def _newest_versions(records: DataFrame) -> DataFrame:
+    """(visitor_id, version): each visitor's newest version among text records with ``extracted_at``."""
+    record = F.struct(*FUNNEL_RECORD_COLUMNS)
+    return records.groupBy("visitor_id").agg(F.max(_version(F.col("extracted_at"), record)).alias("version"))
+
+
+def _silver_of_versions(versions: DataFrame, spec: FunnelSpec) -> DataFrame:
+    texts = versions.select("version.record.*", "version.extracted_at", F.col("version.record").alias("source_record"))
+    return silver_funnel(texts, spec, extra=("extracted_at", "source_record"))
+
+
+def visitor_silver(raw: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
+    """One silver row per visitor of a first load.
+
+    ``source_record`` keeps the record's text, which decides between versions
+    of the same extract time when later extracts are merged.
+    """
+    return _silver_of_versions(_newest_versions(raw.withColumn("extracted_at", F.lit(None).cast("timestamp"))), spec)
+
+
+def merge_extracts(silver: DataFrame, updates: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
+    """Stored :func:`visitor_silver` rows with later extracts merged in by visitor.
+
+    The newest version wins, so order and repeats of the extracts do not
+    matter.  Stored rows meet at most one row per visitor; when the extracts
+    are small, Spark broadcasts them at run time and silver is not shuffled.
+    """
+    newest = _newest_versions(updates).withColumnRenamed("version", "update")
+    stored = silver.select("visitor_id", _version(F.col("extracted_at"), F.col("source_record")).alias("version"))
+    known = stored.join(newest, "visitor_id", "left").select(F.greatest("version", "update").alias("version"))
+    added = newest.join(silver.select("visitor_id"), "visitor_id", "left_anti").select(F.col("update").alias("version"))
+    return _silver_of_versions(known.unionByName(added), spec)
+
+
 def visitor_history(updates: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
     """Validity-dated history (type 2) of every visitor's extracted versions.
 

@@ -1,6 +1,6 @@
 """Ready-to-run jobs: each takes a SparkSession and the folder holding the raw
-tables (``funnel_events``, ``ab_tests``, ``funnel_updates``, ``web_events``)
-and returns the job's result as a DataFrame.
+tables (``funnel_events``, ``ab_tests``, ``funnel_updates``, ``web_events``,
+``ab_exposures``, ``charges``) and returns the job's result as a DataFrame.
 
 Jobs that store tables write them into a fresh run folder inside the
 shared folder named by ``spark.checkpoint.dir`` and return what they read
@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 
 from funnelforge.operators import events as ev
 from funnelforge.operators import experiments as ab
-from funnelforge.operators import funnel, insights
+from funnelforge.operators import exposures, funnel, insights, reconcile, revenue, sessions
 from funnelforge.operators import silver as sv
 from funnelforge.operators.star import star_schema
 from funnelforge.plans.medallion import MedallionBuild
+from funnelforge.plans.refresh import SilverRefresh
 from funnelforge.sources.io import (
     input_path,
     job_dir,
     new_run_dir,
+    read_charges,
     read_enrolments,
+    read_exposures,
     read_funnel_records,
     read_funnel_updates,
     read_web_events,
@@ -59,6 +62,16 @@ def raw_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_web_events(spark, input_path(data_dir, "web_events"))
 
 
+def raw_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged exposures of visitors to experiments."""
+    return read_exposures(spark, input_path(data_dir, "ab_exposures"))
+
+
+def raw_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings of the billing system."""
+    return read_charges(spark, input_path(data_dir, "charges"))
+
+
 def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows computed on the fly from the raw records (not stored)."""
     return sv.silver_funnel(raw_funnel(spark, data_dir))
@@ -326,10 +339,32 @@ def funnel_visitor_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_upsert_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver with every visitor's newest version after merging later extracts."""
-    out = new_run_dir(spark, "silver_upsert_from_updates")
-    merged = sv.silver_upsert(raw_funnel(spark, data_dir), raw_updates(spark, data_dir))
-    return write_table(merged, f"{out}/silver_funnel_current")
+    """Merge later extracts into the stored silver: every visitor's newest version."""
+    refresh = SilverRefresh(spark, raw_funnel(spark, data_dir), "silver_upsert_from_updates")
+    merged = refresh.merge(raw_updates(spark, data_dir))
+    refresh.commit()
+    return sv.current_columns(merged)
+
+
+def medallion_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge later extracts into stored silver, renew gold from it, and return what changed per channel and partner."""
+    refresh = SilverRefresh(spark, raw_funnel(spark, data_dir), "medallion_incremental_refresh")
+    updates = raw_updates(spark, data_dir)
+    refresh.merge(updates)
+    refresh.report_flags(updates)
+    refresh.build_gold()
+    refresh.commit()
+    return refresh.changes()
+
+
+def partner_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far partners' records and our click-stream agree, per partner and step; stores the visitors who differ."""
+    out = new_run_dir(spark, "partner_event_reconciliation")
+    partner = sv.silver_upsert(raw_funnel(spark, data_dir), raw_updates(spark, data_dir))
+    events = ev.visitor_funnels(raw_web_events(spark, data_dir))
+    compared = write_table(reconcile.compare_visitor_steps(partner, events), f"{out}/compared_steps")
+    write_table(compared.where("in_partner != in_events").drop("same_day"), f"{out}/one_sided_steps")
+    return reconcile.step_agreement(compared)
 
 
 def visitor_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +418,16 @@ def ab_power_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab.power_analysis(raw_enrolments(spark, data_dir))
 
 
+def ab_sequential_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's arms day by day, with a p-value that allows stopping at any time."""
+    return exposures.sequential_monitoring(exposures.joined_and_paid(raw_exposures(spark, data_dir), raw_funnel(spark, data_dir)))
+
+
+def ab_conversion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from enrolment to payment per experiment arm."""
+    return exposures.conversion_delay(exposures.joined_and_paid(raw_exposures(spark, data_dir), raw_funnel(spark, data_dir)))
+
+
 def enrol_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly floor(0.3 x N) visitors chosen by a salted hash."""
     return ab.enrol_sample(raw_funnel(spark, data_dir).select("visitor_id"))
@@ -453,6 +498,26 @@ def paid_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.paid_retention_by_cohort(raw_web_events(spark, data_dir))
 
 
+def renewal_revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, renewals and revenue per month, channel and plan."""
+    out = new_run_dir(spark, "renewal_revenue_by_plan")
+    events = write_table(revenue.purchase_events(raw_web_events(spark, data_dir)), f"{out}/purchase_events")
+    return revenue.renewal_revenue_by_plan(events, raw_charges(spark, data_dir))
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payers and revenue credited to the channels they landed from before paying."""
+    out = new_run_dir(spark, "channel_attribution")
+    events = write_table(revenue.purchase_events(raw_web_events(spark, data_dir)), f"{out}/purchase_events")
+    return revenue.channel_attribution(events, raw_charges(spark, data_dir))
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the click-stream grouped into sessions."""
+    out = new_run_dir(spark, "visitor_sessions")
+    return write_table(sessions.visitor_sessions(sessions.session_events(raw_web_events(spark, data_dir))), f"{out}/visitor_sessions")
+
+
 # ---------------------------------------------------------------------------
 # Models
 # ---------------------------------------------------------------------------

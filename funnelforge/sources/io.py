@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelforge.spec import AB_TEXT_SCHEMA, FUNNEL_TEXT_SCHEMA, FUNNEL_UPDATE_SCHEMA, WEB_EVENT_SCHEMA
+from funnelforge.spec import (
+    AB_TEXT_SCHEMA,
+    CHARGE_SCHEMA,
+    EXPOSURE_SCHEMA,
+    FUNNEL_TEXT_SCHEMA,
+    FUNNEL_UPDATE_SCHEMA,
+    WEB_EVENT_SCHEMA,
+)
 
 log = logging.getLogger("funnelforge")
 
@@ -120,6 +127,16 @@ def read_web_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return _read(spark, path, WEB_EVENT_SCHEMA, fmt)
 
 
+def read_exposures(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Every time a visitor was served an arm of an experiment."""
+    return _read(spark, path, EXPOSURE_SCHEMA, fmt)
+
+
+def read_charges(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Amounts that the billing system booked for payments."""
+    return _read(spark, path, CHARGE_SCHEMA, fmt)
+
+
 def input_path(data_dir: str, table: str) -> str:
     """Path of a named input table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

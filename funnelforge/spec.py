@@ -117,3 +117,21 @@ WEB_EVENT_SCHEMA = T.StructType(
     ]
 )
 WEB_EVENT_COLUMNS = tuple(f.name for f in WEB_EVENT_SCHEMA.fields)
+
+EXPOSURE_SCHEMA = T.StructType(
+    [
+        T.StructField("exposure_id", T.LongType(), True),
+        T.StructField("visitor_id", T.StringType(), True),
+        T.StructField("test_name", T.StringType(), True),
+        T.StructField("variant", T.StringType(), True),
+        T.StructField("exposed_at", T.TimestampType(), True),
+    ]
+)
+CHARGE_SCHEMA = T.StructType(
+    [
+        T.StructField("charge_id", T.LongType(), True),
+        T.StructField("event_id", T.LongType(), True),
+        T.StructField("charged_at", T.TimestampType(), True),
+        T.StructField("amount_cents", T.LongType(), True),
+    ]
+)

@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from funnelforge.sources.io import STORE_CONF
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -53,10 +55,18 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+@pytest.fixture
+def store_dir(spark):
+    root = tempfile.mkdtemp(prefix="funnelforge-store-")
+    spark.conf.set(STORE_CONF, root)
+    yield root
+    spark.conf.unset(STORE_CONF)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("funnel_events", "ab_tests", "funnel_updates", "web_events"):
+    for t in ("funnel_events", "ab_tests", "funnel_updates", "web_events", "ab_exposures", "charges"):
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

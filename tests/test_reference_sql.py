@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from funnelforge.operators import events_sql, experiments_sql, funnel_sql, silver_sql
+from funnelforge.operators import events_sql, experiments_sql, exposures_sql, funnel_sql, reconcile_sql, revenue_sql, silver_sql
 from funnelforge.plans import jobs
 
 CASES = {
@@ -41,6 +41,12 @@ CASES = {
     "daily_active_visitors": (jobs.daily_active_visitors, events_sql.DAILY_ACTIVE_VISITORS_SQL),
     "late_arrival_profile": (jobs.late_arrival_profile, events_sql.LATE_ARRIVAL_PROFILE_SQL),
     "ab_power_analysis": (jobs.ab_power_analysis, experiments_sql.AB_POWER_ANALYSIS_SQL),
+    "partner_event_reconciliation": (jobs.partner_event_reconciliation, reconcile_sql.PARTNER_EVENT_RECONCILIATION_SQL),
+    "ab_sequential_monitoring": (jobs.ab_sequential_monitoring, exposures_sql.AB_SEQUENTIAL_MONITORING_SQL),
+    "ab_conversion_delay": (jobs.ab_conversion_delay, exposures_sql.AB_CONVERSION_DELAY_SQL),
+    "renewal_revenue_by_plan": (jobs.renewal_revenue_by_plan, revenue_sql.RENEWAL_REVENUE_BY_PLAN_SQL),
+    "channel_attribution": (jobs.channel_attribution, revenue_sql.CHANNEL_ATTRIBUTION_SQL),
+    "visitor_sessions": (jobs.visitor_sessions, events_sql.VISITOR_SESSIONS_SQL),
 }
 
 
