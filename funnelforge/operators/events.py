@@ -134,12 +134,11 @@ def campaign_funnels(raw_events: DataFrame) -> DataFrame:
     ``utm_campaign`` is read from the landing event's JSON ``props``; text
     that is cut off or not JSON gives NULL.
     """
-    firsts = dedup_web_events(raw_events, (*FUNNEL_EVENT_COLUMNS, "props"))
-    per_visitor = visitor_steps(firsts, landing_extra=("props",))
-    funnels = funnel_from_visitor_steps(per_visitor, landing_extra=("props",))
-    return funnels.withColumn(
-        "utm_campaign", F.get_json_object("landing_props", "$.utm_campaign")
-    ).drop("landing_props")
+    with_campaign = raw_events.withColumn("utm_campaign", F.get_json_object("props", "$.utm_campaign"))
+    extra = ("utm_campaign",)
+    firsts = dedup_web_events(with_campaign, (*FUNNEL_EVENT_COLUMNS, *extra))
+    funnels = funnel_from_visitor_steps(visitor_steps(firsts, landing_extra=extra), landing_extra=extra)
+    return funnels.withColumnRenamed("landing_utm_campaign", "utm_campaign")
 
 
 def funnel_from_events(

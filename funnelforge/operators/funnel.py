@@ -125,12 +125,12 @@ def dropoff_analysis(
         )
     else:
         raise ValueError("slice_rate must be 'after_filter' or 'whole_slice'")
-    exit_total = F.sum("visitors_dropped").over(Window.partitionBy("dropped_at"))
-    return grouped.select(
+    exit_totals = grouped.groupBy("dropped_at").agg(F.sum("visitors_dropped").alias("_exit_total"))  # one row per exit
+    return grouped.join(F.broadcast(exit_totals), "dropped_at").select(
         "dropped_at",
         *by,
         "visitors_dropped",
-        pct("visitors_dropped", exit_total, 2).alias("pct_of_stage_dropoffs"),
+        pct("visitors_dropped", "_exit_total", 2).alias("pct_of_stage_dropoffs"),
         "slice_conversion_rate",
     )
 

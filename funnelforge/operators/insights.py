@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelforge.functions.exprs import count_true, pct, rnd
@@ -31,12 +31,12 @@ def best_channel(overview: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> Data
 
 def biggest_dropoff(silver: DataFrame) -> DataFrame:
     """The exit that loses the most visitors."""
-    lost = (
-        silver.where(F.col("dropped_at").isNotNull())
-        .groupBy("dropped_at")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_dropped"))
-    )
-    return top_k(lost, "n_dropped", ["dropped_at"])
+    return biggest_exit(silver.where(F.col("dropped_at").isNotNull()), F.count(F.lit(1)))
+
+
+def biggest_exit(exits: DataFrame, visitors: Column) -> DataFrame:
+    """The largest ``dropped_at`` by an aggregate that counts its visitors."""
+    return top_k(exits.groupBy("dropped_at").agg(visitors.alias("n_dropped")), "n_dropped", ["dropped_at"])
 
 
 def best_ab_test(results: DataFrame) -> DataFrame:
@@ -46,18 +46,24 @@ def best_ab_test(results: DataFrame) -> DataFrame:
     )
 
 
-def pooled_rate(silver: DataFrame, by: Sequence[str], spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
-    return silver.groupBy(*by).agg(pct(count_true(spec.last.flag), F.count(F.lit(1)), 2).alias("conv_rate"))
+def slice_counts(silver: DataFrame, by: Sequence[str] = ("channel", "device"), spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
+    """Visitors and payers per slice, from which pooled rates of coarser slices follow."""
+    return silver.groupBy(*by).agg(F.count(F.lit(1)).alias("visitors"), count_true(spec.last.flag).alias("paid"))
+
+
+def best_slice(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The slice of :func:`slice_counts` with the highest pooled visit-to-paid rate, no minimum volume."""
+    return top_k(counts.groupBy(*by).agg(pct(F.sum("paid"), F.sum("visitors"), 2).alias("conv_rate")), "conv_rate", by)
 
 
 def best_device(silver: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
     """Device class with the highest pooled visit-to-paid rate."""
-    return top_k(pooled_rate(silver, ["device"], spec), "conv_rate", ["device"])
+    return best_slice(slice_counts(silver, ["device"], spec), ["device"])
 
 
 def best_channel_device(silver: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
     """Channel and device pair with the highest pooled visit-to-paid rate, no minimum volume."""
-    return top_k(pooled_rate(silver, ["channel", "device"], spec), "conv_rate", ["channel", "device"])
+    return best_slice(slice_counts(silver, spec=spec), ["channel", "device"])
 
 
 def compare_speed(times: DataFrame, a: str = "referral", b: str = "paid_social") -> DataFrame:
@@ -78,15 +84,18 @@ def compare_speed(times: DataFrame, a: str = "referral", b: str = "paid_social")
 
 
 def insight_summary(
-    overview: DataFrame, silver: DataFrame, ab_results: DataFrame, times: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL
+    overview: DataFrame, dropoff: DataFrame, slices: DataFrame, ab_results: DataFrame, times: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL
 ) -> DataFrame:
-    """The six findings as one (insight, subject, value) table; a finding without a result is absent."""
+    """The six findings as one (insight, subject, value) table; a finding without a result is absent.
+
+    ``slices`` are :func:`slice_counts` by channel and device; the rest are gold tables.
+    """
     parts = [
         best_channel(overview, spec).select(F.lit("best_channel").alias("insight"), F.col("channel").alias("subject"), F.col("avg_conv").cast("double").alias("value")),
-        biggest_dropoff(silver).select(F.lit("biggest_dropoff").alias("insight"), F.col("dropped_at").alias("subject"), F.col("n_dropped").cast("double").alias("value")),
+        biggest_exit(dropoff, F.sum("visitors_dropped")).select(F.lit("biggest_dropoff").alias("insight"), F.col("dropped_at").alias("subject"), F.col("n_dropped").cast("double").alias("value")),
         best_ab_test(ab_results).select(F.lit("best_ab_test").alias("insight"), F.col("test_name").alias("subject"), F.col("lift_pp").cast("double").alias("value")),
-        best_device(silver, spec).select(F.lit("best_device").alias("insight"), F.col("device").alias("subject"), F.col("conv_rate").cast("double").alias("value")),
-        best_channel_device(silver, spec).select(
+        best_slice(slices, ["device"]).select(F.lit("best_device").alias("insight"), F.col("device").alias("subject"), F.col("conv_rate").cast("double").alias("value")),
+        best_slice(slices, ["channel", "device"]).select(
             F.lit("best_channel_device").alias("insight"),
             F.concat("channel", F.lit(" x "), "device").alias("subject"),
             F.col("conv_rate").cast("double").alias("value"),

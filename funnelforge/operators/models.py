@@ -21,7 +21,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,22 +52,18 @@ def propensity_frame(kept_silver: DataFrame) -> DataFrame:
     )
 
 
-def propensity_pipeline(features=PROPENSITY_FEATURES, reg_param: float = 0.01) -> Pipeline:
-    """String indexing (rare and unseen values share one slot), one-hot encoding, logistic regression."""
-    indexed = [f"{c}_idx" for c in features]
-    onehot = [f"{c}_vec" for c in features]
+def propensity_pipeline(features=PROPENSITY_FEATURES, reg_param: float = 0.01, slots: int = 1 << 14) -> Pipeline:
+    """Logistic regression on hashed category values; the model has ``slots`` weights however many values occur."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=list(features), outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"),
-            OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep", dropLast=True),
-            VectorAssembler(inputCols=onehot, outputCol="features"),
+            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots),
             LogisticRegression(featuresCol="features", labelCol="y", regParam=reg_param, maxIter=50),
         ]
     )
 
 
 def _filled(frame: DataFrame, features) -> DataFrame:
-    # StringIndexer treats NULL as invalid; a visible token keeps NULL a category of its own.
+    # The hasher skips NULL; a visible token makes it a category of its own.
     return frame.fillna({c: "(none)" for c in features})
 
 

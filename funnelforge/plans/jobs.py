@@ -290,14 +290,14 @@ def compare_journey_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six findings from one build.
 
-    The gold tables are stored once and read by the findings; silver stays a
-    lazy view of the raw records, so each silver-based finding scans only
-    the few raw columns it needs instead of the build writing all of silver.
+    The gold tables and the visitors per channel and device are stored once;
+    the findings read only these small tables.
     """
     b = build(spark, data_dir, "insight_summary", store_inputs=False)
     gold = b.gold()
+    slices = b.store.write("channel_device_counts", insights.slice_counts(b.silver()))
     return insights.insight_summary(
-        gold["gold_funnel_overview"], b.silver(), gold["gold_ab_test_results"], gold["gold_time_to_convert"]
+        gold["gold_funnel_overview"], gold["gold_dropoff_analysis"], slices, gold["gold_ab_test_results"], gold["gold_time_to_convert"]
     )
 
 

@@ -180,6 +180,13 @@ def export_csv(df: DataFrame, path: str, order_by: list | None = None) -> int:
     return spark.read.option("header", True).schema(df.schema).csv(target).count()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the storage that holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(target) and fs.getFileStatus(target).isFile()
+
+
 def _single_file(spark: SparkSession, staging: str, path: str) -> str:
     """Move the one part file of ``staging`` to ``path``; return the path to read back."""
     jvm = getattr(spark, "_jvm", None)

@@ -210,10 +210,31 @@ def _windowed_counts_job(
     )
 
 
+def _emit_closed_windows(current: DataFrame, seen: BatchTable, closed: BatchTable, window_seconds: int) -> None:
+    """Append the windows for which no countable row can arrive any more to ``closed``, each once.
+
+    Events arrive in order of ``received_ts`` and count for two days, so the
+    newest arrival tells which windows are complete.  Every emission is
+    stored under that limit, and the next one goes on from there.
+    """
+    newest = seen.read().agg(F.max(F.unix_micros("received_ts"))).first()[0]
+    limit = newest - (LATE_AFTER_SECONDS + window_seconds) * 1_000_000
+    emitted = closed.read()
+    last = emitted.agg(F.max("batch_id")).first()[0] if emitted is not None else None
+    if last is not None and limit <= last:
+        return
+    start = F.unix_micros("window_start")
+    complete = start <= limit if last is None else (start <= limit) & (start > last)
+    closed.write(current.where(complete), limit)
+
+
 def stream_landing_counts_hourly(
     spark: SparkSession, events_path: str, out: str, max_files_per_trigger: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
-    """Hourly landings and distinct visitors per channel by event time, late and bad-clock rows set aside."""
+    """Hourly landings and distinct visitors per channel by event time, late and bad-clock rows set aside.
+
+    Returns closed and open windows; closed ones are also in ``closed_windows``.
+    """
 
     def select_counted(firsts: DataFrame):
         landings = firsts.where(ev.event_kind() == F.lit("landing"))
@@ -229,7 +250,9 @@ def stream_landing_counts_hourly(
     )
     if current is None:
         return spark.createDataFrame([], "window_start timestamp, channel string, n_landings bigint, n_visitors bigint")
-    return current.select("window_start", "channel", "n_landings", "n_visitors")
+    current = current.select("window_start", "channel", "n_landings", "n_visitors")
+    _emit_closed_windows(current, BatchTable(spark, f"{out}/_seen_event_ids"), BatchTable(spark, f"{out}/closed_windows"), 3600)
+    return current
 
 
 def stream_step_counts_daily(

@@ -10,13 +10,16 @@ key's row from its latest batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelforge.sources.io import is_file
+
+# A backlog is worked off in batches of about this much input.
+MAX_BATCH_BYTES = 64 << 30
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -25,8 +28,10 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    if is_file(spark, path):
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -36,20 +41,15 @@ def run_until_caught_up(
 ) -> None:
     """Process every available input with ``handler(batch_df, batch_id)``, then stop.
 
+    A handler should read its batch once, and keep what it needs again.
+
     ``max_batches`` stops early (after that many batches of this run), which
     is how tests interrupt a job and restart it from its checkpoint.
     """
     seen = {"n": 0}
 
     def guarded(df: DataFrame, batch_id: int) -> None:
-        # The handler reads its batch several times (dedup, side table,
-        # counted rows); keep it on the executors for the batch's duration.
-        # A lost executor only means re-reading the batch's input files.
-        df.persist()
-        try:
-            handler(df, batch_id)
-        finally:
-            df.unpersist()
+        handler(df, batch_id)
         seen["n"] += 1
 
     query = (

@@ -90,6 +90,8 @@ def test_silver_build_matches_reference_rows(spark, odd):
 def test_partitioned_silver_reads_back_exactly(spark, odd):
     path = tempfile.mkdtemp(prefix="part-") + "/silver"
     silver = jobs.silver_view(spark, odd)
+    silver = silver.unionByName(silver.limit(3).withColumn("partner_id", F.lit("")))
+    silver = silver.unionByName(silver.limit(2).withColumn("partner_id", F.lit(None)))
     write_partitioned_silver(silver, path)
     back = read_partitioned_silver(spark, path, silver.schema).select(*silver.columns)
     assert back.exceptAll(silver).count() == 0 and silver.exceptAll(back).count() == 0

@@ -114,3 +114,18 @@ def test_late_and_bad_clock_landings_go_to_the_side_table(spark, odd, odd_inputs
         """
     ).fetchall()
     assert_same_rows(got, want)
+
+
+def test_each_window_is_emitted_once_when_it_closes(spark, odd_inputs):
+    scratch = tempfile.mkdtemp(prefix="closed-windows-")
+
+    def closed():
+        return spark.read.parquet(f"{scratch}/closed_windows").drop("batch_id")
+
+    sj.stream_landing_counts_hourly(spark, odd_inputs["web_events"], scratch, max_files_per_trigger=1, max_batches=2)
+    early = set(map(tuple, closed().collect()))
+    final = sj.stream_landing_counts_hourly(spark, odd_inputs["web_events"], scratch, max_files_per_trigger=1)
+    newest = spark.read.parquet(odd_inputs["web_events"]).agg(F.max("received_ts")).first()[0]
+    want = final.where(F.col("window_start") <= F.lit(newest) - F.expr("interval 49 hours"))
+    assert early and early < set(map(tuple, closed().collect()))
+    assert_same_rows(closed(), [tuple(r) for r in want.collect()])
