@@ -180,11 +180,16 @@ def export_csv(df: DataFrame, path: str, order_by: list | None = None) -> int:
     return spark.read.option("header", True).schema(df.schema).csv(target).count()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, asked of the storage that holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file, asked of the storage that holds it."""
+    """Whether ``path`` is a single file."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(target) and fs.getFileStatus(target).isFile()
+    return path_exists(spark, path) and target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isFile()
 
 
 def _single_file(spark: SparkSession, staging: str, path: str) -> str:

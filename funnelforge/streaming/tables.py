@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelforge.sources.io import is_file
+from funnelforge.sources.io import is_file, path_exists
 
 # A backlog is worked off in batches of about this much input.
 MAX_BATCH_BYTES = 64 << 30
@@ -91,10 +91,12 @@ class BatchTable:
 
     def exists(self) -> bool:
         """Whether a batch has been written; storage errors are raised, never taken for an empty table."""
+        if not path_exists(self.spark, self.path):
+            return False
         try:
             self.spark.read.parquet(self.path).schema
         except AnalysisException as e:
-            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
             raise
         return True
