@@ -33,9 +33,13 @@ INLINE = frozenset(
 )
 #: Elements that never hold main text.
 OUTSIDE = frozenset(
-    "aside button canvas dialog fieldset footer form head iframe input menu nav noscript object option select svg template".split()
+    "aside button canvas dialog fieldset footer head iframe input menu nav noscript object option select svg template".split()
 )
-#: Words of class, id and role that mark parts around the main text.
+#: Words of class, id and role whose parts never hold main text, even if they hold articles.
+APART_WORDS = frozenset("comment comments disqus recommended related replies sponsored teaser".split())
+#: Words that make a name tell how a part looks or what comes with it, as in ``has-comments``.
+STATE_WORDS = frozenset("closed disabled enabled has no off on open with without".split())
+#: Words of class, id and role that mark parts around the main text, but also containers of the main text and such parts.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies dialog disqus footer gdpr login masthead menu modal nav navbar navigation newsletter "
@@ -56,34 +60,59 @@ class _Open:
     tag: str
     path: str
     outside: bool
-    article: bool
+    #: How many elements around and including this one look like parts around the main text.
+    doubts: int
+    #: 2 in an article element, 1 in other main content.
+    article: int
+
+
+#: Characters of a block that is running text, not a title or a link.
+RUNNING_TEXT = 100
+
+
+def _doubts_of_main_text(found: list[tuple[str, int]]) -> int:
+    """How many doubtful elements lie around the main text, from (text, doubts) of each block.
+
+    A form or a class like ``content-sidebar-wrap`` may hold the whole page.
+    The main text begins at the fewest doubts that leave running text, or a
+    quarter of all text.
+    """
+    total, upto = sum(len(said) for said, _ in found), 0
+    for level in sorted({doubts for _, doubts in found}):
+        here = [len(said) for said, doubts in found if doubts == level]
+        upto += sum(here)
+        if max(here) >= RUNNING_TEXT or 4 * upto >= total:
+            return level
+    return 0
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
     """(path, text) of every block of a page in order.
 
     The path names the elements around the block.  It starts with ``-`` where
-    the block is certainly not main text: in an element or class for other
-    things, or outside the article of a page that has one.
+    the block is not main text: in an element or class for other things, or
+    outside the article of a page that has one.
     """
-    top = _Open("", "page", False, False)
+    top = _Open("", "page", False, 0, 0)
     stack, found, text = [top], [], []
 
     def flush() -> None:
         at = next((o for o in reversed(stack) if o.tag not in INLINE), top)
-        said = " ".join(html.unescape("".join(text)).split())
+        doubts = min((d for piece, d in text if not piece.isspace()), default=0)
+        said = " ".join(html.unescape("".join(piece for piece, d in text if d <= doubts or piece.isspace())).split())
         text.clear()
         if said:
-            found.append((at.path, said, at.outside, at.article))
+            found.append((said, doubts, at))
 
     for token in TOKEN.finditer(page):
         if token["text"]:
             if not (stack[-1].outside and stack[-1].tag in INLINE):
-                text.append(token["text"])
+                text.append((token["text"], stack[-1].doubts))
         elif token["tag"]:
             tag = token["tag"].lower()
             if tag in ("br", "wbr", "img"):
-                text.append(" " if tag == "br" else "")
+                if tag == "br":
+                    text.append((" ", 0))
                 continue
             if tag not in INLINE:
                 flush()
@@ -96,8 +125,12 @@ def blocks(page: str) -> list[tuple[str, str]]:
                     _close_implied(stack, tag)
                 stack.append(_opened(stack[-1], tag, token["attributes"]))
     flush()
-    has_article = any(article for *_, article in found)
-    return [("-" + path if outside or has_article and not article else path, said) for path, said, outside, article in found]
+    article = max((at.article for *_, at in found if not at.outside), default=0)
+    most = _doubts_of_main_text([(said, doubts) for said, doubts, at in found if not at.outside and at.article == article])
+    return [
+        ("-" + at.path if at.outside or doubts > most or article and not at.article else at.path, said)
+        for said, doubts, at in found
+    ]
 
 
 def _close_implied(stack: list[_Open], tag: str) -> None:
@@ -111,17 +144,24 @@ def _close_implied(stack: list[_Open], tag: str) -> None:
             return
 
 
+def _words(name: str) -> set[str]:
+    return set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) - {""}
+
+
 def _opened(parent: _Open, tag: str, attributes: str) -> _Open:
     names = " ".join(filter(None, (x for m in NAMES.findall(attributes) for x in m))) if "=" in attributes else ""
-    words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) - {""}
-    article = parent.article or tag in ("article", "main") or "main" in words and tag in ("div", "section")
-    outside = parent.outside or tag in OUTSIDE or not article and (tag == "header" or "header" in words)
+    words = _words(names)
+    is_main = tag == "main" or "main" in words and tag in ("div", "section")
+    article = max(parent.article, 2 if tag == "article" else int(is_main))
+    outside, doubts = parent.outside or tag in OUTSIDE or not article and tag == "header", parent.doubts
     if tag not in ("html", "body", "article", "main"):
-        outside = outside or bool(words & OUTSIDE_WORDS)
+        if words & APART_WORDS:
+            outside = outside or any(w & APART_WORDS and not w & STATE_WORDS for w in map(_words, names.split()))
+        doubts += tag == "form" or bool(words & OUTSIDE_WORDS) or not article and "header" in words
     if tag in INLINE:
-        return _Open(tag, parent.path, outside, article)
+        return _Open(tag, parent.path, outside, doubts, article)
     label = ".".join([re.sub(r"[^a-z0-9-]", "-", tag), *sorted(words)])
-    return _Open(tag, f"{parent.path}>{label}", outside, article)
+    return _Open(tag, f"{parent.path}>{label}", outside, doubts, article)
 
 
 @dataclass(frozen=True)

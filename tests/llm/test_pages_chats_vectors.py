@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelforge.llm.chat_format import digests, escape, format_records, message_records, read_turns, unescape, write_turns
-from funnelforge.llm.page_text import Part, align, extract_text, fold, parse_wrapper
+from funnelforge.llm.page_text import Part, align, blocks, extract_text, fold, parse_wrapper
 from funnelforge.llm.vector_search import quantised, top_k
 
 FRAME = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head><body class="has-sidebar">
@@ -34,6 +34,28 @@ def test_article_text(spark):
     assert extract_text(df.limit(0)).collect() == []
 
 
+LONG = "A long enough sentence of the article, which goes on and on until nobody could take it for a title or for a link."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><main><p>{0}</p></main><div class='sidebar'><p>Side</p></div></div>",
+        "<div class='has-sidebar has-comments'><article><p>{0}</p><div class='share'>Share</div></article></div>",
+        "<main><h1>{0}</h1><div class='content-sidebar-wrap'><article><p>{0}</p></article><div class='sidebar'>Side</div></div></main>",
+        "<article><div class='text-widget'><p>{0}</p></div><div class='text-widget'><p>{0}</p><form>Name</form></div></article>",
+        "<form id='page'><nav>Menu</nav><article><p>{0}</p></article><div class='sidebar'>Side</div></form>",
+        "<form id='page'><div><p>{0}</p></div><div class='sidebar'>Side</div></form>",
+        "<article><p><span class='text-widget'>{0}</span></p><p>{0} <a class='share'>Share</a></p></article>",
+        "<article><p>{0}</p></article><div id='comments'><article><p>{0} Reader</p></article></div><aside><article>{0} Side</article></aside>",
+        "<main><article><p>{0}</p></article><div class='related'><article><p>{0} Related</p></article></div></main>",
+    ],
+)
+def test_containers_of_the_article_are_not_apart(page):
+    found = blocks(f"<html><body>{page.format(LONG)}<footer>us</footer></body></html>")
+    assert {said for path, said in found if not path.startswith("-")} == {LONG}
+
+
 def test_wrapper_alignment():
     parts = lambda s: [Part(x) for x in s.split()]
     assert " ".join(map(str, fold(parts("h a b a b a b f")))) == "h (a b)+ f"
