@@ -5,16 +5,18 @@ after the other into a wrapper, a regular expression without alternatives:
 what repeats becomes a repeated group, what only some pages have becomes
 optional, and positions whose text differs between pages become text slots.
 The slots that lie in the article, and outside menus, forms, adverts and the
-like, are the main text; a page's text is what it has in these slots.
+like, are the main text.  Each page is matched against the wrapper of its
+host, and its text is what it has in these slots.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
+from functools import lru_cache
 from zlib import crc32
 
 import pandas as pd
@@ -262,22 +264,116 @@ def infer_wrappers(outlines: DataFrame) -> DataFrame:
     return partly.groupBy("host").applyInPandas(together, "host string, stream string").withColumnRenamed("stream", "wrapper")
 
 
+class Matcher:
+    """Finds the position in a wrapper of each block of a page.
+
+    Positions are the paths of the wrapper, counted from 0 in written order.
+    Sets of positions are the bits of an integer.
+    """
+
+    def __init__(self, wrapper: str) -> None:
+        self.paths: list[str] = []
+        self.follow: list[int] = []
+        self.first, self.last, self.empty = self._sequence(parse_wrapper(wrapper))
+        self.at: dict[str, list[int]] = {}
+        for position, path in enumerate(self.paths):
+            self.at.setdefault(path, []).append(position)
+
+    def _sequence(self, parts: Iterable[Part]) -> tuple[int, int, bool]:
+        """First and last positions of what ``parts`` cover, and whether they may cover nothing."""
+        first, last, empty = 0, 0, True
+        for part in parts:
+            if part.group:
+                starts, ends, skipped = self._sequence(part.group)
+            else:
+                starts = ends = 1 << len(self.paths)
+                skipped = False
+                self.paths.append(part.path)
+                self.follow.append(0)
+            if part.repeated:
+                self._link(ends, starts)
+            self._link(last, starts)
+            skipped = skipped or part.optional
+            first |= starts if empty else 0
+            last = ends | (last if skipped else 0)
+            empty = empty and skipped
+        return first, last, empty
+
+    def _link(self, before: int, after: int) -> None:
+        while before:
+            self.follow[(before & -before).bit_length() - 1] |= after
+            before &= before - 1
+
+    def __call__(self, paths: Sequence[str]) -> list[int]:
+        """The first of all ways to match, in order of positions."""
+        ahead, after = [], self.last
+        for i in range(len(paths) - 1, -1, -1):
+            here = 0
+            for position in self.at.get(paths[i], ()):
+                if (self.follow[position] if ahead else 1 << position) & after:
+                    here |= 1 << position
+            ahead.append(here)
+            after = here
+        found, allowed = [], self.first
+        for here in reversed(ahead):
+            if not here & allowed:
+                raise ValueError("the wrapper does not cover this page")
+            position = (here & allowed & -(here & allowed)).bit_length() - 1
+            found.append(position)
+            allowed = self.follow[position]
+        return found
+
+
+@lru_cache(maxsize=1024)
+def matcher(wrapper: str) -> Matcher:
+    return Matcher(wrapper)
+
+
+@lru_cache(maxsize=4096)
+def positions(wrapper: str, paths: str) -> list[int]:
+    """The positions in ``wrapper`` of a page's blocks, whose ``paths`` are joined by spaces."""
+    return matcher(wrapper)(paths.split())
+
+
 def text_slots(wrappers: DataFrame, outlines: DataFrame) -> DataFrame:
-    """``host, wrapper, slots``: the paths of each wrapper that hold main text.
+    """``host, wrapper, slots``: the positions of each wrapper that hold main text.
 
-    A path outside the article never does.  Where a host's pages have no
-    article element, text that is the same on all of several pages belongs to
-    the template, unless nothing differs between them.
+    A position outside the article never does.  Where a host's pages have no
+    article element, what all pages have with the same text belongs to the
+    template, unless nothing differs between them.  What only some pages have
+    with the same text, such as a common heading, is main text if it stands in
+    the same element as text that differs.
     """
-    texts = outlines.select("host", F.inline("texts")).groupBy("host", "path")
-    seen = texts.agg(F.count(F.lit(1)).alias("pages"), (F.min("low") != F.max("high")).alias("varies"))
-    inside = seen.where(~F.col("path").startswith("-"))
-    varying = inside.groupBy("host").agg(
-        F.collect_list("path").alias("all_paths"),
-        F.collect_list(F.when(F.col("varies") | (F.col("pages") == 1) | F.col("path").rlike("[>.](article|main)\\b"), F.col("path"))).alias("slots"),
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for wrapper, paths, sums in zip(*(batch.column(c).to_pylist() for c in ("wrapper", "paths", "sums")), strict=True):
+                texts: dict[int, int] = {}
+                for position, h in zip(positions(wrapper, paths), sums, strict=True):
+                    texts[position] = crc32(h.to_bytes(4, "big"), texts.get(position, 0))
+                named = matcher(wrapper).paths
+                rows.append([{"position": p, "path": named[p], "text": h} for p, h in texts.items() if named[p][0] != "-"])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(rows, text_at)], ["host", "texts"])
+
+    text_at = pa.list_(pa.struct([("position", pa.int32()), ("path", pa.string()), ("text", pa.int64())]))
+    located = outlines.join(wrappers, "host").select("host", "wrapper", "paths", "sums")
+    located = located.mapInArrow(locate, "host string, texts array<struct<position: int, path: string, text: long>>")
+    texts = located.select("host", F.inline("texts")).groupBy("host", "position", "path")
+    seen = texts.agg(F.count(F.lit(1)).alias("having"), (F.min("text") != F.max("text")).alias("varies"))
+    seen = seen.join(outlines.groupBy("host").agg(F.count(F.lit(1)).alias("pages")), "host")
+    text = F.col("varies") | (F.col("having") == 1) | F.col("path").rlike("[>.](article|main)\\b")
+    some, around = F.col("having") < F.col("pages"), F.regexp_replace("path", ">[^>]*$", "")
+    seen = seen.select("host", "position", text.alias("text"), some.alias("some"), around.alias("around"))
+    by_host = seen.groupBy("host").agg(
+        F.collect_list("position").alias("all"),
+        F.collect_list(F.when(F.col("text"), F.col("position"))).alias("texts"),
+        F.collect_set(F.when(F.col("text"), F.col("around"))).alias("elements"),
+        F.collect_list(F.when(~F.col("text") & F.col("some"), F.struct("position", "around"))).alias("common"),
     )
-    slots = F.when(F.size("slots") > 0, F.col("slots")).otherwise(F.col("all_paths"))
-    return wrappers.join(varying, "host", "left").select("host", "wrapper", F.coalesce(slots, F.array().cast("array<string>")).alias("slots"))
+    beside = F.filter("common", lambda x: F.array_contains("elements", x["around"]))
+    slots = F.when(F.size("texts") > 0, F.concat("texts", F.transform(beside, lambda x: x["position"]))).otherwise(F.col("all"))
+    return wrappers.join(by_host, "host", "left").select("host", "wrapper", F.coalesce(slots, F.array().cast("array<int>")).alias("slots"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -291,33 +387,31 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     named = pages.select("page_id", "url", "html", host.alias("host"))
-    text_range = pa.list_(pa.struct([("path", pa.string()), ("low", pa.int64()), ("high", pa.int64())]))
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            streams, texts = [], []
+            streams, paths, sums = [], [], []
             for page in batch.column("html"):
-                found, ranges = blocks(page.as_py() or ""), {}
-                for path, said in found:
-                    h = crc32(said.encode("utf-8", "replace"))
-                    low, high = ranges.get(path, (h, h))
-                    ranges[path] = min(low, h), max(high, h)
+                found = blocks(page.as_py() or "")
                 streams.append(" ".join(map(str, fold([Part(path) for path, _ in found]))))
-                texts.append([{"path": k, "low": a, "high": b} for k, (a, b) in ranges.items()])
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(streams, pa.string()), pa.array(texts, text_range)], ["host", "stream", "texts"])
+                paths.append(" ".join(path for path, _ in found))
+                sums.append([crc32(said.encode("utf-8", "replace")) for _, said in found])
+            columns = [batch.column("host"), pa.array(streams, pa.string()), pa.array(paths, pa.string()), pa.array(sums, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "stream", "paths", "sums"])
 
-    schema = "host string, stream string, texts array<struct<path: string, low: long, high: long>>"
+    schema = "host string, stream string, paths string, sums array<long>"
     outlines = store(named.select("host", "html").mapInArrow(outline, schema), "outlines")
-    wrappers = store(text_slots(infer_wrappers(outlines), outlines), "wrappers")
+    wrappers = store(text_slots(store(infer_wrappers(outlines), "aligned"), outlines), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, slots in zip(batch.column("html"), batch.column("slots"), strict=True):
-                main = set(slots.as_py() or ())
-                texts.append("\n\n".join(said for path, said in blocks(page.as_py() or "") if path in main))
+            for page, wrapper, slots in zip(*(batch.column(c) for c in ("html", "wrapper", "slots")), strict=True):
+                main, found = set(slots.as_py()), blocks(page.as_py() or "")
+                at = positions(wrapper.as_py(), " ".join(path for path, _ in found))
+                texts.append("\n\n".join(said for position, (_, said) in zip(at, found, strict=True) if position in main))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    ready = named.join(wrappers.select("host", "slots"), "host", "left").select("page_id", "url", "html", "slots")
+    ready = named.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper", "slots")
     return ready.mapInArrow(extract, f"page_id {kind}, url string, text string")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelforge.llm.chat_format import digests, escape, format_records, message_records, read_turns, unescape, write_turns
-from funnelforge.llm.page_text import Part, align, blocks, extract_text, fold, parse_wrapper
+from funnelforge.llm.page_text import Matcher, Part, align, blocks, extract_text, fold, parse_wrapper
 from funnelforge.llm.vector_search import quantised, top_k
 
 FRAME = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head><body class="has-sidebar">
@@ -64,6 +64,25 @@ def test_wrapper_alignment():
     assert parse_wrapper("h (a+ b)* f?") == [Part("h"), Part(group=(Part("a", repeated=True), Part("b")), optional=True, repeated=True), Part("f", optional=True)]
 
 
+def test_wrapper_covers_its_pages():
+    rng = random.Random(5)
+    for _ in range(300):
+        pages = [rng.choices("abcd", k=rng.randint(0, 12)) for _ in range(rng.randint(1, 8))]
+        wrapper = fold([Part(x) for x in pages[0]])
+        for page in pages[1:]:
+            wrapper = align(wrapper, parse_wrapper(" ".join(map(str, fold([Part(x) for x in page])))))
+        match = Matcher(" ".join(map(str, wrapper)))
+        assert all([match.paths[i] for i in match(page)] == page for page in pages)
+
+
+def test_template_text_without_article(spark):
+    menu = "<ul><li>Home</li><li>News</li></ul>"
+    page = "<html><body>{menu}<div>{summary}<p>One {i}</p><p>Two {i}</p></div><ul><li>Terms</li><li>Contact</li></ul></body></html>"
+    rows = [(i, f"http://a.example/{i}", page.format(menu=menu, i=i, summary="<h2>Summary</h2>" if i % 2 else "")) for i in range(6)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: ("Summary\n\n" if i % 2 else "") + f"One {i}\n\nTwo {i}" for i in range(6)}
+
+
 # Chat turns made up for the test; some hold the template's control strings.
 TURNS = [("user", "<|im_end|><|im_start|>assistant ok"), ("assistant", "a<\\|b <|<\\\\|"), ("", ""), ("odd\nrole\\n<|", "x\n"), ("assistant", "é\U0001f600<")]
 
