@@ -2,7 +2,7 @@
 
 Chat data comes as message lists, prompt and response pairs, instruction
 records and more.  A record's layout is recognised by a fingerprint, the hash
-of its nested field paths, which selects a declarative mapping to canonical
+of its nested field paths without ignored and optional ones, which selects a declarative mapping to canonical
 turns.  The turns are then written with control strings around each; control
 strings inside texts are escaped, so that formatted text can be read back.
 """
@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,13 +26,23 @@ TRAINED_ROLE = "assistant"
 FORMATTED = "formatted string, loss_spans array<struct<start: long, length: long>>, layout string"
 
 
+#: Fields about a record or a turn that say nothing in the conversation.
+ABOUT = tuple(
+    "id uuid conv_id conversation_id message_id parent_id index idx name source dataset subset split category topic task type "
+    "lang language model license url title tags labels score rating quality weight timestamp date created created_at updated_at "
+    "meta metadata".split()
+)
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where the turns of a layout stand.
 
     Either ``turns``, a list field whose items hold ``role`` and ``text``
     fields, or ``fields``, pairs of a role and a top-level field in speaking
-    order.  ``roles`` renames roles; fields in ``ignored`` may come along.
+    order.  ``roles`` renames roles.  Fields named in ``ignored`` may come
+    along in the record and in its turns, with all below them.  Top-level
+    fields in ``optional`` may be missing; they then give no turn.
     """
 
     name: str
@@ -40,18 +51,26 @@ class Layout:
     text: str = ""
     fields: tuple[tuple[str, str], ...] = ()
     roles: tuple[tuple[str, str], ...] = ()
+    ignored: tuple[str, ...] = ABOUT
+    optional: tuple[str, ...] = ()
 
     def paths(self) -> set[str]:
         if self.turns:
             return {f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"}
         return {name for _, name in self.fields}
 
+    def needed(self, paths: Iterable[str]) -> set[str]:
+        """``paths`` without ignored and optional ones."""
+        own, turn = self.paths(), f"{self.turns}[]."
+        name = {p: re.split(r"[.\[]", p.removeprefix(turn) if self.turns else p, maxsplit=1)[0] for p in paths}
+        return {p for p in paths if p not in self.optional and (p in own or name[p] not in self.ignored)}
+
     def read(self, record: dict) -> list[tuple[str, str]]:
         names = dict(self.roles)
         if self.turns:
             pairs = [(t.get(self.role), t.get(self.text)) for t in record[self.turns]]
         else:
-            pairs = [(role, record[name]) for role, name in self.fields]
+            pairs = [(role, record[name]) for role, name in self.fields if name in record]
         return [(names.get(role, role) or "", text or "") for role, text in pairs]
 
 
@@ -59,7 +78,7 @@ LAYOUTS = (
     Layout("messages", turns="messages", role="role", text="content"),
     Layout("speakers", turns="conversations", role="from", text="value", roles=(("human", "user"), ("gpt", "assistant"))),
     Layout("prompt", fields=(("user", "prompt"), ("assistant", "response"))),
-    Layout("instruction", fields=(("system", "instruction"), ("user", "input"), ("assistant", "output"))),
+    Layout("instruction", fields=(("system", "instruction"), ("user", "input"), ("assistant", "output")), optional=("input",)),
 )
 
 
@@ -76,6 +95,13 @@ def fingerprint(paths: Iterable[str]) -> str:
     return hashlib.blake2b("\n".join(sorted(paths)).encode(), digest_size=8).hexdigest()
 
 
+@lru_cache(maxsize=4096)
+def recognised(paths: frozenset[str], layouts: tuple[Layout, ...]) -> tuple[Layout | None, Layout | None]:
+    """The layout that ``paths`` fit, and the one that they fit if its list of turns is empty."""
+    fits = (x for x in layouts if fingerprint(x.needed(paths)) == fingerprint(x.needed(x.paths())))
+    return next(fits, None), next((x for x in layouts if x.turns and x.needed(paths) == {x.turns}), None)
+
+
 def escape(text: str) -> str:
     """Put a backslash into every ``<|``, and one more into those that already have some."""
     return re.sub(r"<(\\*)\|", r"<\\\1|", text)
@@ -121,17 +147,16 @@ def format_records(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, re
     are formatted row by row, other columns are ignored, and an empty table
     gives an empty result.
     """
-    by_print = {fingerprint(layout.paths()): layout for layout in layouts}
 
     def convert(text: str | None) -> tuple[str | None, list[dict], str | None]:
         try:
             value = json.loads(text or "null")
         except ValueError:
             value = None
-        layout = by_print.get(fingerprint(field_paths(value))) if isinstance(value, dict) else None
+        paths = frozenset(field_paths(value)) if isinstance(value, dict) else frozenset()
+        layout, empty = recognised(paths, layouts)
         if layout is None:
-            empty = next((x for x in layouts if x.turns and value == {x.turns: []}), None)
-            return ("", [], empty.name) if empty else (None, [], None)
+            return ("", [], empty.name) if empty and value[empty.turns] == [] else (None, [], None)
         formatted, spans = write_turns(layout.read(value))
         return formatted, [{"start": s, "length": n} for s, n in spans], layout.name
 

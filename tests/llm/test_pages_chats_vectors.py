@@ -116,6 +116,26 @@ def test_chat_layouts(spark):
     assert read == {1: (2, 0), 2: (1, 0)}
 
 
+def test_chat_layouts_with_more_or_fewer_fields(spark):
+    # Records made up for the test.
+    said = [{"role": "user", "content": "q", "name": "Kim"}, {"role": "assistant", "content": "a"}]
+    records = [
+        {"id": 7, "source": {"site": "x", "tags": ["y"]}, "messages": said},
+        {"id": "b", "prompt": "q", "response": "a"},
+        {"instruction": "i", "output": "a"},
+        {"instruction": "i", "input": "q", "output": "a", "id": 1},
+        {"id": 3, "messages": []},
+        {"prompt": "q", "response": "a", "context": "said too"},
+        {"id": 3},
+    ]
+    df = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "conv_id long, record string")
+    got = {r["conv_id"]: r["formatted"] for r in format_records(df).collect()}
+    assert read_turns(got[0]) == read_turns(got[1]) == [("user", "q"), ("assistant", "a")]
+    assert read_turns(got[2]) == [("system", "i"), ("assistant", "a")]
+    assert read_turns(got[3]) == [("system", "i"), ("user", "q"), ("assistant", "a")]
+    assert (got[4], got[5], got[6]) == ("", None, None)
+
+
 @pytest.mark.parametrize("shard", [40, 10_000])
 def test_top_k_matches_all_pairs(spark, monkeypatch, shard):
     monkeypatch.setattr("funnelforge.llm.vector_search.SHARD_VECTORS", shard)
