@@ -38,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule; null and empty texts fail."""
-    return apply_rules(docs, into="__quality").where("__quality.kept").drop("__quality")
+    return apply_rules(docs, into="__quality", language="lang").where("__quality.kept").drop("__quality")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

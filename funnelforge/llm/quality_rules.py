@@ -16,7 +16,9 @@ from funnelforge.llm.words import SEPARATORS, words
 
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of the languages of the corpus (English, German, French, Spanish).
+#: Labels of the languages that ``STOP_WORDS`` covers, without region.
+STOP_WORD_LANGUAGES = ("en", "eng", "de", "deu", "ger", "fr", "fra", "fre", "es", "spa")
+#: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
     "the of and to in a is that it for was on with as be this are by from at or an "
     "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine "
@@ -41,7 +43,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", least=2.0, most=20.0),
     Rule("symbols", "n_symbols", "n_words", most=0.5),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", most=0.5),
-    Rule("stop_words", "n_stop_words", "n_words", least=0.02),
+    Rule("stop_words", "n_stop_words", "n_covered_words", least=0.02),
     Rule("unfinished_lines", "n_ellipsis_lines", "n_lines", most=0.5),
 )
 
@@ -51,13 +53,15 @@ MAX_REPEAT_PERCENT = 50
 _PREFIX = "__quality_"
 
 
-def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
+def text_measures(docs: DataFrame, text: str = "text", language: str | None = None) -> DataFrame:
     """``docs`` with a struct column ``__quality_measures`` of counts over the whole text.
 
     ``n_repeat_words`` counts words inside any three-word window that occurs
     twice or more.  Windows are sorted by hash together with their position,
     so a repeated window stands beside its twin; the cost is n log n for a
-    text of n words.  Null texts count as empty.
+    text of n words.  Null texts count as empty.  ``n_covered_words`` is the
+    number of words if the column ``language`` names a language whose stop
+    words are known, or if there is no such column, and else 0.
     """
     t = F.coalesce(F.col(text), F.lit(""))
     words_col, lines_col, windows_col = (F.col(_PREFIX + x) for x in ("words", "lines", "windows"))
@@ -82,8 +86,12 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     starts = F.transform(F.filter(windows_col, has_twin), lambda x: x["i"])
     covered = F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2)))))
     stop_words = sorted(set(STOP_WORDS.split()))
+    known = F.lit(True)
+    if language is not None:
+        known = F.lower(F.regexp_extract(F.col(language), "^\\s*([A-Za-z]*)", 1)).isin(*STOP_WORD_LANGUAGES)
     measures = {
         "n_words": n,
+        "n_covered_words": F.when(known, n).otherwise(0),
         "word_chars": F.length(F.translate(t, SEPARATORS, "")),
         "n_symbols": F.length(t) - F.length(F.translate(t, SYMBOLS, "")),
         "n_lines": F.size(lines_col),
@@ -113,12 +121,15 @@ def apply_rules(
     max_repeat_percent: int = MAX_REPEAT_PERCENT,
     text: str = "text",
     into: str = "quality",
+    language: str | None = None,
 ) -> DataFrame:
     """``docs`` plus a struct ``into``: the counts, ``base_failed``, ``failed_rules`` and ``kept``.
 
     ``base_failed`` marks texts under ``min_words`` words or with more than
     ``max_repeat_percent`` percent of their words in repeated windows.  A null
-    or empty text fails it.  Rows are judged one by one: repeated rows get the
+    or empty text fails it.  With a column ``language``, the stop-word rule
+    judges only texts that it labels with a language of the list; texts in
+    other languages, and those without a label, pass it.  Rows are judged one by one: repeated rows get the
     same verdict, an empty table gives an empty one, and a column of the input
     already called ``into`` is replaced.
     """
@@ -134,4 +145,4 @@ def apply_rules(
     )
     # Always true, but not to the optimizer: else it would copy all of the above into a filter on the verdict, again and again.
     verdict = F.when(F.spark_partition_id() >= 0, verdict)
-    return text_measures(docs, text).withColumn(into, verdict).drop(_PREFIX + "measures")
+    return text_measures(docs, text, language).withColumn(into, verdict).drop(_PREFIX + "measures")

@@ -68,7 +68,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    judged = apply_rules(read(spark, data_dir, "documents").select("doc_id", "text"))
+    judged = apply_rules(read(spark, data_dir, "documents").select("doc_id", "text", "lang"), language="lang")
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
     return judged.select("doc_id", *[f"quality.{c}" for c in columns])
 

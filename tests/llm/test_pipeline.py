@@ -42,6 +42,13 @@ def test_stages(spark, docs):
     assert packed.where("start = 0").count() == left.count()
 
 
+def test_languages_without_stop_words_pass(spark):
+    # Made-up words with Polish endings.
+    text = " ".join(f"{a}{b}" for a in ("drzew", "rzek", "dom", "las", "mow", "chodz", "ran", "wod") for b in ("ami", "ach", "owi", "om", "ego", "ymi", "iej", "emu"))
+    df = spark.createDataFrame([(1, text, "pl"), (2, text, "en-GB"), (3, text, None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_good_texts(spark, df, "").collect()} == {1, 3}
+
+
 def test_empty_input(spark, docs):
     left = docs.limit(0)
     for name, stage in corpus_pipeline.STAGES:
