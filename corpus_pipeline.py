@@ -42,12 +42,22 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one row of each group of near-duplicates: the one with the smallest id, or any if none has an id.
 
-    Repeated rows collapse to one.  Rows without an id stay as they are.
+    Rows are told apart by a key of their own, so ids may be missing or stand
+    on several texts.  Texts without words are near-duplicates of nothing;
+    of those only repeated ids go.
     """
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
+    rows = store(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("__row"), F.col("component_id").alias("__group"), (F.col("n_shingles") > 0).alias("__words"))
+    ids = rows.select("__row", "doc_id").join(groups, "__row")
+    # The id tells wordless rows apart, and the row those without an id.
+    wordless_id = F.when(~F.col("__words"), F.col("doc_id"))
+    group = F.when(F.col("__words") | F.col("doc_id").isNull(), F.col("__group"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    kept = ids.groupBy(group.alias("__group"), wordless_id.alias("__id")).agg(first.alias("__first")).select("__first.__row")
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -36,12 +36,21 @@ def test_stages(spark, docs):
         counts[name] = Counter(r["doc_id"] for r in left.collect())
     assert set(range(60)) <= set(counts["language_id"]) and not {80, 81} & set(counts["language_id"])
     assert 82 in counts["language_id"] and 82 not in counts["quality_rules"] and {*range(60), 70, 71} <= set(counts["quality_rules"])
-    assert counts["near_duplicates"] == Counter([*range(60), None])
+    assert counts["near_duplicates"] == Counter(range(60))
     assert set(counts["source_mix"].values()) <= {1, 2}
     packed = corpus_pipeline.pack(spark, left, "")
     assert packed.where("start = 0").count() == left.count()
 
 
+def test_one_row_per_group_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    # Exact copies without an id, one id on two texts, and texts that only rows without an id have.
+    rows = [(1, a), (None, a), (None, a + " end"), (2, b), (2, c), (3, c), (None, d), (None, d), (4, ""), (4, ""), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect())
+    assert got == Counter([(1, a), (2, b), (2, c), (None, d), (4, ""), (None, None)])
+
+
 def test_languages_without_stop_words_pass(spark):
     # Made-up words with Polish endings.
     text = " ".join(f"{a}{b}" for a in ("drzew", "rzek", "dom", "las", "mow", "chodz", "ran", "wod") for b in ("ami", "ach", "owi", "om", "ego", "ymi", "iej", "emu"))
