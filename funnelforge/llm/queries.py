@@ -12,6 +12,7 @@ from funnelforge.llm.language_model import score_texts
 from funnelforge.llm.near_duplicates import near_duplicates
 from funnelforge.llm.packing import pack_documents
 from funnelforge.llm.page_text import extract_text
+from funnelforge.llm.quality_ranking import fit_quality_model, quality_score
 from funnelforge.llm.quality_rules import apply_rules
 from funnelforge.llm.source_mix import mix_sources
 from funnelforge.llm.tables import read
@@ -23,9 +24,9 @@ def _tokenizer(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _held_out(parts: int) -> Column:
+def _held_out(parts: int, part: int = 2) -> Column:
     """One part in ``parts`` of all documents, by a checksum of the id, that no model learns from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *[f"quality.{c}" for c in columns])
 
 
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, learned from the quality labels of two thirds of them."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_quality_model(docs, read(spark, data_dir, "labels").where(~_held_out(3, 1)))
+    scored = docs.select("doc_id", _held_out(3, 1).alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def document_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Places of all documents' tokens in training sequences of 2048 tokens."""
     return pack_documents(read(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir))
