@@ -7,6 +7,10 @@ joined.
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,17 +19,18 @@ from funnelforge.functions.exprs import parse_date, parse_flag, rnd, utc_day
 ARMS = ("control", "treatment")
 
 
+def first_exposures(exposures: DataFrame) -> DataFrame:
+    """(visitor_id, test_name, first): the exposure with which each visitor joined each test, and its arm."""
+    served = exposures.where(F.col("variant").isin(*ARMS))
+    return served.groupBy("visitor_id", "test_name").agg(F.min(F.struct("exposed_at", "exposure_id", "variant")).alias("first"))
+
+
 def joined_and_paid(exposures: DataFrame, raw_funnel: DataFrame) -> DataFrame:
     """(visitor_id, test_name, variant, joined, paid): one row per visitor and test; ``paid`` may be NULL.
 
     Exposures and paid days are both reduced per visitor before they meet.
     """
-    joined = (
-        exposures.where(F.col("variant").isin(*ARMS))
-        .groupBy("visitor_id", "test_name")
-        .agg(F.min(F.struct("exposed_at", "exposure_id", "variant")).alias("first"))
-        .select("visitor_id", "test_name", "first.variant", utc_day("first.exposed_at").alias("joined"))
-    )
+    joined = first_exposures(exposures).select("visitor_id", "test_name", "first.variant", utc_day("first.exposed_at").alias("joined"))
     payers = (
         raw_funnel.where(parse_flag("converted_paid"))
         .groupBy("visitor_id")
@@ -83,3 +88,48 @@ def conversion_delay(enrolled: DataFrame) -> DataFrame:
         rnd(F.expr("percentile(delay, 0.5, n)"), 1).alias("med_days"),
         F.min(F.when(late_enough, F.col("delay"))).cast("bigint").alias("days_to_90_pct"),
     )
+
+
+def redrawn_means(values: np.ndarray, visitors: np.ndarray, draws: int, seed: int) -> np.ndarray:
+    """Means of ``draws`` samples of all visitors with replacement, from how many visitors have each value."""
+    rng = np.random.default_rng(seed)
+    n = int(visitors.sum())
+    at_once = max(1, 2_000_000 // len(values))
+    sizes = [min(at_once, draws - done) for done in range(0, draws, at_once)]
+    return np.concatenate([rng.multinomial(n, visitors / n, size=size) @ values for size in sizes]) / n
+
+
+def revenue_lift(exposures: DataFrame, payments: DataFrame, draws: int = 10_000, min_visitors: int = 100) -> DataFrame:
+    """Mean revenue per visitor of both arms of each test, and a 95 % bootstrap interval of the difference.
+
+    ``payments`` has ``visitor_id, event_ts, revenue_cents``; those before a
+    visitor joined the test do not count.  Only the number of visitors per
+    amount is redrawn, which gives the same means as redrawing visitors, so
+    the work depends on the number of different amounts.  The seed comes from
+    the names of test and arm: a rerun gives the same interval.  An arm with
+    fewer than ``min_visitors`` gives no interval.
+    """
+    joined = first_exposures(exposures).select("visitor_id", "test_name", "first.variant", "first.exposed_at")
+    earned = joined.join(payments, "visitor_id").where("event_ts >= exposed_at")
+    earned = earned.groupBy("visitor_id", "test_name").agg(F.sum("revenue_cents").alias("cents"))
+    per_visitor = joined.join(earned, ["visitor_id", "test_name"], "left").withColumn("cents", F.coalesce("cents", F.lit(0)))
+    amounts = per_visitor.groupBy("test_name", "variant", "cents").agg(F.count(F.lit(1)).alias("n"))
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        test = frame["test_name"].iloc[0]
+        arms = [frame[frame["variant"] == a].sort_values("cents") for a in ARMS]
+        counts = [int(a["n"].sum()) for a in arms]
+        means = [float((a["cents"] * a["n"]).sum()) / n if n else None for a, n in zip(arms, counts, strict=True)]
+        low = high = None
+        if min(counts) >= min_visitors:
+            seeds = [zlib.crc32(f"{test}:{a}".encode()) for a in ARMS]
+            c, t = (redrawn_means(a["cents"].to_numpy(np.float64), a["n"].to_numpy(), draws, s) for a, s in zip(arms, seeds, strict=True))
+            low, high = np.quantile(t - c, [0.025, 0.975])
+        difference = means[1] - means[0] if all(counts) else None
+        return pd.DataFrame([(test, *counts, *means, difference, low, high)], columns=[f.split()[0] for f in schema.split(", ")])
+
+    schema = (
+        "test_name string, control_n long, treatment_n long, control_mean_cents double, treatment_mean_cents double, "
+        "diff_cents double, ci_low_cents double, ci_high_cents double"
+    )
+    return amounts.groupBy("test_name").applyInPandas(compare, schema)

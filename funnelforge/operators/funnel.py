@@ -53,8 +53,8 @@ def funnel_overview(silver: DataFrame, by: Keys = ("channel", "partner_id"), spe
 
 
 def select_segments(df: DataFrame, dim: str, values: Sequence[str]) -> DataFrame:
-    """Rows whose ``dim`` is one of ``values``, ordered by it (the filter reaches the Parquet scan)."""
-    return df.where(F.col(dim).isin(*values)).orderBy(F.col(dim).asc_nulls_last())
+    """Rows whose ``dim`` is one of ``values`` (the filter reaches the Parquet scan)."""
+    return df.where(F.col(dim).isin(*values))
 
 
 def order_overview(overview: DataFrame, by: Keys = ("channel", "partner_id"), spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:

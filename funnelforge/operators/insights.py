@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelforge.functions.exprs import count_true, pct, rnd
+from funnelforge.operators.funnel import select_segments
 from funnelforge.spec import DEFAULT_FUNNEL, FunnelSpec
 
 
@@ -68,7 +69,7 @@ def best_channel_device(silver: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) ->
 
 def compare_speed(times: DataFrame, a: str = "referral", b: str = "paid_social") -> DataFrame:
     """Mean full journey of two channels and the faster one (an exact tie names ``b``)."""
-    pick = times.where(F.col("channel").isin(a, b)).agg(
+    pick = select_segments(times, "channel", (a, b)).agg(
         F.max(F.when(F.col("channel") == F.lit(a), F.col("avg_days_full_journey"))).alias("days_a"),
         F.max(F.when(F.col("channel") == F.lit(b), F.col("avg_days_full_journey"))).alias("days_b"),
     )

@@ -2,9 +2,10 @@
 tables (``funnel_events``, ``ab_tests``, ``funnel_updates``, ``web_events``,
 ``ab_exposures``, ``charges``) and returns the job's result as a DataFrame.
 
-Jobs that store tables write them into a fresh run folder inside the
-shared folder named by ``spark.checkpoint.dir`` and return what they read
-back.  Analytical jobs build silver lazily from the raw records, so Catalyst
+Jobs that store tables write them into a new run and then make it the current
+one: under ``spark.funnelforge.store.dir`` if that is set, where the next run
+replaces it, else in a fresh folder inside the shared folder named by
+``spark.checkpoint.dir``.  They return what they read back.  Analytical jobs build silver lazily from the raw records, so Catalyst
 prunes the scan to the few columns each aggregate needs.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelforge.operators import events as ev
 from funnelforge.operators import experiments as ab
-from funnelforge.operators import exposures, funnel, insights, reconcile, revenue, sessions
+from funnelforge.operators import exposures, funnel, insights, journeys, reconcile, revenue, sessions, snapshots
 from funnelforge.operators import silver as sv
 from funnelforge.operators.star import star_schema
 from funnelforge.plans.medallion import MedallionBuild
@@ -26,6 +27,7 @@ from funnelforge.sources.io import (
     input_path,
     job_dir,
     new_run_dir,
+    published_run,
     read_charges,
     read_enrolments,
     read_exposures,
@@ -131,9 +133,11 @@ def gold_ab_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the four gold tables and export each as one CSV file; return row counts."""
+    """Build the four gold tables and export each as one CSV file in the run's ``csv`` folder; return row counts."""
     b = build(spark, data_dir, "gold_csv_export")
-    return b.export_gold_csv()
+    counts = b.export_gold_csv()
+    b.commit()
+    return counts
 
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +156,10 @@ def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver partitioned by partner and landing year and month; return rows per partition."""
     from funnelforge.plans.layout import read_partitioned_silver, write_partitioned_silver
 
-    path = new_run_dir(spark, "silver_partitioned_write") + "/silver_funnel"
     silver = silver_view(spark, data_dir)
-    write_partitioned_silver(silver, path)
+    with published_run(spark, "silver_partitioned_write") as run:
+        path = run.path("silver_funnel")
+        write_partitioned_silver(silver, path)
     stored = read_partitioned_silver(spark, path, silver.schema)
     return stored.groupBy("partner_id", "landing_year", "landing_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows")
@@ -240,15 +245,13 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dimension table per attribute and a fact table keyed on them; returns all dimension rows."""
     from funnelforge.operators.star import STAR_DIMENSIONS
 
-    out = new_run_dir(spark, "star_schema_build")
     dims, fact = star_schema(silver_view(spark, data_dir))
-    stored = write_table(dims, f"{out}/dimension_rows")
-    for name, _ in STAR_DIMENSIONS:
-        write_table(
-            stored.where(F.col("dimension") == name).select(F.col("dim_key").alias(f"{name}_key"), "value", "n_visitors"),
-            f"{out}/dim_{name}",
-        )
-    write_table(fact, f"{out}/fact_visitor_funnel")
+    with published_run(spark, "star_schema_build") as run:
+        stored = run.write("dimension_rows", dims)
+        for name, _ in STAR_DIMENSIONS:
+            own = stored.where(F.col("dimension") == name)
+            run.write(f"dim_{name}", own.select(F.col("dim_key").alias(f"{name}_key"), "value", "n_visitors"))
+        run.write("fact_visitor_funnel", fact)
     return stored
 
 
@@ -296,6 +299,7 @@ def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build(spark, data_dir, "insight_summary", store_inputs=False)
     gold = b.gold()
     slices = b.store.write("channel_device_counts", insights.slice_counts(b.silver()))
+    b.commit()
     return insights.insight_summary(
         gold["gold_funnel_overview"], gold["gold_dropoff_analysis"], slices, gold["gold_ab_test_results"], gold["gold_time_to_convert"]
     )
@@ -313,11 +317,10 @@ def funnel_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from funnelforge.operators import quality
 
-    out = new_run_dir(spark, "funnel_record_quarantine")
-    checked = write_table(quality.quarantine_reasons(raw_funnel(spark, data_dir)), f"{out}/checked_records")
-    bad = checked.where(F.col("reason").isNotNull())
-    write_table(bad, f"{out}/quarantine")
-    write_table(sv.silver_funnel(checked.where(F.col("reason").isNull()).drop("reason")), f"{out}/silver_funnel_valid")
+    with published_run(spark, "funnel_record_quarantine") as run:
+        checked = run.write("checked_records", quality.quarantine_reasons(raw_funnel(spark, data_dir)))
+        bad = run.write("quarantine", checked.where(F.col("reason").isNotNull()))
+        run.write("silver_funnel_valid", sv.silver_funnel(checked.where(F.col("reason").isNull()).drop("reason")))
     for row in quality.reason_counts(bad).collect():
         log.info("quarantined %d rows: %s", row["n_rows"], row["reason"])
     return checked.select("event_id", "visitor_id", "reason")
@@ -332,9 +335,8 @@ def funnel_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_visitor_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one silver row per visitor, from the most recently issued record."""
-    out = new_run_dir(spark, "funnel_visitor_dedup")
-    kept = sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))
-    stored = write_table(kept, f"{out}/silver_funnel_dedup")
+    with published_run(spark, "funnel_visitor_dedup") as run:
+        stored = run.write("silver_funnel_dedup", sv.kept_silver_per_visitor(raw_funnel(spark, data_dir)))
     return stored.select("visitor_id", "event_id", "n_records", "funnel_stage", "dropped_at")
 
 
@@ -359,18 +361,18 @@ def medallion_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFra
 
 def partner_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far partners' records and our click-stream agree, per partner and step; stores the visitors who differ."""
-    out = new_run_dir(spark, "partner_event_reconciliation")
     partner = sv.silver_upsert(raw_funnel(spark, data_dir), raw_updates(spark, data_dir))
     events = ev.visitor_funnels(raw_web_events(spark, data_dir))
-    compared = write_table(reconcile.compare_visitor_steps(partner, events), f"{out}/compared_steps")
-    write_table(compared.where("in_partner != in_events").drop("same_day"), f"{out}/one_sided_steps")
+    with published_run(spark, "partner_event_reconciliation") as run:
+        compared = run.write("compared_steps", reconcile.compare_visitor_steps(partner, events))
+        run.write("one_sided_steps", compared.where("in_partner != in_events").drop("same_day"))
     return reconcile.step_agreement(compared)
 
 
 def visitor_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the validity-dated history of every visitor's extracted versions."""
-    out = new_run_dir(spark, "visitor_history_scd2")
-    return write_table(sv.visitor_history(raw_updates(spark, data_dir)), f"{out}/visitor_history")
+    with published_run(spark, "visitor_history_scd2") as run:
+        return run.write("visitor_history", sv.visitor_history(raw_updates(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------
@@ -428,6 +430,18 @@ def ab_conversion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposures.conversion_delay(exposures.joined_and_paid(raw_exposures(spark, data_dir), raw_funnel(spark, data_dir)))
 
 
+def ab_exposure_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of the visitor at every experiment exposure."""
+    return snapshots.exposure_snapshot(raw_exposures(spark, data_dir), raw_updates(spark, data_dir), raw_web_events(spark, data_dir))
+
+
+def ab_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per enrolled visitor of both arms of every experiment, with an interval of the difference."""
+    payments = revenue.purchase_events(raw_web_events(spark, data_dir)).where("kind = 'payment'")
+    booked = payments.join(revenue.revenue_per_event(raw_charges(spark, data_dir)), "event_id")
+    return exposures.revenue_lift(raw_exposures(spark, data_dir), booked.select("visitor_id", "event_ts", "revenue_cents"))
+
+
 def enrol_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly floor(0.3 x N) visitors chosen by a salted hash."""
     return ab.enrol_sample(raw_funnel(spark, data_dir).select("visitor_id"))
@@ -445,8 +459,8 @@ def assign_arms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the click-stream with each event's first delivery only."""
-    out = new_run_dir(spark, "web_events_dedup")
-    return write_table(ev.dedup_web_events(raw_web_events(spark, data_dir)), f"{out}/web_events_dedup")
+    with published_run(spark, "web_events_dedup") as run:
+        return run.write("web_events_dedup", ev.dedup_web_events(raw_web_events(spark, data_dir)))
 
 
 def funnel_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,10 +526,21 @@ def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.channel_attribution(events, raw_charges(spark, data_dir))
 
 
+def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payers that would be lost if a channel were switched off."""
+    run = new_run_dir(spark, "channel_removal_effect")
+    return journeys.channel_removal_effect(write_table(revenue.purchase_events(raw_web_events(spark, data_dir)), f"{run}/purchase_events"))
+
+
+def time_to_pay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each channel's visitors who have paid by each day after landing."""
+    return journeys.time_to_pay_curve(raw_web_events(spark, data_dir))
+
+
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the click-stream grouped into sessions."""
-    out = new_run_dir(spark, "visitor_sessions")
-    return write_table(sessions.visitor_sessions(sessions.session_events(raw_web_events(spark, data_dir))), f"{out}/visitor_sessions")
+    with published_run(spark, "visitor_sessions") as run:
+        return run.write("visitor_sessions", sessions.visitor_sessions(sessions.session_events(raw_web_events(spark, data_dir))))
 
 
 # ---------------------------------------------------------------------------
@@ -527,12 +552,12 @@ def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame
     """Train on visitors landing before the cut-off, store the model, score later visitors."""
     from funnelforge.operators import models
 
-    out = new_run_dir(spark, "conversion_propensity_model")
-    frame = write_table(models.propensity_frame(sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))), f"{out}/features")
-    model = models.store_propensity_model(models.train_propensity(frame), out)
-    scored = write_table(models.score_propensity(model, frame), f"{out}/scores")
-    metrics = models.evaluate_propensity(scored)
-    models.store_model_info(spark, metrics, out)
+    with published_run(spark, "conversion_propensity_model") as run:
+        frame = run.write("features", models.propensity_frame(sv.kept_silver_per_visitor(raw_funnel(spark, data_dir))))
+        model = models.store_propensity_model(models.train_propensity(frame), run.path("propensity"))
+        scored = run.write("scores", models.score_propensity(model, frame))
+        metrics = models.evaluate_propensity(scored)
+        models.store_model_info(spark, metrics, run.path("propensity"))
     log.info("propensity model: %s", metrics)
     return scored
 

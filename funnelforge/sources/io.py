@@ -12,6 +12,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -274,3 +276,14 @@ class LayerStore:
         if run is None:
             raise FileNotFoundError(f"no committed build under {self.root}")
         return self.spark.read.parquet(self.path(name, run))
+
+
+@contextmanager
+def published_run(spark: SparkSession, job: str) -> Iterator[LayerStore]:
+    """A new run of ``job`` whose tables replace those of the last run when the block ends.
+
+    If the block fails, the last run stays the current one.
+    """
+    store = LayerStore(spark, job_dir(spark, job))
+    yield store
+    store.commit()

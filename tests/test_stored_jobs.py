@@ -14,7 +14,8 @@ from funnelforge.operators.events import paid_retention_by_cohort
 from funnelforge.operators.models import paid_conversion_forecast
 from funnelforge.operators.silver import record_number
 from funnelforge.plans import jobs
-from funnelforge.sources.io import LayerStore
+from funnelforge.plans.medallion import MedallionBuild
+from funnelforge.sources.io import LayerStore, published_run
 from funnelforge.streaming.jobs import bronze_incremental_append_job
 from funnelforge.streaming.tables import BatchTable
 
@@ -29,6 +30,52 @@ def test_second_run_replaces_the_first(spark, sf0001, store_dir):
     assert LayerStore(spark, f"{store_dir}/nothing").latest_run() is None
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("gold_csv_export", "csv/gold_funnel_overview.csv"),
+        ("silver_partitioned_write", "silver_funnel"),
+        ("star_schema_build", "fact_visitor_funnel"),
+        ("insight_summary", "channel_device_counts"),
+        ("funnel_record_quarantine", "quarantine"),
+        ("funnel_visitor_dedup", "silver_funnel_dedup"),
+        ("partner_event_reconciliation", "one_sided_steps"),
+        ("visitor_history_scd2", "visitor_history"),
+        ("web_events_dedup", "web_events_dedup"),
+        ("visitor_sessions", "visitor_sessions"),
+        ("conversion_propensity_model", "propensity/model_info"),
+    ],
+)
+def test_every_storing_job_has_one_current_table(spark, sf0001, store_dir, job, table):
+    store = LayerStore(spark, f"{store_dir}/{job}")
+    runs = []
+    for _ in range(2):
+        getattr(jobs, job)(spark, sf0001)
+        runs.append(store.latest_run())
+        assert spark.read.text(store.path(table, runs[-1])).count() > 0
+    assert runs[0] < runs[1]
+
+
+def test_failed_run_is_not_published(spark, store_dir):
+    with published_run(spark, "job") as run:
+        run.write("t", spark.range(3))
+    with pytest.raises(ZeroDivisionError), published_run(spark, "job") as failed:
+        failed.write("t", spark.range(9))
+        raise ZeroDivisionError
+    assert run.latest_run() == run.run_id != failed.run_id
+    assert run.read_current("t").count() == 3
+
+
+def test_unread_flags_are_counted(spark, sf0001):
+    records = [("EVT1", "V1", "maybe", "1"), ("EVT2", "V2", None, "TRUE"), ("EVT3", "V3", "", "2")]
+    folder = tempfile.mkdtemp()
+    rows = spark.createDataFrame(records, "event_id string, visitor_id string, visited string, signed_up string")
+    spark.read.parquet(f"{sf0001}/funnel_events.parquet").limit(0).unionByName(rows, allowMissingColumns=True).write.parquet(f"{folder}/funnel_events.parquet")
+    run = MedallionBuild(spark, folder, f"{folder}/out")
+    assert run.silver().count() == 3
+    assert run.report["unread_flags"] == 3
+
+
 def test_append_job_goes_on_where_it_stopped(spark, sf0001, store_dir):
     first = bronze_incremental_append_job(spark, sf0001).collect()
     assert sorted(map(str, bronze_incremental_append_job(spark, sf0001).collect())) == sorted(map(str, first))
