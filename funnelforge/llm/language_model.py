@@ -123,12 +123,16 @@ class Block:
         context, follower = self.words[found // n], self.words[found % n]
         top = np.uint64(64 - PRINT_BITS)
         self.pairs = ((context >> top) << np.uint64(PRINT_BITS)) | (follower >> top)
-        self.word_shard = (self.words % np.uint64(shards)).astype(np.int64)
-        self.pair_shard = (mix(context + mix(follower)) % np.uint64(shards)).astype(np.int64)
+        # Sorted by shard once, so that the work does not grow with the number of shards.
+        word_shard = (self.words % np.uint64(shards)).astype(np.int64)
+        pair_shard = (mix(context + mix(follower)) % np.uint64(shards)).astype(np.int64)
+        self.by_shard = np.argsort(word_shard, kind="stable"), np.lexsort((self.pairs, pair_shard))
+        self.bounds = [np.searchsorted(x[order], np.arange(shards + 1)) for x, order in zip((word_shard, pair_shard), self.by_shard, strict=True)]
 
     def of_shard(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of the shard's words and pairs."""
-        return np.flatnonzero(self.word_shard == shard), np.flatnonzero(self.pair_shard == shard)
+        """Positions of the shard's words, in order, and of its pairs, in the order of their keys."""
+        words, pairs = (order[b[shard] : b[shard + 1]] for order, b in zip(self.by_shard, self.bounds, strict=True))
+        return words, pairs
 
 
 def _six_bytes(pairs: np.ndarray) -> bytes:
@@ -171,7 +175,6 @@ def score_texts(docs: DataFrame, training: str = "training") -> DataFrame:
         rows = []
         for shard in range(shards):
             words, pairs = block.of_shard(shard)
-            pairs = pairs[np.argsort(block.pairs[pairs], kind="stable")]
             counts = [x.astype("<u4").tobytes() for x in (block.word_counts[words], block.pair_counts[pairs])]
             rows.append((own, shard, block.words[words].tobytes(), counts[0], _six_bytes(block.pairs[pairs]), counts[1]))
         return pa.table(dict(zip(("block", "shard", "words", "word_counts", "pairs", "pair_counts"), zip(*rows, strict=True), strict=True)))
@@ -208,7 +211,7 @@ def score_texts(docs: DataFrame, training: str = "training") -> DataFrame:
         for shard, w, p in zip(*(answers.column(c).to_pylist() for c in ("shard", "word_counts", "pair_codes")), strict=True):
             words, pairs = block.of_shard(shard)
             counts[words] = np.frombuffer(w, "<i8")
-            codes[pairs[np.argsort(block.pairs[pairs], kind="stable")]] = np.frombuffer(p, np.uint8)
+            codes[pairs] = np.frombuffer(p, np.uint8)
         single = (counts + 1) / (tokens + types + 1)
         # Rounding may not leave a pair more frequent than its context.
         seen = np.minimum(dequantise(codes)[block.pair], counts[block.context])

@@ -26,6 +26,8 @@ from funnelforge.llm.tables import store
 
 #: Words a worker remembers with their token ids; the memory starts anew beyond this.
 REMEMBERED_WORDS = 800_000
+#: Longer words, such as paragraphs without spaces, are forgotten after the texts that hold them.
+REMEMBERED_BYTES = 64
 #: Remainders are numbered in groups of about this many.
 GROUP_PIECES = 100_000
 
@@ -162,6 +164,9 @@ class WordEncoder:
             for _ in range(ids.count(None)):
                 at = ids.index(None, at + 1)
                 ids[at] = self.known[parts[at]]
+        for part in new:
+            if len(part) > REMEMBERED_BYTES:
+                del self.known[part]
         return [b"".join(ids) for ids in found]
 
 

@@ -31,7 +31,7 @@ def _held_out(parts: int, part: int = 2) -> Column:
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their five-word shingles, and which one to keep."""
-    return near_duplicates(read(spark, data_dir, "documents"), percent=85, chunks=6)
+    return near_duplicates(read(spark, data_dir, "documents"), percent=85)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

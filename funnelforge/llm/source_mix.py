@@ -9,10 +9,12 @@ size that is missing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelforge.llm.tables import store
 from funnelforge.llm.words import words
@@ -96,13 +98,11 @@ def mix_sources(
     drawn = _with_source(drawn, cut, "left")
     drawn = drawn.withColumn("sampled", (p > 0) & (F.col("cut").isNull() | (F.col("range") < F.col("cut.range"))))
     at_cut = (p > 0) & F.coalesce(F.col("range") == F.col("cut.range"), F.lit(False))
-    filled = _fill(drawn.where(at_cut).withColumn("gap", F.col("cut.gap"))).drop("gap")
     copies = F.col("certain") + F.col("sampled").cast("long")
-    return (
-        drawn.where(~at_cut | at_cut.isNull())
-        .unionByName(filled)
-        .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
-    )
+    result = ("doc_id", "source", "size", "source_size", "target", "certain", "sampled")
+    filled = _fill(drawn.where(at_cut).select("doc_id", "source", "size", "source_size", "target", "certain", "rank", F.col("cut.gap").alias("gap")))
+    mixed = drawn.where(~at_cut | at_cut.isNull()).select(*result).union(filled.select(*result))
+    return mixed.select(*result[:5], copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
 def _with_source(docs: DataFrame, by_source: DataFrame, how: str = "inner") -> DataFrame:
@@ -111,19 +111,19 @@ def _with_source(docs: DataFrame, by_source: DataFrame, how: str = "inner") -> D
     return docs.join(own, docs["source"].eqNullSafe(own["joined_source"]), how).drop("joined_source")
 
 
-def _fill(docs: DataFrame, passes: int = 4) -> DataFrame:
-    """Mark as ``sampled`` the documents that fill each source's ``gap``, lowest rank first.
+def _fill(docs: DataFrame) -> DataFrame:
+    """Mark as ``sampled`` the documents that fill each source's ``gap``: lowest rank first, each that still fits."""
 
-    A pass takes documents until one does not fit; the next pass goes on with
-    those behind it that are small enough for what is left.
-    """
-    whole = Window.partitionBy("source")
-    in_order = whole.orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    docs = docs.withColumn("sampled", F.lit(False))
-    for _ in range(passes):
-        fits = ~F.col("sampled") & (F.col("size") <= F.col("gap"))
-        docs = docs.withColumn("upto", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(in_order))
-        docs = docs.withColumn("now", fits & (F.col("upto") <= F.col("gap")))
-        docs = docs.withColumn("gap", F.col("gap") - F.sum(F.when(F.col("now"), F.col("size")).otherwise(0)).over(whole))
-        docs = docs.withColumn("sampled", F.col("sampled") | F.col("now"))
-    return docs.drop("upto", "now")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, gap = object(), 0.0
+        for batch in batches:
+            sampled = []
+            for own, size, whole_gap in zip(*(batch.column(c).to_pylist() for c in ("source", "size", "gap")), strict=True):
+                if own != source:
+                    source, gap = own, whole_gap
+                sampled.append(size <= gap)
+                gap -= size * sampled[-1]
+            yield batch.append_column("sampled", pa.array(sampled, pa.bool_()))
+
+    in_order = docs.repartition("source").sortWithinPartitions("source", "rank", "doc_id", "size")
+    return in_order.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("sampled", T.BooleanType())]))

@@ -20,6 +20,8 @@ from funnelforge.llm.words import split_words
 
 #: Words a worker remembers with their counts; the memory starts anew beyond this.
 REMEMBERED_WORDS = 300_000
+#: Longer words, such as paragraphs without spaces, are counted anew each time.
+REMEMBERED_LENGTH = 64
 
 
 class LongestMatch:
@@ -122,9 +124,11 @@ def count_tokens(docs: DataFrame, pieces: list[str], word_start: str = "\u2581")
                 for word in found:
                     n = known.get(word)
                     if n is None:
+                        n = automaton.count(word_start + word)
                         if len(known) >= REMEMBERED_WORDS:
                             known.clear()
-                        n = known[word] = automaton.count(word_start + word)
+                        if len(word) <= REMEMBERED_LENGTH:
+                            known[word] = n
                     total += n
                 n_tokens[row] = total
             yield pa.RecordBatch.from_arrays(

@@ -15,7 +15,7 @@ import pytest
 from funnelforge.llm.language_id import fit_language_model, identify_languages
 from funnelforge.llm.language_model import EliasFano, PairTrie, dequantise, score_texts
 from funnelforge.llm.near_duplicates import near_duplicates
-from funnelforge.llm.packing import fill, pack_documents, plan_windows
+from funnelforge.llm.packing import WordEncoder, fill, pack_documents, plan_windows
 from funnelforge.llm.quality_rules import Rule, apply_rules
 from funnelforge.llm.source_mix import mix_sources
 from funnelforge.llm.token_counts import LongestMatch, count_tokens, load_pieces
@@ -155,6 +155,15 @@ def test_packing_round_trip(docs):
     assert sum(x < 2048 for x in fullness) <= 1
 
 
+def test_long_words_are_not_remembered():
+    """Paragraphs without spaces, as in Chinese, would fill the memory of a worker."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
+        encode = WordEncoder(f.read())
+    paragraphs = [chr(0x4E00 + i) * 400 + " short" for i in range(50)]
+    first = encode(paragraphs)
+    assert max(map(len, encode.known)) <= 64 and encode(paragraphs) == first
+
+
 def test_window_fill_is_the_best_subset():
     rng = random.Random(5)
     for _ in range(200):
@@ -192,6 +201,17 @@ def test_mix_meets_targets(docs):
         assert abs(taken[s] - want[s]) <= 0.02 * size[s] or size[s] > 25_000
 
 
+def test_mix_fills_gaps_until_nothing_fits(spark):
+    """Sizes that fit only after many larger ones have been passed over."""
+    rng = random.Random(6)
+    rows = [(i, "w " * rng.choice([1, 2, 3, 50, 70, 90]), rng.choice(["a", "b", None])) for i in range(300)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.7).collect()
+    for source in ("a", "b", None):
+        own = [r for r in got if r["source"] == source]
+        gap = own[0]["target"] - sum(r["taken"] for r in own)
+        assert gap >= 0 and all(r["size"] > gap for r in own if not r["copies"])
+
+
 def test_language_model_against_exact_counts(docs):
     rows = docs.withColumn("training", docs["doc_id"] % 5 != 0).collect()
     texts = [([*words_of(lower(r["text"] or "")), None], r["training"]) for r in rows]

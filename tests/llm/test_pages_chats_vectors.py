@@ -20,6 +20,22 @@ FRAME = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><scri
 <form><p>Name</p></form><footer>&copy; us</footer></body></html>"""
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<p title=don't>First part.</p><p>It's the second one.</p><p>Third</p>", ["First part.", "It's the second one.", "Third"]),
+        ('<p>See <a href="x"">link</a> here</p><p>"Quoted"</p>', ["See link here", '"Quoted"']),
+        ('<td width=5">Wide</td><p>13" screen</p>', ["Wide", '13" screen']),
+        ("<p data-x='a>b' title = \"c>d\">Kept</p><p class=a=b'c>Too</p>", ["Kept", "Too"]),
+        ("<p title=\"open>One</p><p>Two</p>", ["One", "Two"]),
+        ("<script type='x' defer'>no()</script><p>Yes</p>", ["Yes"]),
+        ("<p " + "=a" * 5000, ["<p " + "=a" * 5000]),
+    ],
+)
+def test_stray_quotes_in_tags(page, texts):
+    assert [said for _, said in blocks(page)] == texts
+
+
 def test_article_text(spark):
     pages = [(i, f"https://a.example/{i}", FRAME.format(title=f"T{i}", body=f"Body  {i}\n!"), "x") for i in range(5)]
     plain = "<html><body><div class='top'>Our site</div><div class='c'><h2>{0}</h2><p>text {0}</p><p>end {0}</p></div></body></html>"

@@ -51,6 +51,19 @@ def test_one_row_per_group_whatever_its_id(spark):
     assert got == Counter([(1, a), (2, b), (2, c), (None, d), (4, ""), (None, None)])
 
 
+def test_rows_without_an_id_meet_their_targets(spark):
+    rows = [(None, f"{i} " + "w " * (i % 30), f"s{i % 2}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    size, taken = Counter(), Counter()
+    for _, text, source in rows:
+        size[source] += len(text.split())
+    for r in corpus_pipeline.mix(spark, df, "").collect():
+        taken[r["source"]] += len(r["text"].split())
+    # By weight the first source would get more than twice its size; the other takes the rest.
+    assert taken["s0"] == 2 * size["s0"]
+    assert taken["s1"] == pytest.approx(1.5 * sum(size.values()) - taken["s0"], rel=0.01)
+
+
 def test_languages_without_stop_words_pass(spark):
     # Made-up words with Polish endings.
     text = " ".join(f"{a}{b}" for a in ("drzew", "rzek", "dom", "las", "mow", "chodz", "ran", "wod") for b in ("ami", "ach", "owi", "om", "ego", "ymi", "iej", "emu"))
