@@ -63,18 +63,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target sizes.
 
-    A document taken twice stands in two rows.  Rows that share id and source
-    are taken equally often.
+    A document taken twice stands in two rows.  Rows are drawn by a checksum
+    of id, source and text: those without an id are drawn one by one, and only
+    equal rows are taken equally often.  Null texts have size 0; a null source
+    is one of its own; an empty table stays empty.
     """
-    key = [F.col("doc_id").alias("__id"), F.col("source").alias("__source")]
-    copies = mix_sources(docs).groupBy(*key).agg(F.max("copies").alias("__copies")).where("__copies > 0")
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__source"))
-    taken = docs.join(copies, same).withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "source", "text"))
+    copies = mix_sources(keyed.select(F.col("__key").alias("doc_id"), "source", "text"))
+    copies = copies.groupBy(F.col("doc_id").alias("__key")).agg(F.max("copies").alias("__copies")).where("__copies > 0")
+    taken = keyed.join(copies, "__key").withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
     return taken.select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the tokens of all documents in training sequences."""
+    """Place the tokens of all documents in training sequences.
+
+    Null texts are their end token alone; an empty table gives no piece.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
