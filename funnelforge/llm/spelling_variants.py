@@ -37,7 +37,8 @@ _TEXT_CHUNK = 1 << 20
 
 def count_words(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
     """``word, n``: runs of letters of all texts, A-Z lower-cased, that are long and frequent enough."""
-    runs = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{min_length},}}"), F.lit(0))
+    # The look behind keeps the search from starting anew at every letter of a short run.
+    runs = F.regexp_extract_all("text", F.lit(f"(?<![{LETTERS}])[{LETTERS}]{{{min_length},}}+"), F.lit(0))
     spelled = docs.select(F.explode(runs).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     lower = F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return spelled.groupBy(lower.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
