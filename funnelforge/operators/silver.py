@@ -224,6 +224,11 @@ def visitor_silver(raw: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFra
     return _silver_of_versions(_newest_versions(raw.withColumn("extracted_at", F.lit(None).cast("timestamp"))), spec)
 
 
+def latest_extracts(updates: DataFrame) -> DataFrame:
+    """The text record and extract time of each visitor's newest version among ``updates``."""
+    return _newest_versions(updates).select("version.record.*", "version.extracted_at")
+
+
 def merge_extracts(silver: DataFrame, updates: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) -> DataFrame:
     """Stored :func:`visitor_silver` rows with later extracts merged in by visitor.
 

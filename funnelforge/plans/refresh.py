@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from funnelforge.functions.exprs import count_true_or_zero, is_valid_flag_text, pct
 from funnelforge.operators import funnel
-from funnelforge.operators import silver as sv
-from funnelforge.plans.medallion import GOLD_DROPOFF, GOLD_OVERVIEW, GOLD_TIME, SILVER
+from funnelforge.plans.medallion import GOLD_DROPOFF, GOLD_OVERVIEW, GOLD_TIME
+from funnelforge.plans.stored_silver import merge_into_silver, stored_silver
 from funnelforge.sources.io import LayerStore, job_dir
 from funnelforge.spec import FUNNEL_FLAG_COLUMNS
 
@@ -28,16 +28,14 @@ class SilverRefresh:
 
     def __init__(self, spark: SparkSession, raw: DataFrame, job: str):
         root = job_dir(spark, job)
-        if LayerStore(spark, root).latest_run() is None:
-            first = LayerStore(spark, root)
-            first.write(SILVER, sv.visitor_silver(raw))
-            first.commit()
-        self.before = LayerStore(spark, root).read_current(SILVER)
+        self.silver = stored_silver(spark, root, raw)
+        self.before = self.silver.read()
         self.store = LayerStore(spark, root)
 
     def merge(self, updates: DataFrame) -> DataFrame:
-        """Store silver with the extracts merged in; :meth:`commit` makes it current."""
-        self.after = self.store.write(SILVER, sv.merge_extracts(self.before, updates))
+        """Store the silver buckets that the extracts change; :meth:`commit` makes them current."""
+        self.silver = merge_into_silver(self.silver, self.store, updates)
+        self.after = self.silver.read()
         return self.after
 
     def report_flags(self, updates: DataFrame) -> None:

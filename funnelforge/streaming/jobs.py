@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 from funnelforge.functions.exprs import parse_flag, pct, seconds_between, utc_day, utc_hour_start
 from funnelforge.operators import events as ev
 from funnelforge.operators import silver as sv
-from funnelforge.sources.io import input_path, job_dir
+from funnelforge.plans.stored_silver import merge_into_silver, stored_silver
+from funnelforge.sources.io import LayerStore, input_path, job_dir, read_funnel_records
 from funnelforge.spec import AB_TEXT_SCHEMA, FUNNEL_TEXT_SCHEMA, FUNNEL_UPDATE_SCHEMA, WEB_EVENT_COLUMNS, WEB_EVENT_SCHEMA
 from funnelforge.streaming.tables import BatchTable, read_stream, run_until_caught_up
 
@@ -442,31 +443,26 @@ def stream_funnel_updates_merge(
     max_files_per_trigger: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Merge arriving partner extracts into silver by visitor, batch by batch.
-
-    The initial records and the extracts are two file streams feeding the
-    batch upsert's own plan: a grouped maximum per visitor over (extract
-    time, record text).  Spark's state store keeps each visitor's newest
-    version, so a batch reads and updates only the visitors it carries; the
-    maximum does not depend on arrival order, so an older extract arriving
-    late never wins and a replayed batch changes nothing.  Each batch
-    appends the changed visitors' silver rows as their newest version.
+    """Merge arriving partner extracts into stored silver by visitor, batch by batch.
+
+    Silver starts from the records at ``funnel_path``.  Each batch rewrites
+    only the buckets of its visitors and then makes the new version current.
+    A visitor's newest extract wins, so an older one arriving late never
+    overwrites it, and a replayed batch changes nothing.  Nothing is kept in
+    Spark's state store.
     """
-    base = read_stream(spark, funnel_path, FUNNEL_TEXT_SCHEMA, max_files_per_trigger)
-    updates = read_stream(spark, updates_path, FUNNEL_UPDATE_SCHEMA, max_files_per_trigger)
-    merged_stream = sv.silver_upsert(base, updates)
-    merged = BatchTable(spark, f"{out}/silver_current")
+    silver = stored_silver(spark, out, read_funnel_records(spark, funnel_path))
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        merged.write(changed, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal silver
+        run = LayerStore(spark, out)
+        merged = merge_into_silver(silver, run, batch)
+        run.commit()
+        silver = merged
 
-    run_until_caught_up(merged_stream, handle, f"{out}/_checkpoint", max_batches, output_mode="update")
-    current = merged.current(["visitor_id"])
-    if current is None:
-        return spark.createDataFrame([], sv.silver_upsert(
-            spark.createDataFrame([], FUNNEL_TEXT_SCHEMA), spark.createDataFrame([], FUNNEL_UPDATE_SCHEMA)
-        ).schema)
-    return current.select(*[c for c in current.columns if c != "batch_id"])
+    updates = read_stream(spark, updates_path, FUNNEL_UPDATE_SCHEMA, max_files_per_trigger)
+    run_until_caught_up(updates, handle, f"{out}/_checkpoint", max_batches)
+    return sv.current_columns(silver.read())
 
 
 def bronze_incremental_append(
