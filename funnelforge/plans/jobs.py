@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelforge.operators import events as ev
 from funnelforge.operators import experiments as ab
-from funnelforge.operators import exposures, funnel, insights, journeys, reconcile, revenue, sessions, snapshots
+from funnelforge.operators import billing, exposures, funnel, insights, journeys, reconcile, revenue, sessions, snapshots
 from funnelforge.operators import silver as sv
 from funnelforge.operators.star import star_schema
 from funnelforge.plans.medallion import MedallionBuild
@@ -526,6 +526,15 @@ def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.channel_attribution(events, raw_charges(spark, data_dir))
 
 
+def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments never booked or booked twice, hand-booked charges matched by time, and bookings without a payment."""
+    with published_run(spark, "billing_reconciliation") as run:
+        bookings = run.write("bookings", billing.distinct_bookings(raw_charges(spark, data_dir)))
+        booked = run.write("payments", billing.booked_payments(billing.received_payments(raw_web_events(spark, data_dir)), bookings))
+        matched = billing.match_by_time(run.write("time_line", billing.time_line(booked, bookings)))
+        return run.write("reconciliation", billing.billing_reconciliation(booked, bookings, matched))
+
+
 def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payers that would be lost if a channel were switched off."""
     run = new_run_dir(spark, "channel_removal_effect")
