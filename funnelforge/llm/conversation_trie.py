@@ -136,7 +136,7 @@ def block_nodes(paths: list[bytes], n_words: list[np.ndarray], copies: np.ndarra
         "conv_id": SparseTable(first).minimum(path, last), "n_convs": n_convs, "n_leaves": n_leaves,
         "saved_tokens": told_in_all - n_convs * upto(path, above) - newly,
         "path": np.where(depth == length[path], path, -1),
-    }
+    }
 
 
 def _partial_nodes(paths: DataFrame, borders: dict[int, tuple[int, int]]) -> DataFrame:
@@ -253,7 +253,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         F.min("conv_id").alias("conv_id"),
         *[F.sum(c).alias(c) for c in ("n_convs", "n_leaves", "saved_tokens")],
         F.max("ends").alias("ends"),
-    )
+    )
     nodes = store(nodes, "nodes")
 
     children = nodes.where("depth > 0").groupBy((F.col("depth") - 1).alias("depth"), F.col("p1").alias("k1"), F.col("p2").alias("k2"))
@@ -263,4 +263,4 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     return found.select(
         "conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).cast("long").alias("n_children"),
         "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.lit(hashlib.sha256(b"").hexdigest())).alias("ends_sha256"),
-    )
+    )

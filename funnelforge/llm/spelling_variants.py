@@ -227,7 +227,7 @@ def spelling_variants(docs: DataFrame, min_length: int = 7, min_count: int = 2,
     known = words.join(near, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(is_form, F.col("best.word")).alias("form"), F.when(is_form, -F.col("best.rank")).alias("form_n"),
-    )
+    )
     known = store(known, "forms")
 
     # Forms grow by ``ratio`` at every step, which bounds their number; following twice as many each time takes few joins.
