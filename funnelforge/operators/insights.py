@@ -67,14 +67,15 @@ def best_channel_device(silver: DataFrame, spec: FunnelSpec = DEFAULT_FUNNEL) ->
     return best_slice(slice_counts(silver, spec=spec), ["channel", "device"])
 
 
-def compare_speed(times: DataFrame, a: str = "referral", b: str = "paid_social") -> DataFrame:
-    """Mean full journey of two channels and the faster one (an exact tie names ``b``)."""
-    pick = select_segments(times, "channel", (a, b)).agg(
+def compare_speed(times: DataFrame, a: str = "referral", b: str = "paid_social", by: Sequence[str] = ()) -> DataFrame:
+    """Mean full journey of two channels and the faster one (an exact tie names ``b``), per group if ``by`` is given."""
+    pick = select_segments(times, "channel", (a, b)).groupBy(*by).agg(
         F.max(F.when(F.col("channel") == F.lit(a), F.col("avg_days_full_journey"))).alias("days_a"),
         F.max(F.when(F.col("channel") == F.lit(b), F.col("avg_days_full_journey"))).alias("days_b"),
     )
     both = F.col("days_a").isNotNull() & F.col("days_b").isNotNull()
     return pick.select(
+        *by,
         F.lit(a).alias("channel_a"),
         "days_a",
         F.lit(b).alias("channel_b"),

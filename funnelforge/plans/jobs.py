@@ -22,6 +22,7 @@ from funnelforge.operators import billing, exposures, funnel, insights, journeys
 from funnelforge.operators import silver as sv
 from funnelforge.operators.star import star_schema
 from funnelforge.plans.medallion import MedallionBuild
+from funnelforge.plans.partner_reports import store_partner_reports
 from funnelforge.plans.refresh import SilverRefresh
 from funnelforge.sources.io import (
     input_path,
@@ -305,6 +306,11 @@ def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def partner_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline findings of every partner and month, from the partner's own visitors; stored per partner."""
+    return store_partner_reports(spark, raw_funnel(spark, data_dir), raw_enrolments(spark, data_dir), "partner_monthly_report")
+
+
 # ---------------------------------------------------------------------------
 # Data quality and versioned records
 # ---------------------------------------------------------------------------
