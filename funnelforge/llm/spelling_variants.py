@@ -19,6 +19,8 @@ the second half of what they read: never near the root, where all words meet.
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,9 +39,16 @@ _TEXT_CHUNK = 1 << 20
 
 def count_words(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
     """``word, n``: runs of letters of all texts, A-Z lower-cased, that are long and frequent enough."""
-    # The look behind keeps the search from starting anew at every letter of a short run.
-    runs = F.regexp_extract_all("text", F.lit(f"(?<![{LETTERS}])[{LETTERS}]{{{min_length},}}+"), F.lit(0))
-    spelled = docs.select(F.explode(runs).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    runs = re.compile(f"[{LETTERS}]{{{min_length},}}")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for text in batch.column("text"):
+                counts.update(runs.findall(text.as_py() or ""))
+            yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    spelled = docs.select(F.col("text").cast("string")).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     lower = F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return spelled.groupBy(lower.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
