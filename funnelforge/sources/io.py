@@ -260,16 +260,20 @@ class LayerStore:
         marker = self.spark.createDataFrame([(self.run_id, utc_stamp())], "run_id string, committed_at string")
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{self.run_id}")
 
-    def latest_run(self) -> str | None:
-        """Newest committed run id, or None before the first commit."""
+    def committed_runs(self) -> list[str]:
+        """Ids of all committed runs, oldest first."""
         reader = self.spark.read.option("recursiveFileLookup", "true").schema("run_id string, committed_at string")
         try:
-            row = reader.json(f"{self.root}/commits/*").agg(F.max("run_id")).first()
+            commits = reader.json(f"{self.root}/commits/*").select("run_id").collect()
         except AnalysisException as e:
             if e.getCondition() == "PATH_NOT_FOUND":  # no commit folder yet
-                return None
+                return []
             raise
-        return row[0] if row else None
+        return sorted(r["run_id"] for r in commits)
+
+    def latest_run(self) -> str | None:
+        """Newest committed run id, or None before the first commit."""
+        return max(self.committed_runs(), default=None)
 
     def read_current(self, name: str) -> DataFrame:
         run = self.latest_run()

@@ -17,7 +17,7 @@ batches arrive in time order, so Parquet min/max statistics on
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +27,11 @@ from funnelforge.functions.exprs import parse_flag, pct, seconds_between, utc_da
 from funnelforge.operators import events as ev
 from funnelforge.operators import silver as sv
 from funnelforge.plans.stored_silver import merge_into_silver, stored_silver
+from funnelforge.sources.buckets import ROWS_PER_BUCKET
 from funnelforge.sources.io import LayerStore, input_path, job_dir, read_funnel_records
 from funnelforge.spec import AB_TEXT_SCHEMA, FUNNEL_TEXT_SCHEMA, FUNNEL_UPDATE_SCHEMA, WEB_EVENT_COLUMNS, WEB_EVENT_SCHEMA
 from funnelforge.streaming.tables import BatchTable, read_stream, run_until_caught_up
+from funnelforge.streaming.visitor_state import VisitorFunnels
 
 
 REDELIVERY_WINDOW = timedelta(hours=2)
@@ -53,6 +55,7 @@ class FirstDeliveries:
     def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = WEB_EVENT_COLUMNS):
         self.columns = columns
         self.seen = BatchTable(spark, f"{root}/_seen_event_ids")
+        self.since: datetime | None = None  # when the collector received the first event of the batch
         self._batch_firsts: DataFrame | None = None
 
     def reduce(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
@@ -63,6 +66,7 @@ class FirstDeliveries:
         if earliest is None:
             self.release()
             return None
+        self.since = datetime(1970, 1, 1) + timedelta(microseconds=earliest)
         prior = self.seen.read(before_batch=batch_id)
         if prior is None:
             return firsts
@@ -290,114 +294,36 @@ def stream_step_counts_daily(
 # ---------------------------------------------------------------------------
 
 
-VISITOR_STEP_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("visitor_id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("day", T.IntegerType()),
-        T.StructField("first_ts", T.LongType()),
-        T.StructField("first_id", T.LongType()),
-        T.StructField("partner_id", T.StringType()),
-        T.StructField("channel", T.StringType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("device", T.StringType()),
-    ]
-)
-
-
-def visitor_step_rows(counted: DataFrame) -> DataFrame:
-    """Distinct (visitor, step type, day) rows of counted events, with each day's earliest landing.
-
-    Days are days since 1970-01-01 (UTC); the landing event is flattened to
-    plain columns so the rows stream as simple Parquet records.
-    """
-    kind = ev.event_kind()
-    landing = F.when(kind == F.lit(ev.STEP_EVENTS[0]), F.struct(
-        F.unix_micros("event_ts").alias("ts"), "event_id", "partner_id", "channel", "country", "device"
-    ))
-    rows = (
-        counted.where(F.col("visitor_id").isNotNull() & kind.isin(*ev.STEP_EVENTS))
-        .select("visitor_id", kind.alias("kind"), F.unix_date(utc_day("event_ts")).alias("day"), landing.alias("l"))
-        .groupBy("visitor_id", "kind", "day")
-        .agg(F.min("l").alias("l"))
-    )
-    return rows.select(
-        "visitor_id", "kind", "day",
-        F.col("l.ts").alias("first_ts"), F.col("l.event_id").alias("first_id"),
-        F.col("l.partner_id").alias("partner_id"), F.col("l.channel").alias("channel"),
-        F.col("l.country").alias("country"), F.col("l.device").alias("device"),
-    )
-
-
 def stream_visitor_funnel_state(
-    spark: SparkSession, events_path: str, out: str, max_files_per_trigger: int | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    events_path: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    max_batches: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Keep every visitor's funnel record current as events arrive.
 
-    Two chained streams.  The first reduces each batch of deliveries to
-    first deliveries that are neither late nor from a wrong clock, and
-    appends their distinct (visitor, step type, day) rows, so a visitor
-    sending millions of events adds at most one row per type and day.  The
-    second is a streaming aggregation by visitor in update mode: Spark's
-    state store keeps each visitor's set of (type, day) steps and earliest
-    landing, a batch reads and updates only the state of the visitors it
-    carries, and the visitors it changed get their record rebuilt with the
-    batch build's rules and appended as their newest version.
+    Each batch is reduced to first deliveries that are neither late nor from
+    a wrong clock, and these to one row per visitor, which is merged into
+    :class:`VisitorFunnels`.  Visitors whose funnel can no longer change are
+    closed and cost later batches nothing.  Batches must arrive in the order
+    in which the collector received them.
     """
     firsts = FirstDeliveries(spark, out)
-    step_rows = BatchTable(spark, f"{out}/visitor_step_rows")
-    records = BatchTable(spark, f"{out}/visitor_funnels")
+    funnels = VisitorFunnels(spark, f"{out}/visitor_funnels", rows_per_bucket)
 
-    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         new = firsts.reduce(batch, batch_id)
         if new is None:
             return
         late, bad = late_or_bad_clock()
-        step_rows.write(visitor_step_rows(new.where(F.col("event_type").isNotNull() & ~late & ~bad)), batch_id)
+        funnels.merge(new.where(F.col("event_type").isNotNull() & ~late & ~bad), firsts.since.date())
         firsts.remember(batch_id)
 
     stream = read_stream(spark, events_path, WEB_EVENT_SCHEMA, max_files_per_trigger)
-    run_until_caught_up(stream, reduce_batch, f"{out}/_checkpoint_steps", max_batches)
-    if not step_rows.exists():
-        return spark.createDataFrame([], RECORD_SCHEMA_DATES)
-
-    rows = spark.readStream.schema(
-        T.StructType(VISITOR_STEP_ROW_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    ).parquet(step_rows.path)
-    landing = F.when(
-        F.col("first_ts").isNotNull(),
-        F.struct(
-            F.timestamp_micros("first_ts").alias("event_ts"),
-            F.col("first_id").alias("event_id"),
-            "partner_id",
-            "channel",
-            "country",
-            "device",
-        ),
-    )
-    per_visitor = rows.groupBy("visitor_id").agg(
-        F.collect_set(F.struct("kind", F.date_from_unix_date("day").alias("day"))).alias("steps"),
-        F.min(landing).alias("first_event"),
-    )
-
-    def store_records(changed: DataFrame, batch_id: int) -> None:
-        records.write(ev.funnel_from_visitor_steps(changed), batch_id)
-
-    run_until_caught_up(per_visitor, store_records, f"{out}/_checkpoint_state", output_mode="update")
-    current = records.current(["visitor_id"])
-    if current is None:
-        return spark.createDataFrame([], RECORD_SCHEMA_DATES)
-    return current.select(
-        "visitor_id", "partner_id", "channel", "country", "device", "landing_date", "signup_date",
-        "trial_date", "paid_date", "signed_up", "started_trial", "converted_paid",
-    )
-
-
-RECORD_SCHEMA_DATES = (
-    "visitor_id string, partner_id string, channel string, country string, device string, "
-    "landing_date date, signup_date date, trial_date date, paid_date date, signed_up boolean, "
-    "started_trial boolean, converted_paid boolean"
-)
+    run_until_caught_up(stream, handle, f"{out}/_checkpoint", max_batches)
+    return funnels.read()
 
 
 # ---------------------------------------------------------------------------

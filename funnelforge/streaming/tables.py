@@ -4,8 +4,7 @@ Every job runs as a Structured Streaming query whose checkpoint records
 which input files each micro-batch read.  A batch writes only into its own
 ``batch_id=N`` partitions with dynamic partition overwrite, so replaying a
 batch after a failure rewrites exactly the same partitions and nothing is
-appended twice.  Tables are append-only; a keyed "current" view picks each
-key's row from its latest batch.
+appended twice.  Tables are append-only.
 """
 
 from __future__ import annotations
@@ -109,14 +108,3 @@ class BatchTable:
         if before_batch is not None:
             df = df.where(F.col("batch_id") < F.lit(int(before_batch)))
         return df
-
-    def current(self, keys: list[str]) -> DataFrame | None:
-        """Each key's row from the latest batch that wrote it."""
-        df = self.read()
-        if df is None:
-            return None
-        # A grouped max over a struct led by batch_id: partial aggregation on
-        # the map side, so a key written by many batches never piles up in one task.
-        values = [c for c in df.columns if c not in keys]
-        latest = df.groupBy(*keys).agg(F.max(F.struct("batch_id", *[c for c in values if c != "batch_id"])).alias("_r"))
-        return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
