@@ -90,3 +90,13 @@ SELECT visitor_id, min(event_ts), max(event_ts), count(*), first(page ORDER BY e
        coalesce(bool_or(kind = 'signup'), FALSE)
 FROM numbered GROUP BY visitor_id, session
 """
+
+ROBOT_TRAFFIC_SQL = f"""
+WITH d AS (SELECT *, lower(event_type) AS kind, {_UTC_DAY} AS day FROM ({WEB_EVENTS_DEDUP_SQL})),
+robots AS (
+    SELECT visitor_id FROM d WHERE visitor_id IS NOT NULL GROUP BY visitor_id
+    HAVING count(*) >= 100 AND count(*) FILTER (WHERE kind NOT IN ('landing', 'page_view')) = 0)
+SELECT partner_id, day, count(*), count(r.visitor_id), count(*) FILTER (WHERE kind = 'landing'),
+       count(r.visitor_id) FILTER (WHERE kind = 'landing'), count(DISTINCT r.visitor_id)
+FROM d LEFT JOIN robots r USING (visitor_id) GROUP BY partner_id, day
+"""

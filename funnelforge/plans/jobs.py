@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelforge.operators import events as ev
 from funnelforge.operators import experiments as ab
-from funnelforge.operators import billing, exposures, funnel, insights, journeys, reconcile, revenue, sessions, snapshots
+from funnelforge.operators import billing, exposures, funnel, insights, journeys, reconcile, revenue, robots, sessions, snapshots
 from funnelforge.operators import silver as sv
 from funnelforge.operators.star import star_schema
 from funnelforge.plans.medallion import MedallionBuild
@@ -558,6 +558,16 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         return run.write("visitor_sessions", sessions.visitor_sessions(sessions.session_events(raw_web_events(spark, data_dir))))
 
 
+def robot_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of robots in each partner's daily traffic; stores the robots and the click-stream without them."""
+    events = raw_web_events(spark, data_dir)
+    with published_run(spark, "robot_traffic_report") as run:
+        days = run.write("visitor_days", robots.visitor_days(events))
+        found = run.write("robots", robots.robots(days))
+        run.write("web_events_without_robots", robots.without_robots(events, found))
+        return run.write("robot_traffic", robots.robot_traffic(days, found))
+
+
 # ---------------------------------------------------------------------------
 # Models
 # ---------------------------------------------------------------------------

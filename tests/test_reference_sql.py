@@ -47,6 +47,7 @@ CASES = {
     "renewal_revenue_by_plan": (jobs.renewal_revenue_by_plan, revenue_sql.RENEWAL_REVENUE_BY_PLAN_SQL),
     "channel_attribution": (jobs.channel_attribution, revenue_sql.CHANNEL_ATTRIBUTION_SQL),
     "visitor_sessions": (jobs.visitor_sessions, events_sql.VISITOR_SESSIONS_SQL),
+    "robot_traffic_report": (jobs.robot_traffic_report, events_sql.ROBOT_TRAFFIC_SQL),
 }
 
 

@@ -43,6 +43,7 @@ def test_second_run_replaces_the_first(spark, sf0001, store_dir):
         ("visitor_history_scd2", "visitor_history"),
         ("web_events_dedup", "web_events_dedup"),
         ("visitor_sessions", "visitor_sessions"),
+        ("robot_traffic_report", "robot_traffic"),
         ("conversion_propensity_model", "propensity/model_info"),
     ],
 )
