@@ -59,4 +59,4 @@ def test_command_line_lists_every_job():
 
     registry = available_jobs()
     assert {"gold_funnel_overview", "medallion_full_refresh", "events_to_bronze_job", "ab_power_analysis"} <= set(registry)
-    assert len(registry) == 79
+    assert len(registry) == 80
