@@ -44,6 +44,14 @@ def test_overview_scan_reads_only_needed_columns(spark, sf0001):
     assert "partial_sum" in plan or "partial_count" in plan
 
 
+@pytest.mark.parametrize("name", ["ab_outcome_attach", "ab_results_funnel_outcome"])
+def test_only_payers_are_exchanged_for_outcomes(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    funnel = plan[: plan.index("landing_date")].split("\n")  # down to the scan of the visitor records
+    below = funnel[max(i for i, line in enumerate(funnel) if "Aggregate [visitor_id" in line):]
+    assert any("Filter" in line and "converted_paid" in line for line in below)
+
+
 def test_large_input_settings():
     from funnelforge.session import large_input_conf
 
