@@ -30,7 +30,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
     letter = (points >= 0xAA) | ((points >= 97) & (points <= 122))
     points = np.where(letter, points, np.uint64(32))
-    points = points[np.append(True, letter[1:] | letter[:-1])]  # a run of gaps is one gap
+    points = points[np.append(True, letter[1:] | letter[:-1])[: len(points)]]  # a run of gaps is one gap; an empty text has none
     total = np.zeros(FEATURES, np.int64)
     gram = np.zeros(len(points), np.uint64)
     for order in range(1, max(ORDERS) + 1):

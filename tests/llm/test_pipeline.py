@@ -71,6 +71,12 @@ def test_languages_without_stop_words_pass(spark):
     assert {r["doc_id"] for r in corpus_pipeline.keep_good_texts(spark, df, "").collect()} == {1, 3}
 
 
+def test_empty_texts_with_a_language(spark, docs):
+    odd = spark.createDataFrame([(90, "", "en", "s0", "x", 1), (91, " ", "de", "s0", "x", 1)], COLUMNS)
+    ids = lambda df: sorted(r["doc_id"] or 0 for r in corpus_pipeline.keep_known_languages(spark, df, "").collect())
+    assert ids(docs.union(odd)) == ids(docs)
+
+
 def test_empty_input(spark, docs):
     left = docs.limit(0)
     for name, stage in corpus_pipeline.STAGES:
