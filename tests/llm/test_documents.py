@@ -260,6 +260,13 @@ def test_language_identification_on_held_out_texts(spark, sf001):
     assert [got[i]["lang_pred"] for i in (1, 2, 3)] == ["und"] * 3 and got[4]["lang_pred"] == "de"
 
 
+def test_language_is_learned_beside_empty_texts(spark):
+    rows = [(1, "the tree and the river", "en"), (2, "der Baum und der Fluss", "de"), (3, "", "en"), (4, "7", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = by_id(identify_languages(docs, fit_language_model(docs)))
+    assert [got[i]["lang_pred"] for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA + ", training boolean")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
