@@ -4,7 +4,8 @@ By the Bradley-Terry model, a text is preferred to another with a probability
 that depends on the difference of their scores only.  A score is a weighted sum
 of features of the text, and its weights are fitted by logistic loss on the
 feature differences of pairs of a good and a bad text.  A quantile of the
-scores then splits good from bad texts.
+scores then splits good from bad texts.  All labelled texts are dealt out to
+blocks, every block fits a model, and the mean of their log-odds is the result.
 """
 
 from __future__ import annotations
@@ -80,17 +81,19 @@ class QualityModel:
 
 
 def fit_preferences(x: np.ndarray, good: np.ndarray, good_share: float, steps: int = 400, penalty: float = 1e-3) -> QualityModel:
-    """Fit the model to sampled texts with features ``x``, of which ``good`` ones are preferred to the others.
+    """Fit the model to texts with features ``x``, of which ``good`` ones are preferred to the others.
 
-    Every step pairs all sampled texts anew.  Weights come from four fifths of
-    the sample.  The rest sets the threshold: the quantile of all scores that
-    leaves ``good_share`` of the labelled texts above it.
+    Every step pairs all texts anew.  Weights come from four fifths of them.
+    The rest, which the weights have not seen, sets the threshold: the quantile
+    of their scores that leaves ``good_share`` above it.
     """
     rng = np.random.default_rng(1)
     centre, deviation = x.mean(axis=0), x.std(axis=0)
     scale = np.where(deviation > 1e-6, 1 / np.maximum(deviation, 0.05), 0)
     x = (x - centre) * scale
-    held = np.arange(len(x)) % 5 == 0 if min(good.sum(), (~good).sum()) >= 20 else np.ones(len(x), bool)
+    held = np.arange(len(x)) % 5 == 0
+    if min(good.sum(), (~good).sum()) < 20 or good[held].all() or not good[held].any():
+        held[:] = True
     learn = ~held if not held.all() else held
     better, worse = np.flatnonzero(good & learn), np.flatnonzero(~good & learn)
     n = max(len(better), len(worse))
@@ -112,36 +115,60 @@ def fit_preferences(x: np.ndarray, good: np.ndarray, good_share: float, steps: i
     return QualityModel(centre, scale, weights, threshold, float(spreads[np.argmin(loss)]))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> QualityModel:
-    """Learn from the ``text`` of ``docs`` whose ``doc_id`` has a ``quality`` of 1 (good) or 0 (bad) in ``labels``.
+def mean_model(blocks: DataFrame) -> QualityModel:
+    """The model whose log-odds are the mean of those of all ``blocks``; one half for every text if there are none.
 
-    About ``per_label`` texts of each kind are sampled by a checksum of their
-    id; the shares of both kinds come from all labels.  Null labels, null ids
-    and labels of unknown documents teach nothing.  Unless there are labels of
-    both kinds, every text gets the score one half.
+    A row of ``blocks`` has the log-odds of one model as an array: a factor
+    for each feature, then a constant.  Sums run over sorted numbers, so that
+    reruns agree to the last digit.
+    """
+    factors = blocks.select(F.posexplode("log_odds").alias("at", "factor")).groupBy("at").agg(F.array_sort(F.collect_list("factor")).alias("all"))
+    mean = factors.select("at", (F.aggregate("all", F.lit(0.0), lambda x, y: x + y) / F.size("all")).alias("mean"))
+    found = np.zeros(FEATURES + 1)
+    for r in mean.collect():  # a row per feature
+        found[r["at"]] = r["mean"]
+    return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), found[:-1], -float(found[-1]), 1.0)
+
+
+def deal_out(texts: DataFrame, counts: dict[bool, int], block_size: int, least: int) -> DataFrame:
+    """``texts`` with a column ``block``: a checksum of ``id`` spreads them over blocks of about ``block_size``.
+
+    ``counts`` has the number of texts by ``good``.  If one kind is so rare that
+    blocks would have fewer than ``least`` of it, its texts go to several blocks
+    each, so that all texts of the other kind find partners.
+    """
+    n_blocks = max(1, -(-sum(counts.values()) // block_size))
+    copies = {good: min(n_blocks, -(-least * n_blocks // n)) for good, n in counts.items()}
+    last = F.when(F.col("good"), copies.get(True, 1)).otherwise(copies.get(False, 1)) - 1
+    first = F.pmod(F.xxhash64("id"), F.lit(n_blocks))
+    return texts.withColumn("block", F.explode(F.sequence(first, first + last))).withColumn("block", F.col("block") % n_blocks)
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, block_size: int = 4000, least: int = 200) -> QualityModel:
+    """Learn from every ``text`` of ``docs`` whose ``doc_id`` has a ``quality`` of 1 (good) or 0 (bad) in ``labels``.
+
+    Texts are learned from in blocks; see :func:`deal_out`.  Null labels, null
+    ids and labels of unknown documents teach nothing.  Unless there are labels
+    of both kinds, every text gets the score one half.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good"))
     counts = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
-    chance = lambda good: F.lit(min(1.0, per_label / counts.get(good, 1)))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    picked = known.where(place < F.when(F.col("good"), chance(True)).otherwise(chance(False)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            for at in range(0, batch.num_rows, _CHUNK):
-                part = batch.slice(at, _CHUNK)
-                x = pa.array([row.tobytes() for row in features(part.column("text"), hasher)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("good"), x], ["doc_id", "good", "x"])
-
-    # The sample is bounded by ``per_label``, so that it may go to every executor and its features to the driver.
-    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.col("doc_id").cast("string"), "good", "text")
-    rows = sorted(texts.mapInArrow(run, "doc_id string, good boolean, x binary").collect())
-    good = np.array([r["good"] for r in rows], bool)
-    if not good.any() or good.all():
-        return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 1.0)
-    x = np.frombuffer(b"".join(r["x"] for r in rows), np.float32).reshape(len(rows), FEATURES).astype(np.float64)
-    return fit_preferences(x, good, counts[True] / sum(counts.values()))
+    good_share = counts.get(True, 0) / max(1, sum(counts.values()))
+
+    def fit(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("id", "ascending"), ("good", "ascending"), ("text", "ascending")])
+        good, texts, hasher = block.column("good").to_numpy(), block.column("text").combine_chunks(), WordHasher()
+        log_odds = []
+        if good.any() and not good.all():
+            x = np.concatenate([features(texts.slice(at, _CHUNK), hasher) for at in range(0, len(texts), _CHUNK)])
+            model = fit_preferences(x.astype(np.float64), good, good_share)
+            factors = model.scale * model.weights / model.spread
+            log_odds = [np.append(factors, -model.centre @ factors - model.threshold / model.spread)]
+        return pa.table({"log_odds": pa.array(log_odds, pa.list_(pa.float64()))})
+
+    # Labels grow with the texts, so both are exchanged; hashing the labels spares a sort of the texts.
+    texts = docs.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id").select(F.col("doc_id").cast("string").alias("id"), "good", "text")
+    return mean_model(deal_out(texts, counts, block_size, least).groupBy("block").applyInArrow(fit, "log_odds array<double>"))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from funnelforge.llm.queries import document_quality_scores
-from funnelforge.llm.quality_ranking import FEATURES, KINDS, features, fit_preferences, fit_quality_model, quality_score
+from funnelforge.llm.quality_ranking import FEATURES, KINDS, deal_out, features, fit_preferences, fit_quality_model, quality_score
 from funnelforge.llm.words import WordHasher
 
 
@@ -57,3 +57,17 @@ def test_odd_labels_and_texts(spark):
     assert score(fit_quality_model(docs, labels.where("quality = 1")), docs) == [0.5] * 7
     none = docs.limit(0)
     assert score(fit_quality_model(none, labels.limit(0)), none) == []
+
+
+def test_every_labelled_text_teaches(spark):
+    """More texts than fit a block, few of them bad: all are dealt out, and every block has some of both kinds."""
+    # Made-up texts.
+    rows = [(i, "%%% &&& !!! " * 3 if i % 40 == 0 else f"fine words here and there {i}", i % 40 != 0) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    dealt = deal_out(docs.withColumn("id", F.col("doc_id").cast("string")), {True: 1170, False: 30}, block_size=100, least=10).collect()
+    assert {r["doc_id"] for r in dealt} == set(range(1200))
+    assert len(dealt) == len({(r["doc_id"], r["block"]) for r in dealt}) == 1170 + 30 * 4
+    assert {(r["block"], r["good"]) for r in dealt} == {(b, g) for b in range(12) for g in (True, False)}
+    model = fit_quality_model(docs, docs.selectExpr("doc_id", "int(good) as quality"), block_size=100, least=10)
+    scores = docs.select("good", quality_score(F.col("text"), model).alias("score")).collect()
+    assert all((r["score"] > 0.5) == r["good"] for r in scores)
